@@ -26,7 +26,7 @@ QUOTE = '"'
 
 def drop_trailing_cr(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, "\r\\z", "")
+    return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def quote_count(line: Column) -> Column:

@@ -78,3 +78,41 @@ def load_error_orphans(spark: SparkSession, base: str) -> DataFrame:
     return (log.join(ids, "tbl", "left_anti").groupBy("tbl")
             .agg(F.count(F.lit(1)).alias("errors"), F.countDistinct("query").alias("queries"),
                  F.min("starttime").alias("first_start"), F.max("starttime").alias("last_start")))
+
+
+# Errors and loads per table name and code over the report view.
+LOAD_ERROR_SUMMARY_SQL = """
+SELECT table_name, err_code, count(*) AS errors, count(DISTINCT query) AS loads,
+       count(DISTINCT input) AS files, max(starttime) AS last_start
+FROM ({view}) v
+GROUP BY table_name, err_code
+"""
+
+# Errors per table per day with a running total per table.
+LOAD_ERROR_DAILY_TREND_SQL = """
+SELECT table_name, day, errors,
+       sum(errors) OVER (PARTITION BY table_name ORDER BY day
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_errors
+FROM (SELECT table_name, CAST(starttime AS DATE) AS day, count(*) AS errors
+      FROM ({view}) v GROUP BY table_name, CAST(starttime AS DATE)) d
+"""
+
+# Logged errors whose table id is not in the catalog.
+LOAD_ERROR_ORPHANS_SQL = """
+SELECT tbl, count(*) AS errors, count(DISTINCT query) AS queries,
+       min(starttime) AS first_start, max(starttime) AS last_start
+FROM load_error_log
+WHERE tbl NOT IN (SELECT id FROM table_perm)
+GROUP BY tbl
+"""
+
+
+def error_report_sql() -> dict[str, str]:
+    """The report statements over tables named ``load_error_log`` and ``table_perm``."""
+    view = LOAD_ERROR_VIEW_SQL.format(log=LOAD_ERROR_LOG, perm=TABLE_PERM)
+    return {
+        "load_error_view": view,
+        "load_error_summary_by_table": LOAD_ERROR_SUMMARY_SQL.format(view=view),
+        "load_error_daily_trend": LOAD_ERROR_DAILY_TREND_SQL.format(view=view),
+        "load_error_orphans": LOAD_ERROR_ORPHANS_SQL,
+    }

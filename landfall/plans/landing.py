@@ -164,3 +164,49 @@ def approx_distinct_keys(spark: SparkSession, base: str, rsd: float = 0.005) ->
                              F.approx_count_distinct(key, rsd).cast("bigint").alias("est_keys"))
                       .select(F.lit(t).alias("table_name"), "rows", "est_keys"))
     return union_all(frames)
+
+
+def _landed_sql(template: str) -> str:
+    parts = []
+    for t in TABLE_ORDER:
+        spec = tb.spec(t)
+        header = spec.options.delimiter.join(spec.column_names).replace("\t", "' || chr(9) || '")
+        parts.append(template.format(table=t, header=header))
+    return "\nUNION ALL\n".join(parts)
+
+
+# Per landed file of each table: arrival, lines, data/blank/CRLF lines and the
+# header check, from the landed line tables (landed_<table>).
+LANDED_FILE_INVENTORY_SQL = _landed_sql("""
+SELECT '{table}' AS table_name, file_name, max(landed_at) AS landed_at, count(*) AS line_count,
+       count(*) FILTER (WHERE line_number > 1 AND t <> '') AS data_lines,
+       count(*) FILTER (WHERE line_number > 1 AND t = '') AS blank_lines,
+       count(*) FILTER (WHERE suffix(line, chr(13))) AS crlf_lines,
+       coalesce(bool_or(line_number = 1 AND t = '{header}'), false) AS header_ok
+FROM (SELECT *, CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS t
+      FROM landed_{table}) x
+GROUP BY file_name""")
+
+# Data-line texts occurring more than once in a landed table.
+DUPLICATE_RECORD_SQL = _landed_sql("""
+SELECT '{table}' AS table_name, t AS line, count(*) AS copies, count(DISTINCT file_name) AS files
+FROM (SELECT *, CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS t
+      FROM landed_{table}) x
+WHERE line_number > 1 AND t <> ''
+GROUP BY t HAVING count(*) > 1""")
+
+# Files whose full content (line numbers and texts) repeats an earlier file.
+REDELIVERED_FILES_SQL = _landed_sql("""
+SELECT '{table}' AS table_name, file_name, landed_at, original_file, original_landed_at
+FROM (SELECT file_name, landed_at, content,
+             first_value(file_name) OVER w AS original_file,
+             first_value(landed_at) OVER w AS original_landed_at,
+             row_number() OVER w AS rn
+      FROM (SELECT file_name, max(landed_at) AS landed_at,
+                   string_agg(line_number::VARCHAR || chr(1) ||
+                              CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END,
+                              chr(2) ORDER BY line_number) AS content
+            FROM landed_{table} GROUP BY file_name) f
+      WINDOW w AS (PARTITION BY content ORDER BY landed_at, file_name
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)) r
+WHERE rn > 1""")

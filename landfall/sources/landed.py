@@ -19,9 +19,23 @@ def landed_name(table: str) -> str:
     return f"landed_{table}"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread input that arrives in fewer splits than the cluster has cores.
+
+    A small landed table can be a single Parquet row group, which Spark reads in
+    one task; parsing is CPU-bound, so the lines are dealt round-robin over the
+    cores first.  Inputs with enough splits (any large input) are left alone,
+    so at scale this adds no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_landed(spark: SparkSession, base: str, table: str) -> DataFrame:
     """The landed lines of one target table."""
-    return spark.read.parquet(table_path(base, landed_name(table))).select(*ld.LINE_COLUMNS)
+    return spread(spark.read.parquet(table_path(base, landed_name(table))).select(*ld.LINE_COLUMNS))
 
 
 def load_landed(spark: SparkSession, base: str, table: str,
