@@ -153,3 +153,45 @@ def event_schedule_conflicts(spark: SparkSession, base: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("events"), F.min("eventid").alias("first_eventid"),
                  F.max("eventid").alias("last_eventid"))
             .where(F.col("events") >= 2))
+
+
+# The same checks stated as SQL over the loaded tables (see the note in
+# landfall.plans.sales), as an independent statement of their results.
+ORPHAN_SALES_ROWS_SQL = """
+SELECT salesid, listid, sellerid, eventid, file_name, line_number FROM sales
+WHERE listid NOT IN (SELECT listid FROM listing WHERE listid IS NOT NULL)"""
+
+COMMISSION_RULE_SQL = """
+SELECT salesid, pricepaid, commission, expected_commission, file_name, line_number
+FROM (SELECT *, CAST(round(pricepaid * CAST(0.15 AS DECIMAL(3,2)), 2) AS DECIMAL(10,2)) AS expected_commission
+      FROM sales WHERE pricepaid IS NOT NULL AND commission IS NOT NULL) s
+WHERE commission <> expected_commission"""
+
+LISTING_TOTAL_SQL = """
+SELECT listid, numtickets, priceperticket, totalprice, expected_total, file_name, line_number
+FROM (SELECT *, CAST(numtickets * priceperticket AS DECIMAL(14,2)) AS expected_total FROM listing
+      WHERE numtickets IS NOT NULL AND priceperticket IS NOT NULL AND totalprice IS NOT NULL) l
+WHERE totalprice <> expected_total"""
+
+OVERSOLD_LISTINGS_SQL = """
+WITH l AS (SELECT listid, sellerid, numtickets,
+                  row_number() OVER (PARTITION BY listid ORDER BY numtickets DESC, sellerid) AS rn
+           FROM listing),
+     s AS (SELECT listid, sum(qtysold) AS tickets_sold, count(*) AS sales_rows FROM sales GROUP BY listid)
+SELECT l.listid, l.sellerid, CAST(l.numtickets AS INT) AS tickets_listed, s.tickets_sold, s.sales_rows
+FROM l JOIN s ON l.listid = s.listid
+WHERE l.rn = 1 AND s.tickets_sold > l.numtickets"""
+
+SELLER_MISMATCH_SQL = """
+SELECT s.salesid, s.listid, s.sellerid, m.listing_sellerid, s.file_name, s.line_number
+FROM sales s
+JOIN (SELECT listid, min(sellerid) AS listing_sellerid FROM listing GROUP BY listid) m ON s.listid = m.listid
+WHERE NOT EXISTS (SELECT 1 FROM listing l WHERE l.listid = s.listid AND l.sellerid = s.sellerid)"""
+
+LOADED_TABLE_SQL = {
+    "orphan_sales_rows": ORPHAN_SALES_ROWS_SQL,
+    "commission_rule_check": COMMISSION_RULE_SQL,
+    "listing_total_check": LISTING_TOTAL_SQL,
+    "oversold_listings": OVERSOLD_LISTINGS_SQL,
+    "seller_mismatch_check": SELLER_MISMATCH_SQL,
+}

@@ -314,3 +314,131 @@ def sales_dedup(spark: SparkSession, base: str, database: str | None = None) ->
     database = database or fresh_database(spark, "dedup")
     first.write.saveAsTable(f"`{database}`.sales_dedup")
     return spark.table(f"`{database}`.sales_dedup")
+
+
+# ---------------------------------------------------------------------------
+# The same reports stated as SQL over the loaded tables (named users .. sales,
+# each with its declared columns plus file_name, line_number and landed_at).
+# Written in the common subset of Spark SQL and DuckDB, they serve as an
+# independent statement of what the DataFrame jobs return.
+
+LATEST_EVENT_SQL = """
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY eventid
+                               ORDER BY landed_at DESC, file_name DESC, line_number DESC) AS rn
+  FROM event) e WHERE rn = 1"""
+
+LATEST_LISTING_SQL = """
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY listid
+                               ORDER BY landed_at DESC, file_name DESC, line_number DESC) AS rn
+  FROM listing) l WHERE rn = 1"""
+
+LATEST_CATEGORY_SQL = """
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY catid
+                               ORDER BY landed_at DESC, file_name DESC, line_number DESC) AS rn
+  FROM category) c WHERE rn = 1"""
+
+LATEST_VENUE_SQL = """
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY venueid
+                               ORDER BY landed_at DESC, file_name DESC, line_number DESC) AS rn
+  FROM venue) v WHERE rn = 1"""
+
+SALES_BY_EVENT_SQL = f"""
+SELECT s.eventid, e.eventname, e.starttime, count(*) AS sales, sum(s.qtysold) AS tickets,
+       sum(s.pricepaid) AS revenue, sum(s.commission) AS commission
+FROM sales s LEFT JOIN ({LATEST_EVENT_SQL}) e ON s.eventid = e.eventid
+GROUP BY s.eventid, e.eventname, e.starttime"""
+
+SELLER_REVENUE_SQL = """
+SELECT sellerid, count(*) AS sales, sum(qtysold) AS tickets, sum(pricepaid) AS revenue,
+       sum(commission) AS commission, count(DISTINCT buyerid) AS buyers,
+       min(saletime) AS first_sale, max(saletime) AS last_sale
+FROM sales GROUP BY sellerid"""
+
+BUYER_SPEND_SQL = """
+SELECT buyerid, count(*) AS purchases, sum(qtysold) AS tickets, sum(pricepaid) AS spend,
+       count(DISTINCT eventid) AS events, min(saletime) AS first_purchase, max(saletime) AS last_purchase
+FROM sales GROUP BY buyerid"""
+
+DAILY_REVENUE_SQL = """
+SELECT sale_date, sales, revenue,
+       sum(revenue) OVER (PARTITION BY year(sale_date) ORDER BY sale_date
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ytd_revenue
+FROM (SELECT CAST(saletime AS DATE) AS sale_date, count(*) AS sales,
+             sum(coalesce(pricepaid, 0)) AS revenue
+      FROM sales WHERE saletime IS NOT NULL GROUP BY CAST(saletime AS DATE)) d"""
+
+UNSOLD_LISTINGS_SQL = f"""
+SELECT listid, sellerid, eventid, numtickets, priceperticket, listtime
+FROM ({LATEST_LISTING_SQL}) l
+WHERE listid NOT IN (SELECT listid FROM sales WHERE listid IS NOT NULL)"""
+
+MONTHLY_SALES_BY_CATEGORY_SQL = f"""
+SELECT year(s.saletime) AS year, month(s.saletime) AS month, c.catgroup, c.catname,
+       count(*) AS sales, sum(s.qtysold) AS tickets, sum(s.pricepaid) AS revenue
+FROM sales s
+LEFT JOIN ({LATEST_EVENT_SQL}) e ON s.eventid = e.eventid
+LEFT JOIN ({LATEST_CATEGORY_SQL}) c ON e.catid = c.catid
+WHERE s.saletime IS NOT NULL
+GROUP BY year(s.saletime), month(s.saletime), c.catgroup, c.catname"""
+
+VENUE_SALES_SQL = f"""
+SELECT e.venueid, v.venuename, v.venueseats, count(DISTINCT s.eventid) AS events, count(*) AS sales,
+       sum(s.qtysold) AS tickets, sum(s.pricepaid) AS revenue
+FROM sales s
+JOIN ({LATEST_EVENT_SQL}) e ON s.eventid = e.eventid
+LEFT JOIN ({LATEST_VENUE_SQL}) v ON e.venueid = v.venueid
+GROUP BY e.venueid, v.venuename, v.venueseats"""
+
+TOP_SELLERS_PER_MONTH_SQL = """
+SELECT year, month, rank, sellerid, revenue FROM (
+  SELECT year, month, sellerid, revenue,
+         row_number() OVER (PARTITION BY year, month ORDER BY revenue DESC, sellerid) AS rank
+  FROM (SELECT year(saletime) AS year, month(saletime) AS month, sellerid, sum(pricepaid) AS revenue
+        FROM sales WHERE saletime IS NOT NULL
+        GROUP BY year(saletime), month(saletime), sellerid) m
+  WHERE revenue IS NOT NULL) r
+WHERE rank <= 5"""
+
+BUYER_COHORT_RETENTION_SQL = """
+WITH m AS (SELECT DISTINCT buyerid, year(saletime) * 12 + month(saletime) - 1 AS mi
+           FROM sales WHERE saletime IS NOT NULL),
+     c AS (SELECT buyerid, min(mi) AS cohort FROM m GROUP BY buyerid),
+     z AS (SELECT cohort, count(*) AS cohort_size FROM c GROUP BY cohort)
+SELECT make_date(CAST(floor(c.cohort / 12) AS INT), CAST(c.cohort % 12 + 1 AS INT), 1) AS cohort_month,
+       m.mi - c.cohort AS months_since, count(*) AS active_buyers, z.cohort_size
+FROM m JOIN c ON m.buyerid = c.buyerid JOIN z ON c.cohort = z.cohort
+GROUP BY c.cohort, m.mi - c.cohort, z.cohort_size"""
+
+SALES_DEDUP_SQL = """
+SELECT salesid, listid, sellerid, buyerid, eventid, dateid, qtysold, pricepaid, commission, saletime,
+       file_name, line_number
+FROM (SELECT *, row_number() OVER (
+        PARTITION BY salesid, listid, sellerid, buyerid, eventid, dateid, qtysold, pricepaid, commission, saletime
+        ORDER BY landed_at, file_name, line_number) AS rn
+      FROM sales) s WHERE rn = 1"""
+
+RESOLD_TICKETS_SQL = """
+WITH b AS (SELECT buyerid AS userid, eventid, sum(qtysold) AS bought_tickets, min(saletime) AS first_purchase
+           FROM sales GROUP BY buyerid, eventid)
+SELECT b.userid, b.eventid, b.bought_tickets, sum(l.numtickets) AS relisted_tickets, b.first_purchase,
+       min(l.listtime) AS first_relist
+FROM b JOIN listing l ON l.sellerid = b.userid AND l.eventid = b.eventid AND l.listtime > b.first_purchase
+GROUP BY b.userid, b.eventid, b.bought_tickets, b.first_purchase"""
+
+LOADED_TABLE_SQL = {
+    "sales_by_event": SALES_BY_EVENT_SQL,
+    "seller_revenue": SELLER_REVENUE_SQL,
+    "buyer_spend": BUYER_SPEND_SQL,
+    "daily_revenue_running_total": DAILY_REVENUE_SQL,
+    "unsold_listings": UNSOLD_LISTINGS_SQL,
+    "monthly_sales_by_category": MONTHLY_SALES_BY_CATEGORY_SQL,
+    "venue_sales": VENUE_SALES_SQL,
+    "top_sellers_per_month": TOP_SELLERS_PER_MONTH_SQL,
+    "buyer_cohort_retention": BUYER_COHORT_RETENTION_SQL,
+    "sales_dedup": SALES_DEDUP_SQL,
+    "resold_tickets": RESOLD_TICKETS_SQL,
+}

@@ -58,3 +58,5 @@ def seller_duplicate_profile(spark: SparkSession, base: str) -> DataFrame:
     stored under an id and fetched back by it."""
     profile = duplicate_key_profile(loaded(spark, base, "listing", with_landed_at=False), ["sellerid"])
     return fetch_result(spark, store_result(profile))
+
+LOADED_TABLE_SQL = {"seller_duplicate_profile": SELLER_DUPLICATE_SQL}
