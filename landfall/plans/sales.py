@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.operators.dims import lookup
+from landfall.operators.quantiles import exact_quantile
 from landfall.plans import inputs
 from landfall.plans.users import current_users
 
@@ -27,13 +28,19 @@ def _sum_money(c: str):
 
 
 def event_price_median(spark: SparkSession, base: str) -> DataFrame:
-    """Listings and exact median, least and greatest ticket price per event."""
-    rows = inputs.listing(spark, base).where(F.col("priceperticket").isNotNull())
-    return rows.groupBy("eventid").agg(
+    """Listings and exact median, least and greatest ticket price per event.
+
+    The median ranks prices across the cluster (see ``exact_quantile``), so an
+    event holding a large share of listings is not gathered into one task.
+    """
+    rows = inputs.listing(spark, base).where(F.col("priceperticket").isNotNull()).select(
+        "eventid", "priceperticket")
+    stats = rows.groupBy("eventid").agg(
         F.count(F.lit(1)).alias("listings"),
-        F.percentile(F.col("priceperticket").cast("double"), F.lit(0.5)).alias("median_price"),
         F.min("priceperticket").alias("min_price"),
         F.max("priceperticket").alias("max_price"))
+    median = exact_quantile(rows, ["eventid"], "priceperticket", 0.5, "median_price")
+    return stats.join(median, "eventid").select("eventid", "listings", "median_price", "min_price", "max_price")
 
 
 def resold_tickets(spark: SparkSession, base: str) -> DataFrame:
@@ -135,16 +142,18 @@ def listing_sell_through(spark: SparkSession, base: str) -> DataFrame:
 
 
 def time_to_sale_by_category(spark: SparkSession, base: str) -> DataFrame:
-    """Median and mean hours from listing to sale per category."""
+    """Exact median and mean hours from listing to sale per category."""
     listings = inputs.latest_listings(spark, base).select("listid", "listtime")
     rows = inputs.sales(spark, base).select("listid", "eventid", "saletime").join(listings, "listid")
     rows = rows.select("eventid", hours_between("listtime", "saletime").alias("hours")).where(
         F.col("hours").isNotNull())
-    rows = _sales_with_category(spark, base, rows, "inner").where(F.col("has_category"))
-    return rows.groupBy("catgroup", "catname").agg(
-        F.count(F.lit(1)).alias("sales"),
-        F.percentile("hours", F.lit(0.5)).alias("median_hours"),
-        F.avg("hours").alias("avg_hours"))
+    rows = (_sales_with_category(spark, base, rows, "inner").where(F.col("has_category"))
+            .select("catgroup", "catname", "hours"))
+    stats = rows.groupBy("catgroup", "catname").agg(
+        F.count(F.lit(1)).alias("sales"), F.avg("hours").alias("avg_hours"))
+    median = exact_quantile(rows, ["catgroup", "catname"], "hours", 0.5, "median_hours")
+    return stats.join(median, ["catgroup", "catname"], "left").select(
+        "catgroup", "catname", "sales", "median_hours", "avg_hours")
 
 
 def holiday_sales(spark: SparkSession, base: str) -> DataFrame:

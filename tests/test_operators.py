@@ -174,3 +174,33 @@ def test_archive_members_of_landed_archives(spark, data_dir):
     rows = setup.archive_members(spark, f"{data_dir}/sf0.1").collect()
     assert any(r.member is None for r in rows)
     assert any(r.member == "../outside.txt" for r in rows)
+
+
+def test_exact_quantile_matches_interpolated_median(spark):
+    import random
+
+    from landfall.operators.quantiles import exact_quantile
+
+    rnd = random.Random(5)
+    rows = [("a", float(rnd.randint(0, 50))) for _ in range(501)] + [("b", 1.0), ("b", 4.0)] + \
+           [("c", None), ("c", 7.0)] + [("a", None)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    got = {r.k: r.m for r in exact_quantile(df, ["k"], "v", 0.5, "m").collect()}
+    for q in (0.5,):
+        for key in ("a", "b", "c"):
+            vals = sorted(v for k, v in rows if k == key and v is not None)
+            pos = q * (len(vals) - 1)
+            lo, hi = int(pos), min(int(pos) + 1, len(vals) - 1)
+            want = vals[lo] + (vals[hi] - vals[lo]) * (pos - lo)
+            assert abs(got[key] - want) < 1e-9
+
+
+def test_medians_match_sql(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    got = {r.eventid: (r.listings, r.median_price) for r in sales.event_price_median(spark, folder).collect()}
+    rows = sales.inputs.listing(spark, folder).where("priceperticket is not null").groupBy("eventid").agg(
+        F.count("*").alias("n"), F.percentile(F.col("priceperticket").cast("double"), F.lit(0.5)).alias("m"))
+    want = {r.eventid: (r.n, r.m) for r in rows.collect()}
+    assert got.keys() == want.keys()
+    for k in want:
+        assert got[k][0] == want[k][0] and abs(got[k][1] - want[k][1]) < 1e-9
