@@ -127,9 +127,9 @@ def parse_records(lines: DataFrame, spec: tb.TableSpec,
         shape.alias("_shape"),
         *[column_check(i, c) for i, c in enumerate(cols)])
 
-    # A one-row generator fences off the parsing: filters on the verdict (such
+    # A one-row generator fences off the parsing: filters on the outcome (such
     # as "accepted only") are not pushed below it, where Catalyst would inline
-    # and repeat the split and unquote work for every reference.
+    # and repeat the split and unquote work for every use.
     inner = ["field_count", *spec.column_names, "_shape", *[f"_e{i}" for i in range(k)]]
     checked = checked.select(*keep, F.inline(F.array(F.struct(*inner))))
 
@@ -150,7 +150,7 @@ def parse_records(lines: DataFrame, spec: tb.TableSpec,
 
 
 def file_stats(records: DataFrame, max_errors: int) -> DataFrame:
-    """Per file: landed_at, data lines, accepted and rejected records, budget and verdict."""
+    """Per file: landed_at, data lines, accepted and rejected records, budget and outcome."""
     return (records.groupBy("file_name")
             .agg(F.max("landed_at").alias("landed_at"),
                  F.count(F.lit(1)).alias("data_lines"),

@@ -13,7 +13,7 @@ from landfall.plans.common import TABLE_ORDER, union_all
 from landfall.sources.landed import loaded, loaded_many
 
 # (child table, child column, parent table, parent column), in report order.
-REFERENCES = [
+FOREIGN_KEYS = [
     ("listing", "sellerid", "users", "userid"),
     ("sales", "sellerid", "users", "userid"),
     ("sales", "buyerid", "users", "userid"),
@@ -29,7 +29,7 @@ REFERENCES = [
 
 
 def orphan_key_report(spark: SparkSession, base: str) -> DataFrame:
-    """Per reference: child rows, orphan rows and distinct orphan values.
+    """Per foreign key: child rows, orphan rows and distinct orphan values.
 
     Child values are counted per value before the parent lookup, so a hot value
     is one row in the anti-join.
@@ -40,7 +40,7 @@ def orphan_key_report(spark: SparkSession, base: str) -> DataFrame:
     def table(name):
         return tables[name]
 
-    for child, ccol, parent, pcol in REFERENCES:
+    for child, ccol, parent, pcol in FOREIGN_KEYS:
         values = (table(child).where(F.col(ccol).isNotNull())
                   .groupBy(F.col(ccol).cast("bigint").alias("v")).agg(F.count(F.lit(1)).alias("n")))
         parents = (table(parent).select(F.col(pcol).cast("bigint").alias("v")).where(F.col("v").isNotNull())

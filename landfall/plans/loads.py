@@ -96,7 +96,7 @@ def reject_summary_by_code(spark: SparkSession, base: str) -> DataFrame:
 
 def file_outcomes(spark: SparkSession, base: str, table: str) -> DataFrame:
     """Per landed file of one table: data lines, accepted, rejected, budget,
-    verdict and rows appended.  Files holding no data line report zeros."""
+    outcome and rows appended.  Files holding no data line report zeros."""
     lines = read_landed(spark, base, table)
     result = load_landed(spark, base, table)
     stats = result.file_stats().drop("landed_at")
@@ -114,5 +114,5 @@ def file_outcomes(spark: SparkSession, base: str, table: str) -> DataFrame:
 
 
 def reject_summary_by_file(spark: SparkSession, base: str) -> DataFrame:
-    """Accepted and rejected records per landed file and the budget verdict."""
+    """Accepted and rejected records per landed file and the budget outcome."""
     return union_all([file_outcomes(spark, base, t) for t in TABLE_ORDER])

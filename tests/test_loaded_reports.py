@@ -8,7 +8,7 @@ from compare import assert_same
 from landfall import tables as tb
 from landfall.plans import checks, sales, sql
 from landfall.sources.landed import read_landed
-from reference_parser import load_rows
+from line_rules import load_rows
 
 DDL_TYPES = {"int": "INTEGER", "smallint": "SMALLINT", "decimal(8,2)": "DECIMAL(8,2)", "boolean": "BOOLEAN",
              "date": "DATE", "timestamp_ntz": "TIMESTAMP", "char": "VARCHAR", "varchar": "VARCHAR"}

@@ -8,7 +8,7 @@ from conftest import lines_frame
 from landfall import tables as tb
 from landfall.operators import load as ld
 from landfall.sources.landed import read_landed
-from reference_parser import load_rows
+from line_rules import load_rows
 
 # A made-up venue file exercising every rule: quoting, short and long records,
 # missing keys, overflow, too-long text, a blank line and an unbalanced quote.

@@ -12,7 +12,7 @@ from landfall.plans import landing, sales, setup, users
 from landfall.sources import archives as arc
 from landfall.sources.landed import read_landed
 from landfall import tables as tb
-from reference_parser import load_rows, split_fields
+from line_rules import load_rows, split_fields
 
 
 def test_profile_edge_cases(spark):
