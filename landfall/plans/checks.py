@@ -195,3 +195,57 @@ LOADED_TABLE_SQL = {
     "oversold_listings": OVERSOLD_LISTINGS_SQL,
     "seller_mismatch_check": SELLER_MISMATCH_SQL,
 }
+
+VENUE_CAPACITY_SQL = """
+WITH e AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY eventid
+             ORDER BY landed_at DESC, file_name DESC, line_number DESC) AS rn FROM event) x WHERE rn = 1),
+     v AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY venueid
+             ORDER BY landed_at DESC, file_name DESC, line_number DESC) AS rn FROM venue) x WHERE rn = 1),
+     s AS (SELECT eventid, sum(qtysold) AS tickets_sold FROM sales GROUP BY eventid)
+SELECT s.eventid, e.venueid, v.venueseats, s.tickets_sold
+FROM s JOIN e ON s.eventid = e.eventid JOIN v ON e.venueid = v.venueid
+WHERE v.venueseats IS NOT NULL AND v.venueseats <> 0 AND s.tickets_sold > v.venueseats"""
+
+EVENT_SCHEDULE_CONFLICTS_SQL = """
+SELECT venueid, starttime, count(*) AS events, min(eventid) AS first_eventid, max(eventid) AS last_eventid
+FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY eventid
+        ORDER BY landed_at DESC, file_name DESC, line_number DESC) AS rn FROM event) x WHERE rn = 1) e
+WHERE starttime IS NOT NULL
+GROUP BY venueid, starttime HAVING count(*) >= 2"""
+
+SALE_TIME_WINDOW_SQL = """
+WITH l AS (SELECT listid, min(listtime) AS listtime FROM listing GROUP BY listid),
+     e AS (SELECT eventid, min(starttime) AS starttime FROM event GROUP BY eventid),
+     r AS (SELECT s.salesid, s.listid, s.eventid, s.saletime, l.listtime, e.starttime, s.file_name, s.line_number
+           FROM sales s LEFT JOIN l ON s.listid = l.listid LEFT JOIN e ON s.eventid = e.eventid)
+SELECT salesid, listid, eventid, saletime, listtime, starttime, 'before_listing' AS problem, file_name, line_number
+FROM r WHERE saletime < listtime
+UNION ALL
+SELECT salesid, listid, eventid, saletime, listtime, starttime, 'after_event' AS problem, file_name, line_number
+FROM r WHERE saletime > starttime"""
+
+DATEID_CONSISTENCY_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{table}' AS table_name, t.file_name, t.line_number, t.dateid, t.{col} AS time_value,
+       d.dateid AS expected_dateid
+FROM {table} t
+LEFT JOIN (SELECT caldate, min(dateid) AS dateid FROM "date" GROUP BY caldate) d
+  ON CAST(t.{col} AS DATE) = d.caldate
+WHERE t.{col} IS NOT NULL AND (d.dateid IS NULL OR t.dateid <> d.dateid)"""
+    for table, col in (("event", "starttime"), ("listing", "listtime"), ("sales", "saletime")))
+
+ORPHAN_KEY_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{child}' AS child_table, '{ccol}' AS child_column, '{parent}' AS parent_table,
+       '{pcol}' AS parent_column, count(*) AS child_rows,
+       count(*) FILTER (WHERE p.v IS NULL) AS orphan_rows,
+       count(DISTINCT CASE WHEN p.v IS NULL THEN c.{ccol} END) AS orphan_values
+FROM {'"date"' if child == 'date' else child} c
+LEFT JOIN (SELECT DISTINCT {pcol} AS v FROM {'"date"' if parent == 'date' else parent}) p ON c.{ccol} = p.v
+WHERE c.{ccol} IS NOT NULL""" for child, ccol, parent, pcol in FOREIGN_KEYS)
+
+LOADED_TABLE_SQL.update({
+    "venue_capacity_check": VENUE_CAPACITY_SQL,
+    "event_schedule_conflicts": EVENT_SCHEDULE_CONFLICTS_SQL,
+    "sale_time_window_check": SALE_TIME_WINDOW_SQL,
+    "dateid_consistency_check": DATEID_CONSISTENCY_SQL,
+    "orphan_key_report": ORPHAN_KEY_SQL,
+})

@@ -451,3 +451,45 @@ LOADED_TABLE_SQL = {
     "sales_dedup": SALES_DEDUP_SQL,
     "resold_tickets": RESOLD_TICKETS_SQL,
 }
+
+LATEST_USER_SQL = """
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY userid
+                               ORDER BY landed_at DESC, file_name DESC, line_number DESC) AS rn
+  FROM users) u WHERE rn = 1"""
+
+CALENDAR_SQL = """
+SELECT caldate, dateid, holiday FROM (
+  SELECT caldate, dateid, holiday, row_number() OVER (PARTITION BY caldate ORDER BY dateid) AS rn
+  FROM "date") d WHERE rn = 1"""
+
+HOLIDAY_SALES_SQL = f"""
+SELECT year(d.sale_date) AS year, c.holiday, count(*) AS days, sum(d.sales) AS sales,
+       coalesce(sum(d.revenue), 0) AS revenue,
+       CAST(coalesce(sum(d.revenue), 0) AS DOUBLE) / count(*) AS revenue_per_day
+FROM (SELECT CAST(saletime AS DATE) AS sale_date, count(*) AS sales, sum(pricepaid) AS revenue
+      FROM sales WHERE saletime IS NOT NULL GROUP BY CAST(saletime AS DATE)) d
+LEFT JOIN ({CALENDAR_SQL}) c ON d.sale_date = c.caldate
+GROUP BY year(d.sale_date), c.holiday"""
+
+SALES_BY_BUYER_STATE_SQL = f"""
+SELECT u.state, count(DISTINCT s.buyerid) AS buyers, count(*) AS sales, sum(s.pricepaid) AS revenue
+FROM sales s LEFT JOIN ({LATEST_USER_SQL}) u ON s.buyerid = u.userid
+GROUP BY u.state"""
+
+PRICE_BAND_HISTOGRAM_SQL = f"""
+SELECT c.catgroup,
+       CASE WHEN l.priceperticket < 25 THEN '<25' WHEN l.priceperticket < 50 THEN '25-50'
+            WHEN l.priceperticket < 100 THEN '50-100' WHEN l.priceperticket < 250 THEN '100-250'
+            WHEN l.priceperticket < 500 THEN '250-500' WHEN l.priceperticket >= 500 THEN '500+' END AS band,
+       count(*) AS listings, sum(l.numtickets) AS tickets
+FROM listing l
+LEFT JOIN ({LATEST_EVENT_SQL}) e ON l.eventid = e.eventid
+LEFT JOIN ({LATEST_CATEGORY_SQL}) c ON e.catid = c.catid
+GROUP BY 1, 2"""
+
+LOADED_TABLE_SQL.update({
+    "holiday_sales": HOLIDAY_SALES_SQL,
+    "sales_by_buyer_state": SALES_BY_BUYER_STATE_SQL,
+    "price_band_histogram": PRICE_BAND_HISTOGRAM_SQL,
+})

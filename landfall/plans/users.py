@@ -146,3 +146,15 @@ def user_identity_clusters(spark: SparkSession, base: str) -> DataFrame:
     return (labels.join(sizes, "label").where(F.col("cluster_size") >= 2)
             .select(F.col("vertex").cast("int").alias("userid"), F.col("label").cast("int").alias("cluster_id"),
                     "cluster_size"))
+
+
+# Preference counts over current users, stated as SQL over the loaded users
+# table (latest row per userid by landed_at, file_name, line_number).
+USER_PREFERENCE_COUNTS_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{p}' AS preference, count(*) FILTER (WHERE {p}) AS likes, count(*) FILTER (WHERE NOT {p}) AS dislikes,
+       count(*) FILTER (WHERE {p} IS NULL) AS unknown
+FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY userid
+        ORDER BY landed_at DESC, file_name DESC, line_number DESC) AS rn FROM users) x WHERE rn = 1) u"""
+    for p in tb.PREFERENCES)
+
+LOADED_TABLE_SQL = {"user_preference_counts": USER_PREFERENCE_COUNTS_SQL}

@@ -6,7 +6,7 @@ import pytest
 
 from compare import assert_same
 from landfall import tables as tb
-from landfall.plans import checks, sales, sql
+from landfall.plans import checks, sales, sql, users
 from landfall.sources.landed import read_landed
 from line_rules import load_rows
 
@@ -31,8 +31,17 @@ JOBS = {
     "oversold_listings": checks.oversold_listings,
     "seller_mismatch_check": checks.seller_mismatch_check,
     "seller_duplicate_profile": sql.seller_duplicate_profile,
+    "holiday_sales": sales.holiday_sales,
+    "sales_by_buyer_state": sales.sales_by_buyer_state,
+    "price_band_histogram": sales.price_band_histogram,
+    "venue_capacity_check": checks.venue_capacity_check,
+    "event_schedule_conflicts": checks.event_schedule_conflicts,
+    "sale_time_window_check": checks.sale_time_window_check,
+    "dateid_consistency_check": checks.dateid_consistency_check,
+    "orphan_key_report": checks.orphan_key_report,
+    "user_preference_counts": users.user_preference_counts,
 }
-SQL = {**sales.LOADED_TABLE_SQL, **checks.LOADED_TABLE_SQL, **sql.LOADED_TABLE_SQL}
+SQL = {**sales.LOADED_TABLE_SQL, **checks.LOADED_TABLE_SQL, **sql.LOADED_TABLE_SQL, **users.LOADED_TABLE_SQL}
 
 
 @pytest.fixture(scope="module")
