@@ -116,3 +116,15 @@ def file_outcomes(spark: SparkSession, base: str, table: str) -> DataFrame:
 def reject_summary_by_file(spark: SparkSession, base: str) -> DataFrame:
     """Accepted and rejected records per landed file and the budget outcome."""
     return union_all([file_outcomes(spark, base, t) for t in TABLE_ORDER])
+
+
+def load_text_folder(spark: SparkSession, folder: str, table: str, database: str | None = None) -> DataFrame:
+    """Create ``table`` if absent and load every text file under ``folder``
+    into it (files read directly, line numbers recovered per file)."""
+    from landfall.sources.text import read_text_lines
+
+    database = database or fresh_database(spark, "load")
+    spec = tb.spec(table)
+    cat.create_tables(spark, database, [spec])
+    jobs.run_load(spark, read_text_lines(spark, folder), spec, database)
+    return spark.table(f"`{database}`.`{table}`")
