@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from landfall.operators.dims import lookup
 from landfall.plans import inputs
 from landfall.plans.common import TABLE_ORDER, union_all
-from landfall.sources.landed import loaded, loaded_many
+from landfall.sources.landed import loaded, loaded_many, uses_tables
 
 # (child table, child column, parent table, parent column), in report order.
 FOREIGN_KEYS = [
@@ -57,6 +57,7 @@ def orphan_key_report(spark: SparkSession, base: str) -> DataFrame:
     return union_all(frames)
 
 
+@uses_tables("sales", "listing")
 def orphan_sales_rows(spark: SparkSession, base: str) -> DataFrame:
     """Sales rows whose listid matches no loaded listing."""
     listids = inputs.listing(spark, base).select("listid").distinct()
@@ -85,6 +86,7 @@ def listing_total_check(spark: SparkSession, base: str) -> DataFrame:
             .where(F.col("totalprice") != F.col("expected_total")))
 
 
+@uses_tables("sales", "listing")
 def oversold_listings(spark: SparkSession, base: str) -> DataFrame:
     """Listings whose sales sold more tickets than the listing offered."""
     listed = inputs.listing(spark, base).groupBy("listid").agg(
@@ -96,6 +98,7 @@ def oversold_listings(spark: SparkSession, base: str) -> DataFrame:
             .select("listid", "sellerid", "tickets_listed", "tickets_sold", "sales_rows"))
 
 
+@uses_tables("sales", "listing", "event")
 def sale_time_window_check(spark: SparkSession, base: str) -> DataFrame:
     """Sales made before their listing was posted or after their event started."""
     listed = inputs.listing(spark, base).groupBy("listid").agg(F.min("listtime").alias("listtime"))
@@ -110,6 +113,7 @@ def sale_time_window_check(spark: SparkSession, base: str) -> DataFrame:
                     "file_name", "line_number"))
 
 
+@uses_tables("event", "listing", "sales", "date")
 def dateid_consistency_check(spark: SparkSession, base: str) -> DataFrame:
     """Events, listings and sales whose dateid does not name the day of their time."""
     days = inputs.calendar(spark, base).select("caldate", F.col("dateid").alias("expected_dateid"))
@@ -125,6 +129,7 @@ def dateid_consistency_check(spark: SparkSession, base: str) -> DataFrame:
     return union_all(frames)
 
 
+@uses_tables("sales", "listing")
 def seller_mismatch_check(spark: SparkSession, base: str) -> DataFrame:
     """Sales whose seller is none of the sellers of the listing's rows."""
     listings = inputs.listing(spark, base)
@@ -135,6 +140,7 @@ def seller_mismatch_check(spark: SparkSession, base: str) -> DataFrame:
             .select("salesid", "listid", "sellerid", "listing_sellerid", "file_name", "line_number"))
 
 
+@uses_tables("sales", "event", "venue")
 def venue_capacity_check(spark: SparkSession, base: str) -> DataFrame:
     """Events whose tickets sold exceed their venue's seats."""
     sold = inputs.sales(spark, base).groupBy("eventid").agg(F.sum("qtysold").cast("bigint").alias("tickets_sold"))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from landfall.operators.dims import lookup
 from landfall.plans import inputs
 from landfall.session import new_work_dir, shared_dir
+from landfall.sources.landed import uses_tables
 
 NUMERIC = ["log_price", "rel_price", "numtickets", "log_total", "venueseats", "has_venue",
            "event_listings", "seller_listings", "seller_sell_rate"]
@@ -55,6 +56,7 @@ def listing_examples(spark: SparkSession, base: str) -> DataFrame:
         F.coalesce("catgroup", F.lit("unknown")).alias("catgroup"))
 
 
+@uses_tables("listing", "sales", "event", "venue", "category")
 def listing_sale_model(spark: SparkSession, base: str, model_path: str | None = None,
                        train_share: float = 0.8) -> DataFrame:
     """Train, evaluate on later listings, save the model; one row of metrics.

@@ -13,6 +13,7 @@ from landfall.operators.dims import lookup
 from landfall.operators.quantiles import exact_quantile
 from landfall.plans import inputs
 from landfall.plans.users import current_users
+from landfall.sources.landed import uses_tables
 
 MONEY = "decimal(18,2)"
 MICROS_PER_HOUR = 3_600_000_000.0
@@ -43,6 +44,7 @@ def event_price_median(spark: SparkSession, base: str) -> DataFrame:
     return stats.join(median, "eventid").select("eventid", "listings", "median_price", "min_price", "max_price")
 
 
+@uses_tables("sales", "listing")
 def resold_tickets(spark: SparkSession, base: str) -> DataFrame:
     """Users who bought tickets for an event and later listed tickets for it."""
     bought = (inputs.sales(spark, base).groupBy(F.col("buyerid").alias("userid"), "eventid")
@@ -70,6 +72,7 @@ def _sales_with_category(spark: SparkSession, base: str, fact: DataFrame, how: s
     return lookup(fact, inputs.event_categories(spark, base), "eventid", how)
 
 
+@uses_tables("sales", "event", "category")
 def approx_price_quantiles_by_category(spark: SparkSession, base: str,
                                        accuracy: int = 10_000) -> DataFrame:
     """p50, p90 and p99 of price per ticket per category, by Greenwald-Khanna
@@ -112,6 +115,7 @@ def sales_sample_by_month(spark: SparkSession, base: str, fraction: float = 0.01
     return rows.where(u < fraction).drop("landed_at")
 
 
+@uses_tables("sales", "event", "venue")
 def venue_sales(spark: SparkSession, base: str) -> DataFrame:
     """Events, sales, tickets and revenue per venue with its name and seats."""
     per_event = inputs.sales(spark, base).groupBy("eventid").agg(
@@ -127,6 +131,7 @@ def venue_sales(spark: SparkSession, base: str) -> DataFrame:
                  F.sum("tickets").cast("bigint").alias("tickets"), _sum_money("revenue").alias("revenue")))
 
 
+@uses_tables("sales", "listing")
 def listing_sell_through(spark: SparkSession, base: str) -> DataFrame:
     """Tickets sold against offered and time to first sale, per listing."""
     listings = inputs.latest_listings(spark, base).select(
@@ -141,6 +146,7 @@ def listing_sell_through(spark: SparkSession, base: str) -> DataFrame:
         "first_sale", hours_between("listtime", "first_sale").alias("hours_to_first_sale"))
 
 
+@uses_tables("sales", "listing", "event", "category")
 def time_to_sale_by_category(spark: SparkSession, base: str) -> DataFrame:
     """Exact median and mean hours from listing to sale per category."""
     listings = inputs.latest_listings(spark, base).select("listid", "listtime")
@@ -156,6 +162,7 @@ def time_to_sale_by_category(spark: SparkSession, base: str) -> DataFrame:
         "catgroup", "catname", "sales", "median_hours", "avg_hours")
 
 
+@uses_tables("sales", "date")
 def holiday_sales(spark: SparkSession, base: str) -> DataFrame:
     """Revenue per day on holidays and other days, per year."""
     per_day = (inputs.sales(spark, base).where(F.col("saletime").isNotNull())
@@ -176,6 +183,7 @@ def weekday_hour_sales(spark: SparkSession, base: str) -> DataFrame:
         _sum_money("pricepaid").alias("revenue"))
 
 
+@uses_tables("sales", "users")
 def sales_by_buyer_state(spark: SparkSession, base: str) -> DataFrame:
     """Buyers, sales and revenue per buyer home state (current user record)."""
     per_buyer = inputs.sales(spark, base).groupBy("buyerid").agg(
@@ -214,6 +222,7 @@ def price_band(price) -> "F.Column":
     return expr
 
 
+@uses_tables("listing", "event", "category")
 def price_band_histogram(spark: SparkSession, base: str) -> DataFrame:
     """Listings and tickets per price band and category group."""
     per_event = (inputs.listing(spark, base)
@@ -225,6 +234,7 @@ def price_band_histogram(spark: SparkSession, base: str) -> DataFrame:
                  F.sum("tickets").cast("bigint").alias("tickets")))
 
 
+@uses_tables("sales", "listing")
 def unsold_listings(spark: SparkSession, base: str) -> DataFrame:
     """Listings no loaded sale refers to, from their latest listing row."""
     sold = inputs.sales(spark, base).select("listid").distinct()
@@ -233,6 +243,7 @@ def unsold_listings(spark: SparkSession, base: str) -> DataFrame:
             .select("listid", "sellerid", "eventid", "numtickets", "priceperticket", "listtime"))
 
 
+@uses_tables("sales", "event")
 def sales_by_event(spark: SparkSession, base: str) -> DataFrame:
     """Tickets, revenue and commission per event with its latest name and time."""
     per_event = inputs.sales(spark, base).groupBy("eventid").agg(
@@ -251,6 +262,7 @@ def top_events_by_revenue(spark: SparkSession, base: str, k: int = 10) -> DataFr
     return top.select(rank.cast("int").alias("rank"), "eventid", "eventname", "revenue")
 
 
+@uses_tables("sales", "event", "category")
 def monthly_sales_by_category(spark: SparkSession, base: str) -> DataFrame:
     """Sales, tickets and revenue per calendar month and category."""
     per_event = (inputs.sales(spark, base).where(F.col("saletime").isNotNull())

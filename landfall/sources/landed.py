@@ -8,6 +8,9 @@ folder the lines of table ``t`` are stored as ``landed_t``.
 
 from __future__ import annotations
 
+import contextvars
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall import tables as tb
@@ -44,15 +47,41 @@ def load_landed(spark: SparkSession, base: str, table: str,
     return ld.load(read_landed(spark, base, table), tb.spec(table), options)
 
 
+_PREPARED: contextvars.ContextVar[dict | None] = contextvars.ContextVar("landfall_prepared", default=None)
+
+
 def loaded(spark: SparkSession, base: str, table: str, with_landed_at: bool = True) -> DataFrame:
     """The rows a load of every landed file of ``table`` appends.
 
     Accepted records of files within their budget, with ``file_name``,
     ``line_number`` and (by default) ``landed_at`` of each row.
     """
+    prepared = _PREPARED.get()
+    if prepared is not None and (base, table) in prepared:
+        df = prepared[(base, table)]
+        return df if with_landed_at else df.drop("landed_at")
     return load_landed(spark, base, table).appended(with_landed_at)
 
 
+def uses_tables(*tables: str):
+    """Decorate a job of ``(spark, base, ...)`` that reads these loaded tables:
+    their failed-file checks run concurrently before the job builds its plan,
+    and only for the duration of that one call."""
+    def wrap(fn):
+        @functools.wraps(fn)
+        def run(spark: SparkSession, base: str, *args, **kwargs):
+            if _PREPARED.get() is not None:
+                return fn(spark, base, *args, **kwargs)
+            frames = loaded_many(spark, base, tables)
+            token = _PREPARED.set({(base, t): df for t, df in frames.items()})
+            try:
+                return fn(spark, base, *args, **kwargs)
+            finally:
+                _PREPARED.reset(token)
+        return run
+    return wrap
+
+
 def loaded_many(spark: SparkSession, base: str, tables, with_landed_at: bool = True) -> dict[str, DataFrame]:
     """``loaded`` for several tables; their failed-file checks run as
     concurrent Spark jobs."""
