@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall import tables as tb
+from landfall.operators.history import versions
 from landfall.operators.latest import ARRIVAL_ORDER, latest_by_key
 from landfall.plans.common import fresh_database
 from landfall.session import shared_dir
@@ -53,20 +54,9 @@ def merge_user_changes(spark: SparkSession, base: str, database: str | None = No
 
 def user_versions(rows: DataFrame) -> DataFrame:
     """Versions of each user: a new version starts where any attribute differs
-    from the previous row (NULL equals NULL)."""
-    w = Window.partitionBy("userid").orderBy(*ARRIVAL_ORDER)
-    attrs = F.struct(*USER_ATTRIBUTES)
-    starts = rows.select("userid", *USER_ATTRIBUTES, *ARRIVAL_ORDER,
-                         F.lag(attrs).over(w).alias("_prev"),
-                         F.row_number().over(w).alias("_n"))
-    starts = starts.where((F.col("_n") == 1) | ~F.struct(*USER_ATTRIBUTES).eqNullSafe(F.col("_prev")))
-    v = Window.partitionBy("userid").orderBy(*ARRIVAL_ORDER)
-    out = starts.select("userid", *USER_ATTRIBUTES,
-                        F.row_number().over(v).cast("int").alias("version"),
-                        F.col("landed_at").alias("valid_from"),
-                        F.lead("landed_at").over(v).alias("valid_to"))
-    return out.withColumn("is_current", F.col("valid_to").isNull() & F.lit(True)).select(
-        "userid", *USER_ATTRIBUTES, "version", "valid_from", "valid_to", "is_current")
+    from the previous row in arrival order (NULL equals NULL).  Computed by
+    distributed ranking, so one very active userid is not one task."""
+    return versions(rows, "userid", USER_ATTRIBUTES, ARRIVAL_ORDER, "landed_at")
 
 
 def user_history(spark: SparkSession, base: str, database: str | None = None) -> DataFrame:

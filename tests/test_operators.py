@@ -204,3 +204,38 @@ def test_medians_match_sql(spark, data_dir):
     assert got.keys() == want.keys()
     for k in want:
         assert got[k][0] == want[k][0] and abs(got[k][1] - want[k][1]) < 1e-9
+
+
+def _python_versions(rows):
+    """Versions by a plain sort per key, for comparison."""
+    out = []
+    by_key = {}
+    for r in rows:
+        by_key.setdefault(r[0], []).append(r)
+    for k, rs in by_key.items():
+        rs.sort(key=lambda r: (r[2], r[3], r[4]))
+        starts = [r for i, r in enumerate(rs) if i == 0 or r[1] != rs[i - 1][1]]
+        for i, r in enumerate(starts):
+            nxt = starts[i + 1][2] if i + 1 < len(starts) else None
+            out.append((k, r[1], i + 1, r[2], nxt, nxt is None))
+    return sorted(out, key=lambda t: (t[0], t[2]))
+
+
+def test_versions_with_a_hot_key_split_over_partitions(spark):
+    import random
+
+    from landfall.operators.history import versions
+
+    rnd = random.Random(3)
+    rows = []
+    for i in range(4000):  # one hot key, spread over many partitions
+        rows.append((7, rnd.choice(["a", "b", None]), dt.datetime(2024, 1, 1) + dt.timedelta(minutes=i),
+                     f"f{i % 3}", i))
+    for k in range(20):
+        for i in range(rnd.randint(1, 6)):
+            rows.append((k, rnd.choice(["x", "y"]), dt.datetime(2024, 1, 1 + i), "g", i))
+    df = spark.createDataFrame(rows, "k int, v string, landed_at timestamp_ntz, file_name string, line_number int")
+    got = sorted(((r.k, r.v, r.version, r.valid_from, r.valid_to, r.is_current)
+                  for r in versions(df, "k", ["v"], ["landed_at", "file_name", "line_number"], "landed_at").collect()),
+                 key=lambda t: (t[0], t[2]))
+    assert got == _python_versions(rows)
