@@ -35,6 +35,8 @@ from landfall.operators.latest import latest_by_key
 
 LINE_SCHEMA = "file_name string, line_number bigint, line string, landed_at timestamp_ntz"
 REJECT_COLUMNS = ["table_name", "file_name", "line_number", "err_code", "colname", "err_reason", "raw_line"]
+REJECT_SCHEMA = ("table_name string, file_name string, line_number bigint, err_code int, "
+                 "colname string, err_reason string, raw_line string")
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -50,6 +52,23 @@ def committed(spark: SparkSession, folder: str) -> bool:
     return fs.exists(p)
 
 
+def exists(spark: SparkSession, folder: str) -> bool:
+    fs, p = _fs_path(spark, folder)
+    return fs.exists(p)
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    fs, p = _fs_path(spark, folder)
+    fs.mkdirs(p)
+
+
+def read_or_empty(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """The Parquet files under ``folder``, or no rows when nothing was written yet."""
+    if not exists(spark, folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
+
+
 def write_once(df: DataFrame, folder: str) -> None:
     """Write ``df`` to ``folder`` unless an earlier attempt already committed it."""
     if not committed(df.sparkSession, folder):
@@ -90,6 +109,10 @@ class ArrivalLoader:
     def start(self, available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
         """Start the load stream; with ``available_now`` it stops once every
         file present has been loaded."""
+        # Output folders exist from the start, so streams reading them can
+        # start before the first file lands.
+        make_folder(self.spark, self.rows_dir)
+        make_folder(self.spark, self.rejects_dir)
         reader = self.spark.readStream.schema(LINE_SCHEMA)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
@@ -104,8 +127,7 @@ class ArrivalLoader:
 
     def rows(self) -> DataFrame:
         """Every row appended so far, with ``file_name``, ``line_number`` and ``landed_at``."""
-        return (self.spark.read.schema(self.rows_schema).option("recursiveFileLookup", "true")
-                .parquet(self.rows_dir))
+        return read_or_empty(self.spark, self.rows_dir, self.rows_schema)
 
     @property
     def rows_schema(self) -> T.StructType:
@@ -113,10 +135,7 @@ class ArrivalLoader:
                 .add("landed_at", T.TimestampNTZType()))
 
     def rejects(self) -> DataFrame:
-        return (self.spark.read.option("recursiveFileLookup", "true")
-                .schema("table_name string, file_name string, line_number bigint, err_code int, "
-                        "colname string, err_reason string, raw_line string")
-                .parquet(self.rejects_dir))
+        return read_or_empty(self.spark, self.rejects_dir, T.StructType.fromDDL(REJECT_SCHEMA))
 
 
 class RunningAggregate:
@@ -144,10 +163,12 @@ class RunningAggregate:
         write_once(batch.withColumn("_batch", F.lit(batch_id).cast("bigint")),
                    f"{self.changes_dir}/batch_id={batch_id}")
 
+    def _stream(self) -> DataFrame:
+        return (self.spark.readStream.schema(self.source_schema)
+                .option("recursiveFileLookup", "true").parquet(self.source_dir))
+
     def start(self, available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-        stream = (self.spark.readStream.schema(self.source_schema)
-                  .option("recursiveFileLookup", "true").parquet(self.source_dir))
-        writer = (self.build(stream).writeStream.outputMode("update")
+        writer = (self.build(self._stream()).writeStream.outputMode("update")
                   .foreachBatch(self._write_changes)
                   .option("checkpointLocation", f"{self.root}/_checkpoints/aggregate"))
         if available_now:
@@ -158,7 +179,8 @@ class RunningAggregate:
 
     def current(self) -> DataFrame:
         """The latest emitted value of every group."""
-        changes = self.spark.read.option("recursiveFileLookup", "true").parquet(self.changes_dir)
+        schema = self.build(self._stream()).schema.add("_batch", T.LongType())
+        changes = read_or_empty(self.spark, self.changes_dir, schema)
         values = [c for c in changes.columns if c not in self.keys and c != "_batch"]
         return latest_by_key(changes, self.keys, values, ["_batch"])
 

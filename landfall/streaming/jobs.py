@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from landfall import tables as tb
 from landfall.operators import load as ld
-from landfall.streaming.arrival import ArrivalLoader, RunningAggregate, ensure_folder
+from landfall.streaming.arrival import REJECT_SCHEMA, ArrivalLoader, RunningAggregate, ensure_folder
 
 SALES_COLUMNS = tb.SALES.column_names
 
@@ -89,8 +89,7 @@ def stream_reject_counts(spark: SparkSession, landing: str, root: str) -> DataFr
     """Running rejects and files per table and error code as files of all seven tables land."""
     loaders = [_loader(spark, landing, root, t) for t in tb.TICKET_TABLES]
     _run(*[ld_.start() for ld_ in loaders])
-    schema = ("table_name string, file_name string, line_number bigint, err_code int, "
-              "colname string, err_reason string, raw_line string")
+    schema = REJECT_SCHEMA
 
     def build(rejects: DataFrame) -> DataFrame:
         return rejects.groupBy("table_name", "err_code", "file_name").agg(F.count(F.lit(1)).alias("rejects"))
