@@ -3,6 +3,8 @@ round-trip check, and the clustered (bucketed and sorted) sales layout."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,15 +44,18 @@ def export_all_tables(spark: SparkSession, base: str, prefix: str | None = None)
     """
     prefix = prefix or new_work_dir(spark, "export")
     database, _ = load_all(spark, base)
-    out = []
-    for t in TABLE_ORDER:
+
+    def one(t: str):
         table = spark.table(f"`{database}`.`{t}`").select(*tb.spec(t).column_names)
         try:
             export_table(table, prefix, t)
-            written = ex.read_csv(spark, f"{prefix.rstrip('/')}/{t}", tb.spec(t).schema).count()
         except Exception:  # an existing target folder fails this table only
-            written = None
-        out.append((t, written))
+            return t, None
+        return t, ex.read_csv(spark, f"{prefix.rstrip('/')}/{t}", tb.spec(t).schema).count()
+
+    # The seven exports are independent Spark jobs; run them side by side.
+    with ThreadPoolExecutor(max_workers=len(TABLE_ORDER)) as pool:
+        out = list(pool.map(one, TABLE_ORDER))
     return spark.createDataFrame(out, "table_name string, rows_written bigint")
 
 
@@ -81,8 +86,8 @@ def export_roundtrip_check(spark: SparkSession, base: str, prefix: str | None =
     """Export each table, read it back with its schema and compare multisets."""
     prefix = prefix or new_work_dir(spark, "roundtrip")
     tables = loaded_many(spark, base, TABLE_ORDER, with_landed_at=False)
-    out = []
-    for t in TABLE_ORDER:
+
+    def one(t: str):
         spec = tb.spec(t)
         table = tables[t].select(*spec.column_names)
         path = export_table(table, prefix, t)
@@ -90,7 +95,10 @@ def export_roundtrip_check(spark: SparkSession, base: str, prefix: str | None =
         diff = multiset_difference(table, back).agg(
             F.coalesce(F.sum(F.when(F.col("diff") > 0, F.col("diff"))), F.lit(0)).alias("missing"),
             F.coalesce(F.sum(F.when(F.col("diff") < 0, -F.col("diff"))), F.lit(0)).alias("extra")).first()
-        out.append((t, table.count(), back.count(), int(diff.missing), int(diff.extra)))
+        return t, table.count(), back.count(), int(diff.missing), int(diff.extra)
+
+    with ThreadPoolExecutor(max_workers=len(TABLE_ORDER)) as pool:
+        out = list(pool.map(one, TABLE_ORDER))
     return spark.createDataFrame(
         out, "table_name string, rows_in_table bigint, rows_read_back bigint, rows_missing bigint, "
              "rows_extra bigint")
