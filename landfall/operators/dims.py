@@ -23,11 +23,14 @@ def bounded_rows(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
 
 
 def lookup(fact: DataFrame, dim: DataFrame, on: str | Sequence[str], how: str = "left",
-           limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+           limit: int = BROADCAST_ROW_LIMIT, upper_bound: int | None = None) -> DataFrame:
     """Join ``fact`` to a dimension with one row per key.
 
-    The dimension is broadcast only when it is measured to hold at most
-    ``limit`` rows; otherwise both sides shuffle on the key.
+    The dimension is broadcast only when it is known to hold at most ``limit``
+    rows: either ``upper_bound`` (a proven bound, such as the line count of the
+    files it is built from) is within the limit, or counting it shows so.
+    Otherwise both sides shuffle on the key.
     """
-    side = F.broadcast(dim) if bounded_rows(dim, limit) else dim
+    small = (upper_bound is not None and upper_bound <= limit) or bounded_rows(dim, limit)
+    side = F.broadcast(dim) if small else dim
     return fact.join(side, on, how)

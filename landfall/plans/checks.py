@@ -104,7 +104,8 @@ def sale_time_window_check(spark: SparkSession, base: str) -> DataFrame:
     listed = inputs.listing(spark, base).groupBy("listid").agg(F.min("listtime").alias("listtime"))
     starts = loaded(spark, base, "event").groupBy("eventid").agg(F.min("starttime").alias("starttime"))
     rows = inputs.sales(spark, base).select("salesid", "listid", "eventid", "saletime", "file_name", "line_number")
-    rows = lookup(rows.join(listed, "listid", "left"), starts, "eventid")
+    rows = lookup(rows.join(listed, "listid", "left"), starts, "eventid",
+                  upper_bound=inputs.bound(spark, base, "event"))
     problems = F.array_compact(F.array(
         F.when(F.col("saletime") < F.col("listtime"), F.lit("before_listing")),
         F.when(F.col("saletime") > F.col("starttime"), F.lit("after_event"))))
@@ -122,7 +123,7 @@ def dateid_consistency_check(spark: SparkSession, base: str) -> DataFrame:
         rows = (loaded(spark, base, table).where(F.col(time_col).isNotNull())
                 .select("file_name", "line_number", "dateid", F.col(time_col).alias("time_value"),
                         F.to_date(time_col).alias("caldate")))
-        checked = lookup(rows, days, "caldate").where(
+        checked = lookup(rows, days, "caldate", upper_bound=inputs.bound(spark, base, "date")).where(
             F.col("expected_dateid").isNull() | (F.col("dateid") != F.col("expected_dateid")))
         frames.append(checked.select(F.lit(table).alias("table_name"), "file_name", "line_number",
                                      "dateid", "time_value", "expected_dateid"))
@@ -146,7 +147,8 @@ def venue_capacity_check(spark: SparkSession, base: str) -> DataFrame:
     sold = inputs.sales(spark, base).groupBy("eventid").agg(F.sum("qtysold").cast("bigint").alias("tickets_sold"))
     events = inputs.latest_events(spark, base).select("eventid", "venueid")
     venues = inputs.latest_venues(spark, base).select("venueid", "venueseats")
-    rows = lookup(lookup(sold, events, "eventid", "inner"), venues, "venueid", "inner")
+    rows = lookup(lookup(sold, events, "eventid", "inner", upper_bound=inputs.bound(spark, base, "event")),
+                  venues, "venueid", "inner", upper_bound=inputs.bound(spark, base, "venue"))
     return (rows.where(F.col("venueseats").isNotNull() & (F.col("venueseats") != 0)
                        & (F.col("tickets_sold") > F.col("venueseats")))
             .select("eventid", "venueid", "venueseats", "tickets_sold"))

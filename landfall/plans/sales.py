@@ -69,7 +69,8 @@ def approx_distinct_buyers_per_event(spark: SparkSession, base: str, rsd: float
 
 
 def _sales_with_category(spark: SparkSession, base: str, fact: DataFrame, how: str = "left") -> DataFrame:
-    return lookup(fact, inputs.event_categories(spark, base), "eventid", how)
+    return lookup(fact, inputs.event_categories(spark, base), "eventid", how,
+                  upper_bound=inputs.bound(spark, base, "event"))
 
 
 @uses_tables("sales", "event", "category")
@@ -122,9 +123,9 @@ def venue_sales(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.lit(1)).alias("sales"), F.sum("qtysold").alias("tickets"),
         F.sum("pricepaid").alias("revenue"))
     events = inputs.latest_events(spark, base).select("eventid", "venueid")
-    with_venue = lookup(per_event, events, "eventid", "inner")
+    with_venue = lookup(per_event, events, "eventid", "inner", upper_bound=inputs.bound(spark, base, "event"))
     venues = inputs.latest_venues(spark, base).select("venueid", "venuename", "venueseats")
-    return (lookup(with_venue, venues, "venueid", "left")
+    return (lookup(with_venue, venues, "venueid", "left", upper_bound=inputs.bound(spark, base, "venue"))
             .groupBy("venueid")
             .agg(F.first("venuename").alias("venuename"), F.first("venueseats").alias("venueseats"),
                  F.count(F.lit(1)).alias("events"), F.sum("sales").cast("bigint").alias("sales"),
@@ -168,7 +169,8 @@ def holiday_sales(spark: SparkSession, base: str) -> DataFrame:
     per_day = (inputs.sales(spark, base).where(F.col("saletime").isNotNull())
                .groupBy(F.to_date("saletime").alias("caldate"))
                .agg(F.count(F.lit(1)).alias("sales"), F.sum("pricepaid").alias("revenue")))
-    days = lookup(per_day, inputs.calendar(spark, base).select("caldate", "holiday"), "caldate")
+    days = lookup(per_day, inputs.calendar(spark, base).select("caldate", "holiday"), "caldate",
+                  upper_bound=inputs.bound(spark, base, "date"))
     out = days.groupBy(F.year("caldate").alias("year"), "holiday").agg(
         F.count(F.lit(1)).alias("days"), F.sum("sales").cast("bigint").alias("sales"),
         F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY).alias("revenue"))
@@ -250,7 +252,7 @@ def sales_by_event(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.lit(1)).alias("sales"), F.sum("qtysold").cast("bigint").alias("tickets"),
         _sum_money("pricepaid").alias("revenue"), _sum_money("commission").alias("commission"))
     events = inputs.latest_events(spark, base).select("eventid", "eventname", "starttime")
-    return lookup(per_event, events, "eventid").select(
+    return lookup(per_event, events, "eventid", upper_bound=inputs.bound(spark, base, "event")).select(
         "eventid", "eventname", "starttime", "sales", "tickets", "revenue", "commission")
 
 
