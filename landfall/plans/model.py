@@ -91,7 +91,7 @@ def listing_sale_model(spark: SparkSession, base: str, model_path: str | None =
     ])
     model = pipeline.fit(train)
     model_path = model_path or new_work_dir(spark, "listing-model")
-    model.write().overwrite().save(model_path)
+    model.write().save(model_path)
     scored = model.transform(test)
     auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(scored)
     summary = scored.agg(F.count(F.lit(1)).alias("test_rows"), F.avg("label").alias("test_positive_rate"),

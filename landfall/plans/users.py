@@ -60,11 +60,35 @@ def user_versions(rows: DataFrame) -> DataFrame:
 
 
 def user_history(spark: SparkSession, base: str, database: str | None = None) -> DataFrame:
-    """Versioned history of each user's record, written as a table."""
+    """Versioned history of each user's record, kept in a table that later
+    runs extend.
+
+    The table stores version starts only (userid, attributes, version,
+    valid_from); a run appends the versions not stored yet.  ``valid_to`` and
+    ``is_current`` are derived when reading, by joining each version to the
+    same user's next version on (userid, version + 1), a join on unique keys.
+    """
     database = database or fresh_database(spark, "users")
-    history = user_versions(loaded(spark, base, "users"))
-    history.write.mode("overwrite").saveAsTable(f"`{database}`.user_history")
-    return spark.table(f"`{database}`.user_history")
+    table = f"`{database}`.user_history"
+    starts = user_versions(loaded(spark, base, "users")).select("userid", *USER_ATTRIBUTES, "version",
+                                                                "valid_from")
+    if not spark.catalog.tableExists(table):
+        starts.write.saveAsTable(table)
+    else:
+        stored = spark.table(table).select("userid", "version")
+        (starts.join(stored, ["userid", "version"], "left_anti")
+         .select(*spark.table(table).columns).write.insertInto(table))
+    return read_user_history(spark, table)
+
+
+def read_user_history(spark: SparkSession, table: str) -> DataFrame:
+    """The history table with each version's end and whether it is current."""
+    versions_ = spark.table(table)
+    following = versions_.select("userid", (F.col("version") - 1).alias("version"),
+                                 F.col("valid_from").alias("valid_to"))
+    return (versions_.join(following, ["userid", "version"], "left")
+            .select("userid", *USER_ATTRIBUTES, "version", "valid_from", "valid_to",
+                    F.col("valid_to").isNull().alias("is_current")))
 
 
 def user_preference_counts(spark: SparkSession, base: str) -> DataFrame:

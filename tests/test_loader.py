@@ -64,6 +64,7 @@ def test_fill_record_gives_nulls(spark):
 
 
 def test_sales_time_format_and_zone(spark):
+    # Made-up sales lines with valid and invalid sale times.
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
         head = "\t".join(tb.SALES.column_names)

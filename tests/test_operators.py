@@ -149,6 +149,8 @@ def _zip(members):
 def test_archive_members_and_extract(spark, tmp_path):
     import warnings
 
+    # A made-up archive with a directory entry, nested and empty members, an
+    # unsafe name and a repeated name; the second "archive" is not a ZIP.
     with warnings.catch_warnings():
         warnings.simplefilter("ignore")
         good = _zip([("drop/", b""), ("drop/a.txt", b"abc"), ("drop/2024/n.txt", b"x"), ("drop/empty.txt", b""),
@@ -239,3 +241,15 @@ def test_versions_with_a_hot_key_split_over_partitions(spark):
                   for r in versions(df, "k", ["v"], ["landed_at", "file_name", "line_number"], "landed_at").collect()),
                  key=lambda t: (t[0], t[2]))
     assert got == _python_versions(rows)
+
+
+def test_user_history_table_is_extended_not_rewritten(spark, data_dir):
+    from landfall.plans.common import fresh_database
+
+    folder = f"{data_dir}/sf0.01"
+    database = fresh_database(spark, "history")
+    first = sorted(map(tuple, users.user_history(spark, folder, database).collect()))
+    again = sorted(map(tuple, users.user_history(spark, folder, database).collect()))
+    assert first == again
+    current = [r for r in first if r[-1]]
+    assert len({r[0] for r in current}) == len(current)
