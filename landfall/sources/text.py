@@ -22,29 +22,41 @@ from pyspark.sql import functions as F
 from landfall.operators.dims import lookup
 
 
-def read_text_lines(spark: SparkSession, path: str, base: str | None = None) -> DataFrame:
-    """Landed lines (``file_name``, ``line_number``, ``line``, ``landed_at``)
-    of every text file under ``path``.  ``file_name`` is relative to ``base``
-    (default ``path``)."""
-    base = (base or path).rstrip("/")
-    raw = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
-           .select(F.col("value").alias("line"),
-                   F.col("_metadata.file_path").alias("_path"),
-                   F.col("_metadata.file_block_start").alias("_block"),
-                   F.col("_metadata.file_modification_time").alias("_mtime"),
-                   F.monotonically_increasing_id().alias("_id")))
+def raw_text_columns():
+    """Columns to select from a text scan before numbering its lines."""
+    return [F.col("value").alias("line"),
+            F.col("_metadata.file_path").alias("_path"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.col("_metadata.file_modification_time").alias("_mtime")]
+
+
+def number_lines(raw: DataFrame, base: str) -> DataFrame:
+    """Landed lines from a text scan selected with ``raw_text_columns``.
+
+    Works on a batch DataFrame as well as inside a streaming micro-batch.
+    """
+    raw = raw.select("*", F.monotonically_increasing_id().alias("_id"))
     blocks = raw.groupBy("_path", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_start", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     rows = lookup(raw, blocks.select("_path", "_block", "_first", "_start"), ["_path", "_block"], "inner")
     prefix = F.regexp_replace(F.col("_path"), "^file:", "")
-    rel = F.regexp_replace(prefix, "^" + _quote(_strip_scheme(base)) + "/", "")
+    rel = F.regexp_replace(prefix, "^" + _quote(_strip_scheme(base.rstrip("/"))) + "/", "")
     return rows.select(rel.alias("file_name"),
                        (F.col("_start") + F.col("_id") - F.col("_first") + 1).alias("line_number"),
                        "line",
                        F.col("_mtime").cast("timestamp_ntz").alias("landed_at"))
 
 
+def read_text_lines(spark: SparkSession, path: str, base: str | None = None) -> DataFrame:
+    """Landed lines (``file_name``, ``line_number``, ``line``, ``landed_at``)
+    of every text file under ``path``.  ``file_name`` is relative to ``base``
+    (default ``path``)."""
+    raw = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
+           .select(*raw_text_columns()))
+    return number_lines(raw, base or path)
+
+
 def _strip_scheme(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 

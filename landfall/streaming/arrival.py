@@ -79,8 +79,12 @@ class ArrivalLoader:
     """Load stream of one target table from a landing folder into ``root``."""
 
     def __init__(self, spark: SparkSession, landing: str, table: str, root: str,
-                 options: tb.LoadOptions | None = None, max_files_per_trigger: int | None = None):
+                 options: tb.LoadOptions | None = None, max_files_per_trigger: int | None = None,
+                 file_format: str = "parquet"):
+        """``file_format`` is ``parquet`` (files of landed lines) or ``text``
+        (the landed text files themselves; lines are numbered per batch)."""
         self.spark = spark
+        self.file_format = file_format
         self.landing = landing
         self.spec = tb.spec(table)
         self.options = options or self.spec.options
@@ -100,6 +104,10 @@ class ArrivalLoader:
         return f"{self.root}/_checkpoints/load"
 
     def _load_batch(self, batch: DataFrame, batch_id: int) -> None:
+        if self.file_format == "text":
+            from landfall.sources.text import number_lines
+
+            batch = number_lines(batch, self.landing)
         result = ld.load(batch, self.spec, self.options)
         write_once(result.rejects.select(F.lit(self.spec.name).alias("table_name"), *REJECT_COLUMNS[1:]),
                    f"{self.rejects_dir}/batch_id={batch_id}")
@@ -113,10 +121,17 @@ class ArrivalLoader:
         # start before the first file lands.
         make_folder(self.spark, self.rows_dir)
         make_folder(self.spark, self.rejects_dir)
-        reader = self.spark.readStream.schema(LINE_SCHEMA)
+        if self.file_format == "text":
+            from landfall.sources.text import raw_text_columns
+
+            reader = self.spark.readStream.option("lineSep", "\n").option("recursiveFileLookup", "true")
+        else:
+            reader = self.spark.readStream.schema(LINE_SCHEMA)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
-        writer = (reader.parquet(self.landing).writeStream
+        source = (reader.text(self.landing).select(*raw_text_columns()) if self.file_format == "text"
+                  else reader.parquet(self.landing))
+        writer = (source.writeStream
                   .foreachBatch(self._load_batch)
                   .option("checkpointLocation", self.checkpoint))
         if available_now:

@@ -56,3 +56,31 @@ def test_load_text_folder_matches_line_table_load(spark, data_dir, tmp_path):
     a = load_text_folder(spark, str(tmp_path / "landing"), "venue").collect()
     b = load_table(spark, f"{data_dir}/sf0.01", "venue").collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def test_text_files_stream_in_as_they_land(spark, data_dir, tmp_path):
+    """Landed text files are loaded on arrival, each once, across restarts."""
+    from landfall import tables as tb
+    from landfall.plans.loads import load_table
+    from landfall.sources.landed import read_landed
+    from landfall.streaming.arrival import ArrivalLoader
+
+    lines = read_landed(spark, f"{data_dir}/sf0.01", "sales").collect()
+    files = {}
+    for r in lines:
+        files.setdefault(r.file_name, {})[r.line_number] = r.line
+    landing = tmp_path / "landing"
+    loader = ArrivalLoader(spark, str(landing), "sales", str(tmp_path / "out"), file_format="text")
+    names = sorted(files)
+    for i, name in enumerate(names):
+        path = landing / name
+        os.makedirs(path.parent, exist_ok=True)
+        path.write_text("\n".join(files[name][n] for n in sorted(files[name])) + "\n")
+        q = loader.start()
+        q.awaitTermination()
+    q = loader.start()
+    q.awaitTermination()
+    cols = tb.SALES.column_names + ["file_name", "line_number"]
+    got = sorted(map(tuple, loader.rows().select(*cols).collect()))
+    want = sorted(map(tuple, load_table(spark, f"{data_dir}/sf0.01", "sales").select(*cols).collect()))
+    assert got == want
