@@ -51,6 +51,13 @@ def shared_dir(spark: SparkSession) -> str:
         if path:
             spark.sparkContext.setCheckpointDir(path)
             path = spark.sparkContext.getCheckpointDir() or path
+    if not path and spark.sparkContext.master.startswith("local"):
+        # A local session runs on one machine, so a scratch folder there is
+        # shared by all of its executor threads.
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a folder that every executor can reach")
