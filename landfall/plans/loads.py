@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from landfall import tables as tb
 from landfall.operators import catalog as cat
 from landfall.operators import jobs
-from landfall.operators import load as ld
 from landfall.plans.common import TABLE_ORDER, fresh_database, union_all, with_table_name
 from landfall.sources.landed import load_landed, read_landed
 

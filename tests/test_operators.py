@@ -5,14 +5,13 @@ import zipfile
 import pytest
 from pyspark.sql import functions as F
 
-from compare import duck
 from landfall.operators.latest import latest_by_key
 from landfall.operators.profile import duplicate_key_profile
 from landfall.plans import landing, sales, setup, users
 from landfall.sources import archives as arc
 from landfall.sources.landed import read_landed
 from landfall import tables as tb
-from line_rules import load_rows, split_fields
+from line_rules import split_fields
 
 
 def test_profile_edge_cases(spark):
