@@ -66,3 +66,19 @@ def test_matches_sql(spark, loaded_duck, name):
     folder, con = loaded_duck
     got = JOBS[name](spark, folder)
     assert_same(got, con.execute(SQL[name]).fetchall())
+
+
+def test_reports_from_a_loaded_database_match(spark, data_dir):
+    """Load once into a database, then run reports against it."""
+    from landfall.plans.loads import load_all
+    from landfall.sources.landed import reading_database
+
+    folder = f"{data_dir}/sf0.01"
+    database, summaries = load_all(spark, folder)
+    assert all(s.status == "loaded" for s in summaries)
+    for job in (sales.sales_by_event, checks.orphan_key_report, sales.monthly_sales_by_category,
+                users.user_preference_counts):
+        direct = sorted(map(tuple, job(spark, folder).collect()))
+        with reading_database(database):
+            stored = sorted(map(tuple, job(spark, folder).collect()))
+        assert direct == stored
