@@ -56,3 +56,10 @@ def test_clustered_layout_joins_without_exchange(spark, data_dir):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "Exchange" not in plan
+
+
+def test_export_all_tables_reports_table_counts(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    got = {r.table_name: r.rows_written for r in exports.export_all_tables(spark, folder).collect()}
+    want = {t: exports.table_rows(spark, folder, t).count() for t in tb.TICKET_TABLES}
+    assert got == want
