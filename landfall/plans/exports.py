@@ -112,13 +112,15 @@ def write_clustered(df: DataFrame, table: str, buckets: int, bucket_by: str, sor
      .write.bucketBy(buckets, bucket_by).sortBy(sort_by).mode("errorifexists").saveAsTable(table))
 
 
-def clustered_sales_layout(spark: SparkSession, base: str, buckets: int = 8,
+def clustered_sales_layout(spark: SparkSession, base: str, buckets: int | None = None,
                            database: str | None = None) -> DataFrame:
     """Sales rewritten bucketed by listid and sorted by dateid in each bucket.
 
     A listing table written with the same bucket count on listid joins to it
-    without moving either side.
+    without moving either side.  The bucket count defaults to the session's
+    shuffle partition count, which is sized to the cluster.
     """
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     database = database or fresh_database(spark, "layout")
     table = f"`{database}`.sales_clustered"
     write_clustered(table_rows(spark, base, "sales"), table, buckets, tb.SALES.distribution_key,
