@@ -66,8 +66,13 @@ def export_sales_by_month(spark: SparkSession, base: str, prefix: str | None = N
     """
     prefix = prefix or new_work_dir(spark, "export")
     path = f"{prefix.rstrip('/')}/sales_by_month"
-    rows = table_rows(spark, base, "sales").select(
-        "*", F.year("saletime").alias("year"), F.month("saletime").alias("month"))
+    # Range-partitioning on the sale time gives each task a contiguous stretch
+    # of time, so it writes files for one or two months instead of one per
+    # month it happens to hold; a busy month is still split across tasks.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = (table_rows(spark, base, "sales")
+            .repartitionByRange(parts, "saletime")
+            .select("*", F.year("saletime").alias("year"), F.month("saletime").alias("month")))
     ex.export_csv(rows, path, partition_by=["year", "month"])
     schema = tb.SALES.schema.add("year", T.IntegerType()).add("month", T.IntegerType())
     back = ex.read_csv(spark, path, schema)
