@@ -8,8 +8,8 @@ import pyarrow as pa
 
 from landfall.llm.words import find_words
 
-#: Distinct words whose ids a task remembers before it starts afresh (about 100 MB).
-REMEMBERED_WORDS = 800_000
+#: Distinct words whose ids a task remembers before it starts afresh (about 80 MB).
+REMEMBERED_WORDS = 500_000
 
 
 class WordTokenizer:

@@ -115,7 +115,7 @@ def shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     return rows, out
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str, limit: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], text: str, limit: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in order, in batches of about ``limit`` bytes of text; a longer text comes alone."""
     for batch in batches:
         if not batch.num_rows:
