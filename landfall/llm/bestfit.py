@@ -1,6 +1,6 @@
 """Best-fit-decreasing packing of documents into an id matrix for training.
 
-Each task packs the documents it reads, a few million tokens at a time, so no
+Each task packs the documents it reads, a couple of million tokens at a time, so no
 text is shuffled and memory doesn't depend on the size of the table. Documents
 longer than a sequence fill whole sequences first; what remains of them is
 packed with the rest. The fullest sequence that still has room is found with a
@@ -17,12 +17,12 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.llm.tokens import WordTokenizer
+from landfall.llm.tokens import word_tokenizer
 from landfall.llm.words import slices
 
 SEQUENCE_TOKENS = 2048
 #: Tokens that a task gathers before it packs them.
-GATHERED_TOKENS = 4_000_000
+GATHERED_TOKENS = 2_000_000
 
 
 class Capacities:
@@ -88,7 +88,7 @@ def pack_best_fit(docs: DataFrame, tokenizer: str, end_id: int = 1, pad_id: int
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordTokenizer(tokenizer, end_id)
+        encoder = word_tokenizer(tokenizer, end_id)
         made, held, waiting = TaskContext.get().partitionId() << 32, [], 0
         for batch in slices(batches, "text"):
             ids, starts = encoder.encode(batch.column("text"))
@@ -108,7 +108,7 @@ def pack_best_fit(docs: DataFrame, tokenizer: str, end_id: int = 1, pad_id: int
 
 
 def _matrices(held: list, made: int, pad_id: int) -> Iterator[pa.RecordBatch]:
-    """Pack the gathered documents, and give the sequences a few thousand at a time."""
+    """Pack the gathered documents, and give the sequences a few hundred at a time."""
     doc_ids = pa.chunked_array([h[0] for h in held]).combine_chunks()
     ids = np.concatenate([h[1] for h in held]).astype(np.int32)
     sizes = np.concatenate([h[2] for h in held])
@@ -120,8 +120,8 @@ def _matrices(held: list, made: int, pad_id: int) -> Iterator[pa.RecordBatch]:
     order = np.lexsort((offset, sequence))
     doc, start, length, sequence, offset = (x[order] for x in (doc, start, length, sequence, offset))
     source = (np.cumsum(sizes) - sizes)[doc] + start
-    for first in range(0, count, 1024):
-        rows = min(1024, count - first)
+    for first in range(0, count, 256):
+        rows = min(256, count - first)
         a, b = np.searchsorted(sequence, [first, first + rows])
         within = np.arange(length[a:b].sum()) - np.repeat(np.cumsum(length[a:b]) - length[a:b], length[a:b])
         target = np.repeat((sequence[a:b] - first) * SEQUENCE_TOKENS + offset[a:b], length[a:b]) + within

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from landfall.llm.tokens import WordTokenizer, binary_rows
+from landfall.llm.tokens import binary_rows, word_tokenizer
 from landfall.llm.words import slices
 from landfall.session import new_work_dir
 
@@ -72,7 +72,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1,
 
 def _encoder(path: str, end_id: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(path, end_id)
+        tokenizer = word_tokenizer(path, end_id)
         task = TaskContext.get().partitionId() << 32
         runs: dict[str | None, list[int]] = {}  # source: number of its run, tokens so far
         row = task

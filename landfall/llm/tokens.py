@@ -1,22 +1,30 @@
-"""Token ids of whole Arrow batches, encoding each distinct word once per task."""
+"""Token ids of whole Arrow batches, encoding each distinct word once per Python worker."""
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from landfall.llm.words import find_words
+from landfall.llm.words import Words, find_words
+
+#: Distinct words whose ids a Python worker remembers before it starts afresh (about 80 MB).
+REMEMBERED_WORDS = 2_000_000
+
 
-#: Distinct words whose ids a task remembers before it starts afresh (about 80 MB).
-REMEMBERED_WORDS = 500_000
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str, end_id: int) -> WordTokenizer:
+    """The worker's tokenizer; later tasks of the same worker go on with its words."""
+    return WordTokenizer(path, end_id)
 
 
 class WordTokenizer:
     """Encodes texts with a tokenizer that never joins characters across white space.
 
     Such a tokenizer gives a text the ids of its words, one after the other, so
-    only words that the task hasn't met yet are encoded.
+    only words that it hasn't met yet are encoded.
     """
 
     def __init__(self, path: str, end_id: int):
@@ -27,7 +35,8 @@ class WordTokenizer:
         self._forget()
 
     def _forget(self) -> None:
-        self._place: dict[int, int] = {}
+        self._known = np.zeros(0, np.uint64)  # sorted hashes
+        self._place = np.zeros(0, np.int32)
         self._count = 0
         self._sizes = np.zeros(1 << 16, np.int32)
         self._starts = np.zeros(1 << 16, np.int64)
@@ -41,7 +50,7 @@ class WordTokenizer:
         codes, hashes = pd.factorize(words.hash)
         if self._count > REMEMBERED_WORDS:
             self._forget()
-        places = np.array(self._places(hashes.tolist(), codes, words), np.int64)[codes]
+        places = self._places(hashes, codes, words)[codes]
         sizes = self._sizes[places]
         ends = np.cumsum(sizes)
         total = int(ends[-1]) if len(ends) else 0
@@ -51,20 +60,24 @@ class WordTokenizer:
         counts = np.bincount(words.row, sizes, minlength=rows).astype(np.int64) + 1
         return ids, np.concatenate([[0], np.cumsum(counts)])
 
-    def _places(self, hashes: list[int], codes: np.ndarray, words) -> list[int]:
-        found = [self._place.get(h, -1) for h in hashes]
-        new = [i for i, place in enumerate(found) if place < 0]
-        if new:
+    def _places(self, hashes: np.ndarray, codes: np.ndarray, words: Words) -> np.ndarray:
+        """Where the ids of these distinct words are kept; new words are encoded first."""
+        at = np.searchsorted(self._known, hashes)
+        new = np.flatnonzero(np.append(self._known, np.uint64(0))[at] != hashes)
+        if len(new):
             first = np.empty(len(hashes), np.int64)
             first[codes[::-1]] = np.arange(len(codes))[::-1]
             data = words.data.tobytes()
             texts = [data[words.start[w]:words.end[w]].decode() for w in first[new]]
             encoded = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            for i, place in zip(new, self._remember(encoded), strict=True):
-                found[i] = self._place[hashes[i]] = place
-        return found
+            order = np.argsort(hashes[new])
+            places, new = self._remember(encoded)[order], new[order]
+            self._known = np.insert(self._known, at[new], hashes[new])
+            self._place = np.insert(self._place, at[new], places)
+            at = np.searchsorted(self._known, hashes)
+        return self._place[at]
 
-    def _remember(self, encoded: list[list[int]]) -> range:
+    def _remember(self, encoded: list[list[int]]) -> np.ndarray:
         sizes = np.fromiter(map(len, encoded), np.int32, len(encoded))
         ids = np.fromiter((i for word in encoded for i in word), np.uint32, int(sizes.sum()))
         count, filled = self._count + len(sizes), self._filled + len(ids)
@@ -76,7 +89,7 @@ class WordTokenizer:
         self._sizes[self._count:count] = sizes
         self._starts[self._count:count] = self._filled + np.cumsum(sizes) - sizes
         self._ids[self._filled:filled] = ids
-        places = range(self._count, count)
+        places = np.arange(self._count, count, dtype=np.int32)
         self._count, self._filled = count, filled
         return places
 
