@@ -156,13 +156,21 @@ def link_similar(docs: DataFrame, width: int, percent: int) -> DataFrame:
     pairs = left.join(right, (left["list"] == right["list"]) & near).select(
         F.col("other_key").alias("leader"), "key").distinct()
     pairs = pairs.join(spark.read.parquet(f"{folder}/first/pairs"), ["leader", "key"], "left_anti")
-    links = links.unionByName(_meet(keyed, pairs, width, percent, f"{folder}/second"))
-    groups = connected_components(links).withColumnsRenamed({"vertex": "key"})
+    # What the second meeting finds joins whole groups, so many links between the same two count once.
+    grouped = sets.select("key", "n_shingles").join(groups.withColumnRenamed("vertex", "key"), "key", "left").select(
+        "key", "n_shingles", F.coalesce("label", "key").alias("group"))
+    bridges = _meet(keyed, pairs, width, percent, f"{folder}/second")
+    for end in ("src", "dst"):
+        own = grouped.select(F.col("key").alias(end), F.col("group").alias(f"{end}_group"))
+        bridges = bridges.join(own, end)
+    merged = connected_components(bridges.select(
+        F.col("src_group").alias("src"), F.col("dst_group").alias("dst")).distinct()).select(
+        F.col("vertex").alias("group"), F.col("label").alias("merged"))
+    grouped = grouped.join(merged, "group", "left").select("key", "n_shingles", F.coalesce("merged", "group").alias("group"))
 
     key = F.xxhash64("doc_id", text).alias("key")
-    names = docs.select("doc_id", key).join(groups, "key").groupBy("label").agg(F.min("doc_id").alias("name"))
-    sets.select("key", "n_shingles").join(groups, "key", "left").join(names, "label", "left").select(
-        "key", "n_shingles", "name").write.parquet(f"{folder}/groups")
+    names = docs.select("doc_id", key).join(grouped, "key").groupBy("group").agg(F.min("doc_id").alias("name"))
+    grouped.join(names, "group").select("key", "n_shingles", "name").write.parquet(f"{folder}/groups")
     return docs.select(F.struct("*").alias("row"), key).join(spark.read.parquet(f"{folder}/groups"), "key").select(
         "row", "n_shingles", F.coalesce("name", "row.doc_id").alias("component_id"))
 
