@@ -78,11 +78,12 @@ def unquote_all(tokens: Column) -> Column:
 # text is NULL or not a valid value of the type.  A non-NULL text that parses
 # to NULL is an invalid value.
 
-_INT_RE = "^[+-]?[0-9]+$"
-_DEC_RE = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
-_DATE_RE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_TS_ISO_RE = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_TS_MDY_RE = "^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2})$"
+# \z is the very end: $ would also match before a final line break.
+_INT_RE = r"^[+-]?[0-9]+\z"
+_DEC_RE = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
+_DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_TS_ISO_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_TS_MDY_RE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2})\z"
 
 TRUE_WORDS = ["true", "t", "yes", "y", "1"]
 FALSE_WORDS = ["false", "f", "no", "n", "0"]

@@ -19,22 +19,18 @@ LOAD_ERROR_LOG = "load_error_log"
 TABLE_PERM = "table_perm"
 VIEW_NAME = "loadview"
 
-# The report view: logged errors with their table names, distinct after trimming
-# spaces from the table name, file name and reason.  The catalog is reduced to
-# distinct (id, name) pairs first; the final DISTINCT makes that invisible.
+# The report view: the log without padding and repeats, then the table names of
+# the catalog, which lists a table once per slice.
 LOAD_ERROR_VIEW_SQL = """
-SELECT DISTINCT sl.tbl,
-       trim(sp.name) AS table_name,
-       sl.query,
-       sl.starttime,
-       trim(sl.filename) AS input,
-       sl.line_number,
-       sl.colname,
-       sl.err_code,
-       trim(sl.err_reason) AS reason
-FROM {log} sl,
-     (SELECT DISTINCT id, name FROM {perm}) sp
-WHERE sl.tbl = sp.id
+WITH named AS (
+    SELECT id, trim(name) AS table_name FROM {perm} GROUP BY ALL
+), logged AS (
+    SELECT tbl, query, starttime, trim(filename) AS input, line_number, colname, err_code, trim(err_reason) AS reason
+    FROM {log}
+    GROUP BY ALL
+)
+SELECT tbl, table_name, query, starttime, input, line_number, colname, err_code, reason
+FROM logged JOIN named ON named.id = logged.tbl
 """
 
 

@@ -9,21 +9,8 @@ from landfall.operators.results import fetch_result, store_result
 from landfall.plans.common import TABLE_ORDER
 from landfall.sources.landed import loaded
 
-# Repeated seller ids in the listing table: keys, repeated keys, rows and rows
-# under repeated keys (each repeated key's first row included).
-SELLER_DUPLICATE_SQL = """
-WITH per_seller AS (
-    SELECT sellerid, count(1) AS rows_count
-    FROM listing
-    WHERE sellerid IS NOT NULL
-    GROUP BY sellerid
-)
-SELECT count(1) AS id_count,
-       count(CASE WHEN rows_count > 1 THEN 1 END) AS duplicate_id_count,
-       sum(rows_count) AS total_row_count,
-       sum(CASE WHEN rows_count > 1 THEN rows_count ELSE 0 END) AS duplicate_row_count
-FROM per_seller
-"""
+# What a caller gets who names no statement: sold tickets and revenue of each event.
+EVENT_REVENUE_SQL = "SELECT eventid, sum(qtysold) AS tickets, sum(pricepaid) AS revenue FROM sales GROUP BY eventid"
 
 
 def register_loaded_views(spark: SparkSession, base: str) -> list[str]:
@@ -45,7 +32,7 @@ def run_sql(spark: SparkSession, statement: str, args: dict | None = None, store
     return df
 
 
-def run_sql_statement(spark: SparkSession, base: str, statement: str = SELLER_DUPLICATE_SQL) -> DataFrame:
+def run_sql_statement(spark: SparkSession, base: str, statement: str = EVENT_REVENUE_SQL) -> DataFrame:
     """Run a caller's statement over the loaded tables, store the result and
     hand back the stored rows fetched by their id."""
     register_loaded_views(spark, base)
@@ -58,5 +45,3 @@ def seller_duplicate_profile(spark: SparkSession, base: str) -> DataFrame:
     stored under an id and fetched back by it."""
     profile = duplicate_key_profile(loaded(spark, base, "listing", with_landed_at=False), ["sellerid"])
     return fetch_result(spark, store_result(profile))
-
-LOADED_TABLE_SQL = {"seller_duplicate_profile": SELLER_DUPLICATE_SQL}

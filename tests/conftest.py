@@ -27,14 +27,3 @@ def spark():
     session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
     session.stop()
-
-
-def lines_frame(spark, files):
-    """A landed-lines DataFrame from {file_name: (landed_at, [lines])}."""
-    import datetime as dt
-
-    rows = []
-    for name, (landed_at, lines) in files.items():
-        for i, line in enumerate(lines, start=1):
-            rows.append((name, i, line, landed_at if landed_at else dt.datetime(2024, 1, 1)))
-    return spark.createDataFrame(rows, "file_name string, line_number bigint, line string, landed_at timestamp_ntz")

@@ -41,7 +41,7 @@ JOBS = {
     "orphan_key_report": checks.orphan_key_report,
     "user_preference_counts": users.user_preference_counts,
 }
-SQL = {**sales.LOADED_TABLE_SQL, **checks.LOADED_TABLE_SQL, **sql.LOADED_TABLE_SQL, **users.LOADED_TABLE_SQL}
+SQL = {**sales.LOADED_TABLE_SQL, **checks.LOADED_TABLE_SQL, **users.LOADED_TABLE_SQL}
 
 
 @pytest.fixture(scope="module")

@@ -4,7 +4,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import lines_frame
+from landed_lines import lines_frame
 from landfall import tables as tb
 from landfall.operators import load as ld
 from landfall.sources.landed import read_landed
@@ -124,3 +124,20 @@ def test_rejects_plus_accepted_equal_data_lines(spark, data_dir):
     stats = ld.load(lines, tb.SALES).file_stats().agg(
         F.sum("data_lines"), F.sum("accepted"), F.sum("rejected")).first()
     assert stats[0] == stats[1] + stats[2]
+
+
+def test_a_trailing_carriage_return_is_no_part_of_a_value(spark):
+    from pyspark.sql import functions as F
+
+    from landfall.functions import fields
+
+    row = spark.createDataFrame([("5\r", "1.5\r", "5")], "a string, b string, c string").select(
+        fields.parse_int(F.col("a")), fields.parse_decimal(F.col("b")), fields.parse_int(F.col("c"))).first()
+    assert tuple(row) == (None, None, 5)
+
+
+def test_seller_profile_counts_repeats(spark):
+    from landfall.operators.profile import duplicate_key_profile
+
+    rows = spark.createDataFrame([(1,), (1,), (1,), (2,), (None,)], "sellerid int")
+    assert sorted(duplicate_key_profile(rows, ["sellerid"]).first().asDict().values(), key=str) == [1, 2, 3, 4]
