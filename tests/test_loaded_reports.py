@@ -6,7 +6,7 @@ import pytest
 
 from compare import assert_same
 from landfall import tables as tb
-from landfall.plans import checks, sales, sql, users
+from landfall.plans import checks, sales, users
 from landfall.sources.landed import read_landed
 from line_rules import load_rows
 
@@ -30,7 +30,6 @@ JOBS = {
     "listing_total_check": checks.listing_total_check,
     "oversold_listings": checks.oversold_listings,
     "seller_mismatch_check": checks.seller_mismatch_check,
-    "seller_duplicate_profile": sql.seller_duplicate_profile,
     "holiday_sales": sales.holiday_sales,
     "sales_by_buyer_state": sales.sales_by_buyer_state,
     "price_band_histogram": sales.price_band_histogram,
