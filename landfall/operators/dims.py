@@ -2,8 +2,8 @@
 
 A fact table (sales, listings) takes attributes from a dimension keyed by id
 (events, venues, categories, calendar days).  Dimensions here grow with the
-data, so a broadcast is used only after measuring the dimension; beyond the
-bound the join shuffles and adaptive execution splits partitions of hot keys.
+data, so each is stored before the join: Spark then knows its bytes, sends it
+to every executor only if it is small, and shuffles on the key otherwise.
 """
 
 from __future__ import annotations
@@ -11,26 +11,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest dimension (in rows) shipped whole to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
+from landfall.session import new_work_dir
 
 
-def bounded_rows(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``limit`` rows (reads at most limit + 1)."""
-    return df.limit(limit + 1).count() <= limit
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder and read back, so that its size is known."""
+    path = new_work_dir(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
-def lookup(fact: DataFrame, dim: DataFrame, on: str | Sequence[str], how: str = "left",
-           limit: int = BROADCAST_ROW_LIMIT, upper_bound: int | None = None) -> DataFrame:
-    """Join ``fact`` to a dimension with one row per key.
-
-    The dimension is broadcast only when it is known to hold at most ``limit``
-    rows: either ``upper_bound`` (a proven bound, such as the line count of the
-    files it is built from) is within the limit, or counting it shows so.
-    Otherwise both sides shuffle on the key.
-    """
-    small = (upper_bound is not None and upper_bound <= limit) or bounded_rows(dim, limit)
-    side = F.broadcast(dim) if small else dim
-    return fact.join(side, on, how)
+def lookup(fact: DataFrame, dim: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``fact`` to a dimension with one row per key."""
+    return fact.join(stored(dim), on, how)

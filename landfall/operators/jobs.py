@@ -116,7 +116,7 @@ def load_tables(spark: SparkSession, inputs: dict[str, DataFrame], database: str
                 return LoadSummary(name, "no input", 0, 0, 0, 0, 0)
             return run_load(spark, lines, tb.spec(name), database, load_id, start_time)
         except Exception as exc:  # reported per table; the other loads go on
-            return LoadSummary(name, "failed", 0, 0, 0, 0, 0, str(exc)[:500])
+            return LoadSummary(name, "failed", 0, 0, 0, 0, 0, str(exc))
 
     names = list(inputs)
     if parallel and len(names) > 1:

@@ -18,8 +18,7 @@ code reason                     column
 6    value too long             that column (width in characters)
 ===  =========================  ==============================================
 
-Everything here is built from Spark expressions; the only driver round trip is
-a bounded list of failed files used to drop their rows.
+Everything here is built from Spark expressions.
 """
 
 from __future__ import annotations
@@ -31,14 +30,11 @@ from pyspark.sql import functions as F
 
 from landfall import tables as tb
 from landfall.functions import fields as fx
+from landfall.operators.dims import stored
 
 LINE_COLUMNS = ["file_name", "line_number", "line", "landed_at"]
 LINEAGE = ["file_name", "line_number"]
 
-# Up to this many failed files are shipped to every executor as a broadcast
-# set; beyond it the failed files are removed with a shuffle anti-join.
-FAILED_FILES_BROADCAST_LIMIT = 100_000
-
 
 def is_data_line(text: Column, line_number: Column, skip_header: int) -> Column:
     """A line that holds a record: past the header and not empty."""
@@ -162,22 +158,9 @@ def file_stats(records: DataFrame, max_errors: int) -> DataFrame:
                     (F.col("rejected") > max_errors).alias("failed")))
 
 
-def drop_files(rows: DataFrame, files: DataFrame,
-               broadcast_limit: int = FAILED_FILES_BROADCAST_LIMIT) -> DataFrame:
-    """Remove the rows of the listed files.
-
-    The file list is measured first: a list within ``broadcast_limit`` names is
-    broadcast (its size is bounded by the check); a longer one is removed with
-    a shuffle anti-join.
-    """
-    spark = rows.sparkSession
-    names = [r[0] for r in files.select("file_name").distinct().limit(broadcast_limit + 1).collect()]
-    if not names:
-        return rows
-    if len(names) <= broadcast_limit:
-        small = spark.createDataFrame([(n,) for n in names], "file_name string")
-        return rows.join(F.broadcast(small), "file_name", "left_anti")
-    return rows.join(files.select("file_name").distinct(), "file_name", "left_anti")
+def drop_files(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Remove the rows of the listed files; the list is stored first, so that Spark knows its size."""
+    return rows.join(stored(files.select("file_name").distinct()), "file_name", "left_anti")
 
 
 @dataclass
@@ -211,7 +194,7 @@ class LoadResult:
     def appended(self, with_landed_at: bool = True) -> DataFrame:
         """Rows appended to the table: accepted records of files within budget.
 
-        Runs one small job to measure the failed-file list.
+        Runs one job that stores the list of failed files.
         """
         cols = self.spec.column_names + LINEAGE + (["landed_at"] if with_landed_at else [])
         rows = self.accepted.select(*cols)

@@ -7,10 +7,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.operators.dims import lookup
+from landfall.operators.dims import lookup, stored
 from landfall.plans import inputs
 from landfall.plans.common import TABLE_ORDER, union_all
-from landfall.sources.landed import loaded, loaded_many, uses_tables
+from landfall.plans.loads import load_all_or_raise
+from landfall.plans.sales import sales_dedup
+from landfall.sources.landed import loaded, loaded_many, reading_database, uses_tables
 
 # (child table, child column, parent table, parent column), in report order.
 FOREIGN_KEYS = [
@@ -104,8 +106,7 @@ def sale_time_window_check(spark: SparkSession, base: str) -> DataFrame:
     listed = inputs.listing(spark, base).groupBy("listid").agg(F.min("listtime").alias("listtime"))
     starts = loaded(spark, base, "event").groupBy("eventid").agg(F.min("starttime").alias("starttime"))
     rows = inputs.sales(spark, base).select("salesid", "listid", "eventid", "saletime", "file_name", "line_number")
-    rows = lookup(rows.join(listed, "listid", "left"), starts, "eventid",
-                  upper_bound=inputs.bound(spark, base, "event"))
+    rows = lookup(rows.join(listed, "listid", "left"), starts, "eventid")
     problems = F.array_compact(F.array(
         F.when(F.col("saletime") < F.col("listtime"), F.lit("before_listing")),
         F.when(F.col("saletime") > F.col("starttime"), F.lit("after_event"))))
@@ -123,7 +124,7 @@ def dateid_consistency_check(spark: SparkSession, base: str) -> DataFrame:
         rows = (loaded(spark, base, table).where(F.col(time_col).isNotNull())
                 .select("file_name", "line_number", "dateid", F.col(time_col).alias("time_value"),
                         F.to_date(time_col).alias("caldate")))
-        checked = lookup(rows, days, "caldate", upper_bound=inputs.bound(spark, base, "date")).where(
+        checked = lookup(rows, days, "caldate").where(
             F.col("expected_dateid").isNull() | (F.col("dateid") != F.col("expected_dateid")))
         frames.append(checked.select(F.lit(table).alias("table_name"), "file_name", "line_number",
                                      "dateid", "time_value", "expected_dateid"))
@@ -147,8 +148,8 @@ def venue_capacity_check(spark: SparkSession, base: str) -> DataFrame:
     sold = inputs.sales(spark, base).groupBy("eventid").agg(F.sum("qtysold").cast("bigint").alias("tickets_sold"))
     events = inputs.latest_events(spark, base).select("eventid", "venueid")
     venues = inputs.latest_venues(spark, base).select("venueid", "venueseats")
-    rows = lookup(lookup(sold, events, "eventid", "inner", upper_bound=inputs.bound(spark, base, "event")),
-                  venues, "venueid", "inner", upper_bound=inputs.bound(spark, base, "venue"))
+    rows = lookup(lookup(sold, events, "eventid", "inner"),
+                  venues, "venueid", "inner")
     return (rows.where(F.col("venueseats").isNotNull() & (F.col("venueseats") != 0)
                        & (F.col("tickets_sold") > F.col("venueseats")))
             .select("eventid", "venueid", "venueseats", "tickets_sold"))
@@ -163,6 +164,31 @@ def event_schedule_conflicts(spark: SparkSession, base: str) -> DataFrame:
             .where(F.col("events") >= 2))
 
 
+def trusted_sales(spark: SparkSession, base: str, database: str | None = None) -> DataFrame:
+    """Split the sales into ``sales_trusted`` and ``sales_quarantine`` by the rules they break.
+
+    All tables are loaded once into ``database``, and every check reads them from there.
+    Returns the names of the broken rules of each sale, in alphabetical order.
+    """
+    database = load_all_or_raise(spark, base, database)
+    with reading_database(database):
+        sales = sales_dedup(spark, base, database)
+        found = [(sale_time_window_check(spark, base), F.col("problem")),
+                 (orphan_sales_rows(spark, base), F.lit("no_listing")),
+                 (sales.where(F.col("qtysold") < 1), F.lit("no_tickets")),
+                 (commission_rule_check(spark, base), F.lit("wrong_commission")),
+                 (dateid_consistency_check(spark, base).where(F.col("table_name") == "sales"), F.lit("wrong_dateid")),
+                 (seller_mismatch_check(spark, base), F.lit("wrong_seller"))]
+    broken = union_all([rows.select("file_name", "line_number", rule.alias("rule")) for rows, rule in found])
+    problems = broken.groupBy("file_name", "line_number").agg(F.sort_array(F.collect_set("rule")).alias("problems"))
+    checked = stored(sales.join(problems, ["file_name", "line_number"], "left").withColumn(
+        "problems", F.coalesce("problems", F.array().cast("array<string>"))))
+    good = F.size("problems") == 0
+    checked.where(good).drop("problems").write.saveAsTable(f"`{database}`.sales_trusted")
+    checked.where(~good).write.saveAsTable(f"`{database}`.sales_quarantine")
+    return checked.select("salesid", "file_name", "line_number", "problems")
+
+
 # The same checks stated as SQL over the loaded tables (see the note in
 # landfall.plans.sales), as an independent statement of their results.
 ORPHAN_SALES_ROWS_SQL = """

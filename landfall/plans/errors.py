@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from landfall.operators import catalog as cat
 from landfall.plans.common import fresh_database
+from landfall.plans.loads import load_all_or_raise
 from landfall.session import table_path
 
 LOAD_ERROR_LOG = "load_error_log"
@@ -52,6 +53,15 @@ def load_error_view(spark: SparkSession, base: str, database: str | None = None)
     return spark.table(view)
 
 
+def own_load_error_view(spark: SparkSession, base: str) -> DataFrame:
+    """The same report over the rejects that this library's own loads log, with its own table registry."""
+    database = load_all_or_raise(spark, base)
+    view = f"`{database}`.{VIEW_NAME}"
+    cat.create_or_replace_view(spark, view, LOAD_ERROR_VIEW_SQL.format(
+        log=f"`{database}`.{cat.LOAD_ERRORS}", perm=f"`{database}`.{cat.TABLE_REGISTRY}"))
+    return spark.table(view).withColumn("tbl", F.col("tbl").cast("bigint"))
+
+
 def load_error_summary_by_table(spark: SparkSession, base: str) -> DataFrame:
     """View rows, loads, files and last start per table name and error code."""
     return load_error_view(spark, base).groupBy("table_name", "err_code").agg(

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from landfall import tables as tb
 from landfall.operators import export as ex
 from landfall.plans.common import TABLE_ORDER, fresh_database
-from landfall.plans.loads import load_all
+from landfall.plans.loads import load_all_or_raise
 from landfall.session import new_work_dir
 from landfall.sources.landed import loaded, loaded_many
 
@@ -39,23 +39,26 @@ def export_sales(spark: SparkSession, base: str, prefix: str | None = None) -> D
 def export_all_tables(spark: SparkSession, base: str, prefix: str | None = None) -> DataFrame:
     """Export each loaded table under its own folder; report rows written.
 
-    The tables are loaded into a catalog first; a table whose folder already
-    exists fails on its own and reports NULL rows, the others still run.
+    The tables are loaded into a catalog first. A table that can't be written, such as
+    one whose folder exists, doesn't stop the others; the job then fails with the causes.
     """
     prefix = prefix or new_work_dir(spark, "export")
-    database, _ = load_all(spark, base)
+    database = load_all_or_raise(spark, base)
 
     def one(t: str):
         table = spark.table(f"`{database}`.`{t}`").select(*tb.spec(t).column_names)
         try:
             export_table(table, prefix, t)
-        except Exception:  # an existing target folder fails this table only
-            return t, None
-        return t, ex.read_csv(spark, f"{prefix.rstrip('/')}/{t}", tb.spec(t).schema).count()
+        except Exception as error:  # raised below, once the other tables are written
+            return t, error
+        return t, table.count()  # answered from the stored table's footers
 
     # The seven exports are independent Spark jobs; run them side by side.
     with ThreadPoolExecutor(max_workers=len(TABLE_ORDER)) as pool:
         out = list(pool.map(one, TABLE_ORDER))
+    failed = [f"{t}: {error}" for t, error in out if isinstance(error, Exception)]
+    if failed:
+        raise RuntimeError("exports failed: " + "; ".join(failed))
     return spark.createDataFrame(out, "table_name string, rows_written bigint")
 
 

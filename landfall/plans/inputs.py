@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from landfall.operators.dims import lookup
 from landfall.operators.latest import latest_by_key
-from landfall.sources.landed import landed_line_count, loaded
+from landfall.sources.landed import loaded
 
 
 def sales(spark: SparkSession, base: str) -> DataFrame:
@@ -52,7 +52,7 @@ def event_categories(spark: SparkSession, base: str) -> DataFrame:
     events = latest_events(spark, base).select("eventid", "catid")
     cats = latest_categories(spark, base).select("catid", "catgroup", "catname",
                                                  F.lit(True).alias("has_category"))
-    return lookup(events, cats, "catid", upper_bound=bound(spark, base, "category")).select(
+    return lookup(events, cats, "catid").select(
         "eventid", "catgroup", "catname", F.coalesce("has_category", F.lit(False)).alias("has_category"))
 
 
@@ -64,6 +64,9 @@ def calendar(spark: SparkSession, base: str) -> DataFrame:
             .select("caldate", F.col("_d.dateid").alias("dateid"), F.col("_d.holiday").alias("holiday")))
 
 
-def bound(spark: SparkSession, base: str, table: str) -> int:
-    """Proven upper bound on the rows of any dimension built from ``table``."""
-    return landed_line_count(spark, base, table)
+def latest_dates(spark: SparkSession, base: str) -> DataFrame:
+    return latest_by_key(loaded(spark, base, "date"), ["dateid"], ["caldate", "holiday"])
+
+
+def latest_users(spark: SparkSession, base: str) -> DataFrame:
+    return latest_by_key(loaded(spark, base, "users"), ["userid"], ["username", "state"])

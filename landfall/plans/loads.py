@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall import tables as tb
 from landfall.operators import catalog as cat
 from landfall.operators import jobs
+from landfall.operators import load as ld
 from landfall.plans.common import TABLE_ORDER, fresh_database, union_all, with_table_name
 from landfall.sources.landed import load_landed, read_landed
 
@@ -57,14 +60,26 @@ def load_all(spark: SparkSession, base: str, database: str | None = None) -> tup
     return database, jobs.load_tables(spark, inputs, database)
 
 
-def load_ticket_tables(spark: SparkSession, base: str) -> DataFrame:
-    """Per table: files, failed files, data lines, rows appended and rejects."""
-    _, summaries = load_all(spark, base)
+def load_all_or_raise(spark: SparkSession, base: str, database: str | None = None) -> str:
+    """``load_all`` for jobs that need every table: once all loads have ended, a failed one raises."""
+    database, summaries = load_all(spark, base, database)
     failed = [s for s in summaries if s.status == "failed"]
     if failed:
-        raise RuntimeError("; ".join(f"{s.table_name}: {s.error}" for s in failed))
-    rows = [(s.table_name, s.files, s.failed_files, s.data_lines, s.rows_appended, s.rejects)
-            for s in summaries]
+        raise RuntimeError("loads failed: " + "; ".join(f"{s.table_name}: {s.error}" for s in failed))
+    return database
+
+
+def load_ticket_tables(spark: SparkSession, base: str) -> DataFrame:
+    """Per table: files, failed files, data lines, rows appended and rejects.
+
+    A table whose load failed as a whole has NULL in all of them; its cause is logged as an error.
+    """
+    _, summaries = load_all(spark, base)
+    for s in summaries:
+        if s.status == "failed":
+            logging.getLogger(__name__).error("the load of %s failed: %s", s.table_name, s.error)
+    rows = [(s.table_name, *((None,) * 5 if s.status == "failed" else (
+        s.files, s.failed_files, s.data_lines, s.rows_appended, s.rejects))) for s in summaries]
     return spark.createDataFrame(
         rows, "table_name string, files bigint, failed_files bigint, data_lines bigint, "
               "rows_appended bigint, rejects bigint")
@@ -72,7 +87,7 @@ def load_ticket_tables(spark: SparkSession, base: str) -> DataFrame:
 
 def load_reject_log(spark: SparkSession, base: str) -> DataFrame:
     """Every record the seven loads reject, as the persistent reject log keeps them."""
-    database, _ = load_all(spark, base)
+    database = load_all_or_raise(spark, base)
     return spark.table(f"`{database}`.{cat.LOAD_ERRORS}").select(
         "table_name", F.col("filename").alias("file_name"), "line_number", "err_code",
         "colname", "err_reason", "raw_line")
@@ -117,6 +132,27 @@ def reject_summary_by_file(spark: SparkSession, base: str) -> DataFrame:
     return union_all([file_outcomes(spark, base, t) for t in TABLE_ORDER])
 
 
+def reload_refused_files(spark: SparkSession, base: str, database: str | None = None) -> DataFrame:
+    """Append the good records of files that were refused for too many rejects.
+
+    Without a ``database`` the seven tables are first loaded into a new one. Files already
+    recovered are skipped, so a second run on the same database appends nothing. Returns table_name,
+    file_name, line_number and record_id (the table's first column) of every recovered record.
+    """
+    database = database or load_all_or_raise(spark, base)
+    recovered = []
+    for table in TABLE_ORDER:
+        spec, name = tb.spec(table), f"`{database}`.`{table}`"
+        refused = spark.table(f"`{database}`.{cat.LOAD_FILES}").where(
+            (F.col("table_name") == table) & F.col("failed")).select("file_name").distinct()
+        missing = refused.join(spark.table(name).select("file_name"), "file_name", "left_anti")
+        lines = read_landed(spark, base, table).join(missing, "file_name", "left_semi")
+        ld.load(lines, spec).accepted.select(*spec.column_names, *ld.LINEAGE).write.insertInto(name)
+        recovered.append(with_table_name(spark.table(name).join(refused, "file_name", "left_semi").select(
+            "file_name", "line_number", F.col(spec.column_names[0]).cast("bigint").alias("record_id")), table))
+    return union_all(recovered)
+
+
 def load_text_folder(spark: SparkSession, folder: str, table: str, database: str | None = None) -> DataFrame:
     """Create ``table`` if absent and load every text file under ``folder``
     into it (files read directly, line numbers recovered per file)."""

@@ -1,17 +1,19 @@
 """Predict whether a new listing will sell any ticket.
 
-One example per listing (its latest row).  The label is whether any loaded
-sale refers to it.  Features: ticket price, ticket count and total, the event's
-category group, the venue's seats, the event's number of listings, and the
-seller's history.  Listings are split by listing time: the earliest 80% train
-the model and the latest 20% test it, so the evaluation never looks ahead.
-Seller history (listings and smoothed sell rate) is measured on the training
-period only and joined to both sides.  The model is a logistic regression from
-Spark ML, trained on the cluster.
+One example per listing (its latest row).  The label is whether any valid sale
+record refers to it, also one in a file refused for other records: a refused file
+doesn't mean that nothing was sold.  Listings are split by time into three periods.
+The first only supplies what is known of sellers and events when later listings
+appear: their listings, prices, and sales made by its end.  The second trains the
+model and the third tests it, so nothing is learned from an example's own outcome or
+from the future.  The model is a logistic regression from Spark ML, trained on the
+cluster.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -22,67 +24,69 @@ from pyspark.sql import functions as F
 from landfall.operators.dims import lookup
 from landfall.plans import inputs
 from landfall.session import new_work_dir, shared_dir
-from landfall.sources.landed import uses_tables
+from landfall.sources.landed import load_landed, uses_tables
 
 NUMERIC = ["log_price", "rel_price", "numtickets", "log_total", "venueseats", "has_venue",
-           "event_listings", "seller_listings", "seller_sell_rate"]
+           "event_listings", "event_sell_rate", "seller_listings", "seller_sell_rate"]
+#: Listings of average success that a seller's or an event's own are weighed against.
+PRIOR_LISTINGS = 5.0
 
 
 def listing_examples(spark: SparkSession, base: str) -> DataFrame:
-    """One row per listing with raw features and the sold label."""
+    """One row per listing: its own and its event's attributes, the first sale and the sold label."""
     listings = inputs.latest_listings(spark, base).where(F.col("listtime").isNotNull())
-    sold = inputs.sales(spark, base).select("listid").distinct().withColumn("label", F.lit(1.0))
-    per_event = listings.groupBy("eventid").agg(
-        F.count(F.lit(1)).alias("event_listings"),
-        F.avg(F.col("priceperticket").cast("double")).alias("event_avg_price"))
-    events = inputs.latest_events(spark, base).select("eventid", "venueid", "catid")
+    sold = load_landed(spark, base, "sales").accepted.groupBy("listid").agg(
+        F.lit(1.0).alias("label"), F.min("saletime").alias("first_sale"))
+    events = inputs.latest_events(spark, base).select("eventid", "venueid")
     venues = inputs.latest_venues(spark, base).select("venueid", "venueseats")
     cats = inputs.event_categories(spark, base).select("eventid", "catgroup")
-    ev = lookup(lookup(events, venues, "venueid"), cats, "eventid").drop("venueid", "catid")
-    rows = (listings.join(sold, "listid", "left")
-            .join(per_event, "eventid", "left"))
-    rows = lookup(rows, ev, "eventid")
+    rows = lookup(listings.join(sold, "listid", "left"), lookup(lookup(events, venues, "venueid"), cats, "eventid"), "eventid")
+    price, seats = F.col("priceperticket").cast("double"), F.col("venueseats").cast("double")
     return rows.select(
-        "listid", "sellerid", "listtime",
+        "listid", "sellerid", "eventid", "listtime", "first_sale", price.alias("price"),
         F.coalesce("label", F.lit(0.0)).alias("label"),
-        F.log1p(F.coalesce(F.col("priceperticket").cast("double"), F.lit(0.0))).alias("log_price"),
-        F.coalesce(F.col("priceperticket").cast("double") / F.col("event_avg_price"), F.lit(1.0))
-        .alias("rel_price"),
-        F.col("numtickets").cast("double").alias("numtickets"),
+        F.log1p(F.coalesce(price, F.lit(0.0))).alias("log_price"),
+        F.coalesce(F.col("numtickets").cast("double"), F.lit(0.0)).alias("numtickets"),
         F.log1p(F.coalesce(F.col("totalprice").cast("double"), F.lit(0.0))).alias("log_total"),
-        F.coalesce(F.col("venueseats").cast("double"), F.lit(0.0)).alias("venueseats"),
-        F.col("venueseats").isNotNull().cast("double").alias("has_venue"),
-        F.col("event_listings").cast("double").alias("event_listings"),
+        F.coalesce(seats, F.lit(0.0)).alias("venueseats"), seats.isNotNull().cast("double").alias("has_venue"),
         F.coalesce("catgroup", F.lit("unknown")).alias("catgroup"))
 
 
-@uses_tables("listing", "sales", "event", "venue", "category")
+def with_history(examples: DataFrame, past: DataFrame, end: datetime) -> DataFrame:
+    """Examples with what ``past`` examples tell of their seller and event by ``end``."""
+    sold = F.coalesce((F.col("first_sale") <= F.lit(end)).cast("double"), F.lit(0.0))
+    prior = past.agg(F.avg(sold)).first()[0] or 0.0
+    for key, name in (("sellerid", "seller"), ("eventid", "event")):
+        known = past.groupBy(key).agg(
+            F.count("*").cast("double").alias(f"{name}_listings"), F.avg("price").alias(f"{name}_price"),
+            ((F.sum(sold) + PRIOR_LISTINGS * prior) / (F.count("*") + PRIOR_LISTINGS)).alias(f"{name}_sell_rate"))
+        examples = examples.join(known, key, "left").fillna({f"{name}_listings": 0.0, f"{name}_sell_rate": prior})
+    return examples.withColumn("rel_price", F.coalesce(F.try_divide("price", "event_price"), F.lit(1.0)))
+
+
+@uses_tables("listing", "event", "venue", "category")
 def listing_sale_model(spark: SparkSession, base: str, model_path: str | None = None,
-                       train_share: float = 0.8) -> DataFrame:
-    """Train, evaluate on later listings, save the model; one row of metrics.
+                       history_share: float = 0.4, train_share: float = 0.8) -> DataFrame:
+    """Train, evaluate on the latest listings, save the model; one row of metrics."""
+    return fit_sale_model(listing_examples(spark, base), model_path, history_share, train_share)
+
 
-    The examples are checkpointed to the shared folder first: the optimiser
-    passes over them many times and must not rebuild the loads each time.
+def fit_sale_model(examples: DataFrame, model_path: str | None = None, history_share: float = 0.4,
+                   train_share: float = 0.8) -> DataFrame:
+    """The model of ``listing_examples``: listings up to ``history_share`` of all by time are history, those up to
+    ``train_share`` train it and the rest test it.
+
+    Examples are checkpointed to the shared folder first: the optimiser passes over them many times.
     """
+    spark = examples.sparkSession
     shared_dir(spark)
-    examples = listing_examples(spark, base).checkpoint()
-    cutoff = examples.select(F.percentile_approx(F.unix_micros(F.col("listtime").cast("timestamp")),
-                                                 train_share, 10_000)).first()[0]
-    micros = F.unix_micros(F.col("listtime").cast("timestamp"))
-    train = examples.where(micros <= cutoff)
-    test = examples.where(micros > cutoff)
-
+    examples = examples.withColumn("micros", F.unix_micros(F.col("listtime").cast("timestamp"))).checkpoint()
+    ends = examples.select(F.percentile_approx("micros", [history_share, train_share], 10_000)).first()[0]
+    past = examples.where(F.col("micros") <= ends[0])
+    end = past.agg(F.max("listtime")).first()[0]
+    known = with_history(examples.where(F.col("micros") > ends[0]), past, end).checkpoint()
+    train, test = known.where(F.col("micros") <= ends[1]), known.where(F.col("micros") > ends[1])
     prior = train.agg(F.avg("label")).first()[0] or 0.0
-    history = train.groupBy("sellerid").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("sold"))
-    history = history.select("sellerid", F.col("n").cast("double").alias("seller_listings"),
-                             ((F.col("sold") + F.lit(5.0 * prior)) / (F.col("n") + F.lit(5.0)))
-                             .alias("seller_sell_rate"))
-
-    def with_history(df: DataFrame) -> DataFrame:
-        return (df.join(history, "sellerid", "left")
-                .fillna({"seller_listings": 0.0, "seller_sell_rate": prior}))
-
-    train, test = with_history(train).checkpoint(), with_history(test).checkpoint()
     pipeline = Pipeline(stages=[
         StringIndexer(inputCol="catgroup", outputCol="cat_index", handleInvalid="keep"),
         OneHotEncoder(inputCols=["cat_index"], outputCols=["cat_vec"], handleInvalid="keep"),

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from landfall.operators.dims import lookup
 from landfall.operators.quantiles import exact_quantile
 from landfall.plans import inputs
+from landfall.plans.loads import load_all_or_raise
 from landfall.plans.users import current_users
-from landfall.sources.landed import uses_tables
+from landfall.sources.landed import reading_database, uses_tables
 
 MONEY = "decimal(18,2)"
 MICROS_PER_HOUR = 3_600_000_000.0
@@ -69,8 +70,7 @@ def approx_distinct_buyers_per_event(spark: SparkSession, base: str, rsd: float
 
 
 def _sales_with_category(spark: SparkSession, base: str, fact: DataFrame, how: str = "left") -> DataFrame:
-    return lookup(fact, inputs.event_categories(spark, base), "eventid", how,
-                  upper_bound=inputs.bound(spark, base, "event"))
+    return lookup(fact, inputs.event_categories(spark, base), "eventid", how)
 
 
 @uses_tables("sales", "event", "category")
@@ -89,8 +89,7 @@ def approx_price_quantiles_by_category(spark: SparkSession, base: str,
                     F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99")))
 
 
-def approx_top_sellers(spark: SparkSession, base: str, share: float = 0.01,
-                       max_rows: int = 100) -> DataFrame:
+def approx_top_sellers(spark: SparkSession, base: str, share: float = 0.01) -> DataFrame:
     """Sellers holding more than ``share`` of all sales rows, with their counts.
 
     Counts are combined map-side per seller, so the aggregation costs one small
@@ -100,7 +99,7 @@ def approx_top_sellers(spark: SparkSession, base: str, share: float = 0.01,
     total = sales.count()
     counts = sales.groupBy("sellerid").agg(F.count(F.lit(1)).alias("est_sales"))
     return (counts.where(F.col("est_sales") > share * total)
-            .orderBy(F.desc("est_sales"), "sellerid").limit(max_rows))
+            .orderBy(F.desc("est_sales"), "sellerid"))
 
 
 def sales_sample_by_month(spark: SparkSession, base: str, fraction: float = 0.01,
@@ -123,9 +122,9 @@ def venue_sales(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.lit(1)).alias("sales"), F.sum("qtysold").alias("tickets"),
         F.sum("pricepaid").alias("revenue"))
     events = inputs.latest_events(spark, base).select("eventid", "venueid")
-    with_venue = lookup(per_event, events, "eventid", "inner", upper_bound=inputs.bound(spark, base, "event"))
+    with_venue = lookup(per_event, events, "eventid", "inner")
     venues = inputs.latest_venues(spark, base).select("venueid", "venuename", "venueseats")
-    return (lookup(with_venue, venues, "venueid", "left", upper_bound=inputs.bound(spark, base, "venue"))
+    return (lookup(with_venue, venues, "venueid", "left")
             .groupBy("venueid")
             .agg(F.first("venuename").alias("venuename"), F.first("venueseats").alias("venueseats"),
                  F.count(F.lit(1)).alias("events"), F.sum("sales").cast("bigint").alias("sales"),
@@ -169,8 +168,7 @@ def holiday_sales(spark: SparkSession, base: str) -> DataFrame:
     per_day = (inputs.sales(spark, base).where(F.col("saletime").isNotNull())
                .groupBy(F.to_date("saletime").alias("caldate"))
                .agg(F.count(F.lit(1)).alias("sales"), F.sum("pricepaid").alias("revenue")))
-    days = lookup(per_day, inputs.calendar(spark, base).select("caldate", "holiday"), "caldate",
-                  upper_bound=inputs.bound(spark, base, "date"))
+    days = lookup(per_day, inputs.calendar(spark, base).select("caldate", "holiday"), "caldate")
     out = days.groupBy(F.year("caldate").alias("year"), "holiday").agg(
         F.count(F.lit(1)).alias("days"), F.sum("sales").cast("bigint").alias("sales"),
         F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY).alias("revenue"))
@@ -252,7 +250,7 @@ def sales_by_event(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.lit(1)).alias("sales"), F.sum("qtysold").cast("bigint").alias("tickets"),
         _sum_money("pricepaid").alias("revenue"), _sum_money("commission").alias("commission"))
     events = inputs.latest_events(spark, base).select("eventid", "eventname", "starttime")
-    return lookup(per_event, events, "eventid", upper_bound=inputs.bound(spark, base, "event")).select(
+    return lookup(per_event, events, "eventid").select(
         "eventid", "eventname", "starttime", "sales", "tickets", "revenue", "commission")
 
 
@@ -339,6 +337,43 @@ def sales_dedup(spark: SparkSession, base: str, database: str | None = None) ->
     return spark.table(f"`{database}`.sales_dedup")
 
 
+@uses_tables("listing", "sales")
+def event_ticket_inventory(spark: SparkSession, base: str) -> DataFrame:
+    """Per event and day: tickets listed, tickets sold, and tickets still on offer at its end."""
+    none = F.lit(0).cast("bigint")
+    moves = inputs.latest_listings(spark, base).select(
+        "eventid", F.to_date("listtime").alias("day"), F.col("numtickets").cast("bigint").alias("listed"), none.alias("sold")
+    ).unionByName(sales_dedup(spark, base).select(
+        "eventid", F.to_date("saletime").alias("day"), none.alias("listed"), F.col("qtysold").cast("bigint").alias("sold")))
+    days = moves.where(F.col("day").isNotNull()).groupBy("eventid", "day").agg(
+        *(F.coalesce(F.sum(c), none).alias(c) for c in ("listed", "sold")))
+    so_far = Window.partitionBy("eventid").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.withColumn("open_tickets", F.sum(F.col("listed") - F.col("sold")).over(so_far))
+
+
+def sales_wide(spark: SparkSession, base: str, database: str | None = None) -> DataFrame:
+    """Each sale with its listing, event, venue, category, day, seller and buyer, written as a table.
+
+    All tables are loaded once into ``database`` and read from there.
+    """
+    database = load_all_or_raise(spark, base, database)
+    with reading_database(database):
+        users = inputs.latest_users(spark, base)
+        events = lookup(lookup(inputs.latest_events(spark, base).drop("dateid"), inputs.latest_venues(spark, base), "venueid"),
+                        inputs.latest_categories(spark, base), "catid")
+        wide = sales_dedup(spark, base, database).join(
+            inputs.latest_listings(spark, base).select("listid", "listtime"), "listid", "left")
+        wide = lookup(lookup(wide, events, "eventid"), inputs.latest_dates(spark, base), "dateid")
+        wide = wide.join(users.select(F.col("userid").alias("sellerid"), F.col("username").alias("seller_username")),
+                         "sellerid", "left")
+        wide = wide.join(users.select(F.col("userid").alias("buyerid"), F.col("username").alias("buyer_username"),
+                                      F.col("state").alias("buyer_state")), "buyerid", "left")
+    wide.select("salesid", "saletime", "qtysold", "pricepaid", "commission", "listtime", "eventname", "starttime",
+                "venuename", "venuecity", "catgroup", "catname", "caldate", "holiday", "seller_username",
+                "buyer_username", "buyer_state", "file_name", "line_number").write.saveAsTable(f"`{database}`.sales_wide")
+    return spark.table(f"`{database}`.sales_wide")
+
+
 # ---------------------------------------------------------------------------
 # The same reports stated as SQL over the loaded tables (named users .. sales,
 # each with its declared columns plus file_name, line_number and landed_at).

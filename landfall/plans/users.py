@@ -53,38 +53,41 @@ def merge_user_changes(spark: SparkSession, base: str, database: str | None = No
     return spark.table(table).select(*USER_COLUMNS)
 
 
-def user_versions(rows: DataFrame) -> DataFrame:
-    """Versions of each user: a new version starts where any attribute differs
-    from the previous row in arrival order (NULL equals NULL).  Computed by
-    distributed ranking, so one very active userid is not one task."""
-    return versions(rows, "userid", USER_ATTRIBUTES, ARRIVAL_ORDER, "landed_at")
-
-
 def user_history(spark: SparkSession, base: str, database: str | None = None) -> DataFrame:
     """Versioned history of each user's record, kept in a table that later
     runs extend.
 
-    The table stores version starts only (userid, attributes, version,
-    valid_from); a run appends the versions not stored yet.  ``valid_to`` and
-    ``is_current`` are derived when reading, by joining each version to the
-    same user's next version on (userid, version + 1), a join on unique keys.
+    A new version starts where any attribute differs from the previous row in
+    arrival order (NULL equals NULL). The table stores version starts only, with
+    the place of each in that order. A run takes the rows that arrived after their
+    user's last stored start and goes on from there, so it may hold new files alone
+    or all of them again. ``valid_to`` and ``is_current`` are derived when reading.
     """
     database = database or fresh_database(spark, "users")
     table = f"`{database}`.user_history"
-    starts = user_versions(loaded(spark, base, "users")).select("userid", *USER_ATTRIBUTES, "version",
-                                                                "valid_from")
-    if not spark.catalog.tableExists(table):
-        starts.write.saveAsTable(table)
+    place = F.struct(*ARRIVAL_ORDER).alias("place")
+    rows = loaded(spark, base, "users").select("userid", *USER_ATTRIBUTES, place)
+    if spark.catalog.tableExists(table):
+        known = spark.table(table)
+        last = known.groupBy("userid").agg(F.max_by(F.struct("version", "place"), "version").alias("last")).select(
+            "userid", F.col("last.version").alias("stored"), F.col("last.place").alias("since")).checkpoint()
+        newer = rows.join(last, "userid", "left").where(F.col("since").isNull() | (F.col("place") > F.col("since")))
+        starts = known.join(last, "userid").where(F.col("version") == F.col("stored"))
+        found = versions(newer.select(*rows.columns).unionByName(starts.select(*rows.columns)), "userid",
+                         USER_ATTRIBUTES, ["place"], "place")
+        # The first version of a known user is the stored one.
+        found = found.join(last, "userid", "left").where(F.col("stored").isNull() | (F.col("version") > 1)).withColumn(
+            "version", F.when(F.col("stored").isNull(), F.col("version")).otherwise(
+                F.col("stored") + F.col("version") - 1).cast("int"))
     else:
-        stored = spark.table(table).select("userid", "version")
-        (starts.join(stored, ["userid", "version"], "left_anti")
-         .select(*spark.table(table).columns).write.insertInto(table))
+        found = versions(rows, "userid", USER_ATTRIBUTES, ["place"], "place")
+    found.select("userid", *USER_ATTRIBUTES, "version", F.col("valid_from").alias("place")).write.mode("append").saveAsTable(table)
     return read_user_history(spark, table)
 
 
 def read_user_history(spark: SparkSession, table: str) -> DataFrame:
     """The history table with each version's end and whether it is current."""
-    versions_ = spark.table(table)
+    versions_ = spark.table(table).withColumn("valid_from", F.col(f"place.{ARRIVAL_ORDER[0]}"))
     following = versions_.select("userid", (F.col("version") - 1).alias("version"),
                                  F.col("valid_from").alias("valid_to"))
     return (versions_.join(following, ["userid", "version"], "left")

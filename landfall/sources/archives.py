@@ -36,7 +36,7 @@ def member_name(info) -> str:
 def is_unsafe(name: str) -> bool:
     """Absolute names and names with a '..' component could escape the landing folder."""
     parts = name.replace("\\", "/").split("/")
-    return name.startswith(("/", "\\")) or (len(name) > 1 and name[1] == ":") or ".." in parts
+    return name.startswith(("/", "\\")) or ".." in parts
 
 
 def _list_batches(batches):
@@ -82,6 +82,7 @@ def _extract_batches(landing: str):
         import os
         import uuid
         import zipfile
+        import zlib
 
         import pandas as pd
 
@@ -109,18 +110,17 @@ def _extract_batches(landing: str):
                         continue
                     try:
                         data = zf.read(group[0])
-                    except (zipfile.BadZipFile, OSError, ValueError, EOFError, RuntimeError):
+                    except (zipfile.BadZipFile, OSError, ValueError, EOFError, RuntimeError, zlib.error):
                         rows.append((archive, name, None, UNREADABLE))
                         continue
                     target = os.path.join(root, *name.split("/"))
                     os.makedirs(os.path.dirname(target), exist_ok=True)
-                    if not (os.path.exists(target) and os.path.getsize(target) == len(data)):
-                        # Write aside, then rename: a retried task replaces the
-                        # member whole and never leaves a partial file.
-                        part = f"{target}.part-{uuid.uuid4().hex}"
-                        with open(part, "wb") as fh:
-                            fh.write(data)
-                        os.replace(part, target)
+                    # Write aside, then rename: a retried task or a new delivery
+                    # replaces the member whole and never leaves a partial file.
+                    part = f"{target}.part-{uuid.uuid4().hex}"
+                    with open(part, "wb") as fh:
+                        fh.write(data)
+                    os.replace(part, target)
                     rows.append((archive, name, len(data), WRITTEN))
             yield pd.DataFrame(rows, columns=["archive_name", "member", "size_bytes", "status"])
 

@@ -43,16 +43,6 @@ def read_landed(spark: SparkSession, base: str, table: str) -> DataFrame:
     return spread(spark.read.parquet(table_path(base, landed_name(table))).select(*ld.LINE_COLUMNS))
 
 
-def landed_line_count(spark: SparkSession, base: str, table: str) -> int:
-    """Number of landed lines of a table, answered from Parquet footers.
-
-    Every loaded row, and so every row of anything keyed on a loaded table,
-    comes from one landed line, which makes this a proven upper bound on the
-    size of such a dimension without parsing it.
-    """
-    return spark.read.parquet(table_path(base, landed_name(table))).count()
-
-
 def load_landed(spark: SparkSession, base: str, table: str,
                 options: tb.LoadOptions | None = None) -> ld.LoadResult:
     """Parse and check all landed lines of a table under its load options."""

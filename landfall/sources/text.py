@@ -48,11 +48,13 @@ def number_lines(raw: DataFrame, base: str) -> DataFrame:
                        F.col("_mtime").cast("timestamp_ntz").alias("landed_at"))
 
 
-def read_text_lines(spark: SparkSession, path: str, base: str | None = None) -> DataFrame:
+def read_text_lines(spark: SparkSession, path: str, base: str | None = None,
+                    name_filter: str = "*") -> DataFrame:
     """Landed lines (``file_name``, ``line_number``, ``line``, ``landed_at``)
-    of every text file under ``path``.  ``file_name`` is relative to ``base``
+    of every text file under ``path`` whose own name matches ``name_filter``.  ``file_name`` is relative to ``base``
     (default ``path``)."""
-    raw = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
+    raw = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").option(
+        "pathGlobFilter", name_filter).text(path)
            .select(*raw_text_columns()))
     return number_lines(raw, base or path)
 

@@ -1,8 +1,8 @@
 """Load files as they land, and keep running results over what was loaded.
 
 Landed files arrive in a landing folder as Parquet files of their physical
-lines (``file_name``, ``line_number``, ``line``, ``landed_at``), one Parquet
-file per landed file.  Two kinds of Structured Streaming queries run over it:
+lines (``file_name``, ``line_number``, ``line``, ``landed_at``); all lines of a
+landed file arrive together, in one Parquet file if batches are limited in files.  Two kinds of Structured Streaming queries run over it:
 
 * a **load stream** reads new files in arrival (modification-time) order and,
   per micro-batch, loads each new file under its table's rules with its own
@@ -22,8 +22,6 @@ files count fully.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -198,11 +196,3 @@ class RunningAggregate:
         changes = read_or_empty(self.spark, self.changes_dir, schema)
         values = [c for c in changes.columns if c not in self.keys and c != "_batch"]
         return latest_by_key(changes, self.keys, values, ["_batch"])
-
-
-def ensure_folder(path: str) -> str:
-    """Create a local landing folder if needed (for ``file:`` or plain paths)."""
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" not in local:
-        os.makedirs(local, exist_ok=True)
-    return path

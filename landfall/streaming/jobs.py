@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from landfall import tables as tb
 from landfall.operators import load as ld
-from landfall.streaming.arrival import REJECT_SCHEMA, ArrivalLoader, RunningAggregate, ensure_folder
+from landfall.streaming.arrival import REJECT_SCHEMA, ArrivalLoader, RunningAggregate, make_folder
 
 SALES_COLUMNS = tb.SALES.column_names
 
 
 def _loader(spark: SparkSession, landing: str, root: str, table: str) -> ArrivalLoader:
-    ensure_folder(f"{landing.rstrip('/')}/{table}")
+    make_folder(spark, f"{landing.rstrip('/')}/{table}")
     return ArrivalLoader(spark, f"{landing.rstrip('/')}/{table}", table, f"{root.rstrip('/')}/{table}")
 
 

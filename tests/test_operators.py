@@ -5,7 +5,8 @@ import zipfile
 import pytest
 from pyspark.sql import functions as F
 
-from landfall.operators.latest import latest_by_key
+from landfall.operators.history import versions
+from landfall.operators.latest import ARRIVAL_ORDER, latest_by_key
 from landfall.operators.profile import duplicate_key_profile
 from landfall.plans import landing, sales, setup, users
 from landfall.sources import archives as arc
@@ -110,7 +111,7 @@ def test_history_versions(spark):
     df = spark.createDataFrame([row(1, "a@x", 1, 1), row(1, "a@x", 2, 1), row(1, "b@x", 3, 1), row(1, "a@x", 4, 1)],
                                schema + ", landed_at timestamp_ntz, file_name string, line_number bigint")
     got = [(r.version, r.email, r.valid_from.day, r.valid_to.day if r.valid_to else None, r.is_current)
-           for r in users.user_versions(df).orderBy("version").collect()]
+           for r in versions(df, "userid", users.USER_ATTRIBUTES, ARRIVAL_ORDER, "landed_at").orderBy("version").collect()]
     assert got == [(1, "a@x", 1, 3, False), (2, "b@x", 3, 4, False), (3, "a@x", 4, None, True)]
 
 
