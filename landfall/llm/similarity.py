@@ -142,20 +142,34 @@ def link_similar(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     leaders = lists.groupBy("list").agg(F.min("key").alias("leader"))
     pairs = lists.join(leaders, "list").where("key != leader").select("leader", "key").distinct()
+    # Linked sets differ in few elements, and sketches and sizes never differ in more than the sets do.
+    differing = " + ".join(f"bit_count({c} ^ other_{c})" for c in SKETCH)
+    close = F.expr(f"{100 + percent} * greatest({differing}, abs(n_shingles - other_n_shingles)) <= "
+                   f"{100 - percent} * (n_shingles + other_n_shingles)")
+    of_leaders = sets.select(F.col("key").alias("leader"), *(F.col(c).alias(f"other_{c}") for c in sets.columns if c != "key"))
+    pairs = pairs.join(sets, "key").join(of_leaders, "leader").where(close).select("leader", "key")
+    pairs.write.parquet(f"{folder}/candidates")
+    pairs = spark.read.parquet(f"{folder}/candidates")
+    # Each set is sent once, to its smallest leader, and again only to leaders that this leaves in other groups.
+    nearest = _meet(keyed, pairs.groupBy("key").agg(F.min("leader").alias("leader")).select("leader", "key"), width, percent,
+                    f"{folder}/nearest")
+    groups = connected_components(nearest)
+    for end in ("leader", "key"):
+        pairs = pairs.join(groups.select(F.col("vertex").alias(end), F.col("label").alias(f"{end}_group")), end, "left")
+    pairs = pairs.where(F.coalesce("leader_group", "leader") != F.coalesce("key_group", "key")).select("leader", "key").join(
+        spark.read.parquet(f"{folder}/nearest/pairs"), ["leader", "key"], "left_anti")
     links = _meet(keyed, pairs, width, percent, f"{folder}/first")
-    groups = connected_components(links)
+    groups = connected_components(links.unionByName(nearest))
     placed = lists.join(groups.withColumnsRenamed({"vertex": "key", "label": "group"}), "key", "left").select(
         "list", "key", F.coalesce("group", "key").alias("group"))
     split = placed.groupBy("list").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a != b").select("list")
     placed.join(split, "list").join(sets, "key").write.parquet(f"{folder}/split")
     left = spark.read.parquet(f"{folder}/split")
     right = left.select("list", *(F.col(c).alias(f"other_{c}") for c in left.columns if c != "list"))
-    differing = " + ".join(f"bit_count({c} ^ other_{c})" for c in SKETCH)
-    near = F.expr(f"other_key < key AND other_group != group AND "
-                  f"{100 + percent} * ({differing}) <= {100 - percent} * (n_shingles + other_n_shingles)")
+    near = F.expr("other_key < key AND other_group != group") & close
     pairs = left.join(right, (left["list"] == right["list"]) & near).select(
         F.col("other_key").alias("leader"), "key").distinct()
-    pairs = pairs.join(spark.read.parquet(f"{folder}/first/pairs"), ["leader", "key"], "left_anti")
+    pairs = pairs.join(spark.read.parquet(f"{folder}/candidates"), ["leader", "key"], "left_anti")
     # What the second meeting finds joins whole groups, so many links between the same two count once.
     grouped = sets.select("key", "n_shingles").join(groups.withColumnRenamed("vertex", "key"), "key", "left").select(
         "key", "n_shingles", F.coalesce("label", "key").alias("group"))
