@@ -3,8 +3,9 @@
 Two sets that link differ in few elements, at most as many as their sizes allow.
 Small sets enumerate their subsets of a fixed size, the set without one element:
 linked sets share one. Large sets would have too many subsets. They are split into
-one part more than elements may differ, so linked sets agree on a whole part, and
-inverted lists of these parts are scanned. For each class of sizes the way that
+more parts than elements may differ, so linked sets agree on a whole part, and
+inverted lists of these parts are scanned. Unrelated sets agree on empty parts, so a set
+lists those only if it fills no more parts than elements may differ. For each class of sizes the way that
 makes fewer entries, counting what it takes to check a candidate, is taken.
 
 Lists aren't expanded into pairs: members first meet the leader of their list, and
@@ -40,10 +41,14 @@ class SizeClasses:
         while self.first[-1] <= largest:
             self.first.append(self.first[-1] * 100 // percent + 1)
         self.first = np.array([*self.first, self.first[-1] * 100 // percent + 1])
-        most = 2 * (self.first[1:] - 1) * (100 - percent) // (100 + percent)  # elements that linked sets may differ in
-        self.parts = most + 1
+        #: Elements that linked sets may differ in.
+        self.most = 2 * (self.first[1:] - 1) * (100 - percent) // (100 + percent)
+        self.parts = self.most + 1
         # A subset is shared by linked sets alone; a shared part costs another look at both sets.
-        self.subsets = (most == 1) & (self.first[1:] <= 2 * self.parts + 2 * self.first[:-1])
+        self.subsets = (self.most == 1) & (self.first[1:] <= 2 * self.parts + 2 * self.first[:-1])
+        # Spare parts for those that chance leaves empty, so that nearly every set fills more than may differ.
+        smallest = self.first[:-1] * percent / 100
+        self.parts += np.where(self.most > 0, np.ceil(2 * self.parts * np.exp(-smallest / self.parts)), 0).astype(np.int64)
 
     def of(self, sizes: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.first, sizes, "right") - 1
@@ -76,9 +81,12 @@ def _signatures(row: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, percent:
             spread[used] & np.uint64(0xFFFFFFFF), spread[used] >> np.uint64(32)))
         sums = low + (high << np.uint64(32))
         owner = np.repeat(np.arange(len(sizes)), slots)
+        filled = np.bincount(slot, minlength=slots.sum()) > 0
+        # Sets that link agree on a part that both fill if either fills more parts than may differ.
+        listed = filled | (np.bincount(owner, filled, minlength=len(sizes)) <= classes.most[own])[owner]
         salt = (own[owner] * 1_000_003 + np.where(small[owner], 0, np.arange(len(owner)) - base[owner])).astype(np.uint64)
-        rows.append(owner)
-        found.append(mix(sums + mix(salt)))
+        rows.append(owner[listed])
+        found.append(mix(sums + mix(salt))[listed])
         less = used & small[row]
         rows.append(row[less])
         found.append(mix(sums[base[row[less]]] - spread[less] + mix(own[row[less]].astype(np.uint64) * np.uint64(1_000_003))))

@@ -7,6 +7,7 @@ import string
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
@@ -153,6 +154,22 @@ def test_similar_groups(spark):
         assert sorted(map(tuple, linked.collect())) == [(d, len(s), name[d]) for d, s in sets.items()]
 
 
+def test_linked_sets_share_a_signature_and_others_do_not():
+    draw = np.random.default_rng(6)
+    for percent in (80, 90):
+        for size in (1, 3, 9, 19, 40, 150, 900):
+            for _ in range(40):
+                one = draw.integers(1, 2**63, size).astype(np.uint64)
+                apart = size * (100 - percent) // (100 + percent)  # changed in both sets
+                near = np.concatenate([one[apart:], draw.integers(1, 2**63, apart).astype(np.uint64)])
+                far = draw.integers(1, 2**63, size).astype(np.uint64)
+                sets = [np.sort(x) for x in (one, near, far)]
+                row, found = similarity._signatures(np.repeat(np.arange(3), size), np.concatenate(sets), np.full(3, size), percent)
+                one, near, far = (set(found[row == i].tolist()) for i in range(3))
+                assert one & near
+                assert size < 100 or not one & far
+
+
 def test_disguised_words_are_found(spark):
     # Invented texts; "grumpf" and "blarnok" stand for insults.
     r = random.Random(4)
