@@ -53,7 +53,7 @@ def read_block(packed: bytes) -> pa.RecordBatch:
 def count_ngrams(blocks: DataFrame, grams: Grams, folder: str) -> DataFrame:
     """Total training counts of every n-gram of every block.
 
-    Returns and stores block, gram_order (from 1), shard, totals (packed int32, for
+    Returns and stores block, gram_order (from 1), shard, totals (packed int64, for
     the block's distinct hashes of that shard in rising order), and on one row per
     shard the number of its n-grams seen in training (types) and their sum (tokens).
     """
@@ -76,12 +76,12 @@ def count_ngrams(blocks: DataFrame, grams: Grams, folder: str) -> DataFrame:
 
     def answer(asked: pa.Table) -> pa.Table:
         counts = [np.frombuffer(x.as_py(), np.int32) for x in asked.column("counts")]
-        _, place = np.unique(np.concatenate([_hashes(x.as_py()) for x in asked.column("hashes")]), return_inverse=True)
+        _, place = np.unique(np.concatenate([_values(x.as_py(), np.uint64) for x in asked.column("hashes")]), return_inverse=True)
         totals = np.bincount(place, np.concatenate(counts)).astype(np.int64)
-        answers = np.split(totals[place].astype(np.int32), np.cumsum([len(x) for x in counts])[:-1])
+        answers = np.split(totals[place], np.cumsum([len(x) for x in counts])[:-1])
         first = np.arange(asked.num_rows) == 0
         return pa.table([asked.column("block"), asked.column("gram_order"), asked.column("shard"),
-                         pa.array([x.tobytes() for x in answers], pa.binary()),
+                         pa.array([_planes(x) for x in answers], pa.binary()),
                          pa.array(first * np.count_nonzero(totals)), pa.array(first * totals.sum())],
                         ["block", "gram_order", "shard", "totals", "types", "tokens"])
 
@@ -95,17 +95,17 @@ def count_ngrams(blocks: DataFrame, grams: Grams, folder: str) -> DataFrame:
 def block_totals(answers: pa.Table, order: int) -> np.ndarray:
     """The totals of a block's distinct n-grams of one order, by rising hash."""
     own = answers.filter(pc.equal(answers.column("gram_order"), order)).sort_by("shard")
-    return np.frombuffer(b"".join(own.column("totals").to_pylist()), np.int32)
+    return np.concatenate([np.zeros(0, np.int64), *(_values(x, np.int64) for x in own.column("totals").to_pylist())])
 
 
 def _shard(hashes: np.ndarray, shards: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
 
 
-def _planes(hashes: np.ndarray) -> bytes:
-    """Hashes byte by byte: as they are sorted, the first bytes repeat and compress well."""
-    return np.ascontiguousarray(hashes.view(np.uint8).reshape(-1, 8).T).tobytes()
+def _planes(values: np.ndarray) -> bytes:
+    """Numbers of 64 bits byte by byte: the first bytes of sorted hashes and of counts repeat and compress well."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes()
 
 
-def _hashes(planes: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+def _values(planes: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(kind).ravel()

@@ -131,6 +131,15 @@ def test_scores_match_the_formula(spark, monkeypatch):
     assert language_model.score_texts(frame(spark, []), F.lit(True)).count() == 0
 
 
+def test_totals_may_exceed_32_bits(spark, tmp_path):
+    weigh = lambda batch: [(np.array([5, 9, 5], np.uint64), np.array([2e9, 1, 0]))]
+    blocks = ngrams.write_blocks(frame(spark, [(1, "a"), (2, "b")]).repartition(2, "doc_id").select("text"), f"{tmp_path}/blocks")
+    rows = ngrams.count_ngrams(blocks, weigh, f"{tmp_path}/totals")
+    n = blocks.count()
+    block = rows.where(F.col("block") == rows.first().block).toArrow()
+    assert n == 2 and ngrams.block_totals(block, 1).tolist() == [4_000_000_000, 2]
+
+
 def test_similar_groups(spark):
     r, docs = random.Random(5), []
     for _ in range(25):
