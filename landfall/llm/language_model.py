@@ -14,33 +14,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm.ngrams import block_totals, count_ngrams, read_block, write_blocks
-from landfall.llm.words import find_words, mix
+from landfall.llm.ngrams import END, block_totals, count_ngrams, pair_hashes, read_block, read_tokens, write_blocks
 from landfall.session import new_work_dir
 
-_START, _END = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
-
-
-def _read(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, word and word before of every token; each text closes with an end token."""
-    words = find_words(batch.column("text"))
-    counts = np.bincount(words.row, minlength=batch.num_rows)
-    row = np.repeat(np.arange(batch.num_rows), counts + 1)
-    token = np.full(len(row), _END)
-    token[np.arange(len(words.row)) + words.row] = words.hash
-    before = np.concatenate([[_START], token[:-1]])
-    before[before == _END] = _START
-    return row, token, before
-
 
 def _grams(batch: pa.RecordBatch) -> list[tuple[np.ndarray, np.ndarray]]:
-    row, token, before = _read(batch)
+    row, token, before = read_tokens(batch)
     training = batch.column("training").to_numpy(zero_copy_only=False)[row]
-    return [(token, training), (_pairs(before, token), training)]
-
-
-def _pairs(before: np.ndarray, token: np.ndarray) -> np.ndarray:
-    return mix(before * np.uint64(0x9E3779B97F4A7C15) + token)
+    return [(token, training), (pair_hashes(before, token), training)]
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
@@ -67,14 +48,14 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         batch = read_block(block.column("rows")[0].as_py())
-        row, token, before = _read(batch)
+        row, token, before = read_tokens(batch)
         distinct, place = np.unique(token, return_inverse=True)
         known = block_totals(answers, 1).astype(float)
         count = known[place]
-        ends = distinct[place] == _END  # a text starts as often as one ends
+        ends = distinct[place] == END  # a text starts as often as one ends
         context = np.concatenate([[0.0], count[:-1]])
         context[np.concatenate([[True], ends[:-1]])] = count[ends][0]
-        _, place = np.unique(_pairs(before, token), return_inverse=True)
+        _, place = np.unique(pair_hashes(before, token), return_inverse=True)
         together = block_totals(answers, 2)[place]
 
         alone = (count + 1) / (tokens + types + 1)

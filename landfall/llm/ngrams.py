@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.words import slices
+from landfall.llm.words import find_words, mix, slices
 
 BLOCK_BYTES = 8 << 20
 #: Text whose n-grams make one shard.
@@ -27,6 +27,30 @@ SHARD_BYTES = 16 << 20
 #: For the texts of a block and their training marks: per n-gram order, the hash of each place and its training mark.
 Grams = Callable[[pa.RecordBatch], list[tuple[np.ndarray, np.ndarray]]]
 
+#: For a word: different words before it, how often it stands before a word, and different words seen once, twice and more after it.
+NEIGHBOURS = ("before", "followed", "after_1", "after_2", "after_3")
+#: The token that closes each text; it also stands before the first word.
+END = np.uint64(0x14057B7EF767814F)
+
+_REQUESTS = "block long, gram_order int, shard long, hashes binary, counts binary"
+_ANSWERS = ("block long, gram_order int, shard long, totals binary, leads binary, types long, tokens long, "
+            "rare array<long>")
+
+
+def read_tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, word and word before of every token; each text closes with an end token."""
+    words = find_words(batch.column("text"))
+    counts = np.bincount(words.row, minlength=batch.num_rows)
+    row = np.repeat(np.arange(batch.num_rows), counts + 1)
+    token = np.full(len(row), END)
+    token[np.arange(len(words.row)) + words.row] = words.hash
+    return row, token, np.concatenate([[END], token[:-1]])
+
+
+def pair_hashes(before: np.ndarray, token: np.ndarray) -> np.ndarray:
+    """One hash for each word with the word before."""
+    return mix(before * np.uint64(0x9E3779B97F4A7C15) + token)
+
 
 def write_blocks(docs: DataFrame, folder: str) -> DataFrame:
     """Gather rows with a ``text`` column into blocks: block (long), size (bytes of text), rows (packed)."""
@@ -54,48 +78,103 @@ def count_ngrams(blocks: DataFrame, grams: Grams, folder: str) -> DataFrame:
     """Total training counts of every n-gram of every block.
 
     Returns and stores block, gram_order (from 1), shard, totals (packed int64, for
-    the block's distinct hashes of that shard in rising order), and on one row per
-    shard the number of its n-grams seen in training (types) and their sum (tokens).
+    the block's distinct hashes of that shard in rising order), leads (packed bits:
+    the n-grams seen in training for which this block, of all that hold them, was
+    chosen), and on one row per shard the number of its n-grams seen in training
+    (types), their sum (tokens) and how many were seen once to four times (rare).
     """
-    shards = max(1, -(-(blocks.agg(F.sum("size")).first()[0] or 0) // SHARD_BYTES))
+    shards = _shards(blocks)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, rows in zip(batch.column("block").to_pylist(), batch.column("rows"), strict=True):
                 for order, (hashes, training) in enumerate(grams(read_block(rows.as_py())), 1):
                     distinct, place = np.unique(hashes, return_inverse=True)
-                    counts = np.bincount(place, training, minlength=len(distinct)).astype(np.int32)
-                    owner = _shard(distinct, shards)
-                    edges = np.searchsorted(owner, np.arange(shards + 1))
-                    own = np.flatnonzero(np.diff(edges))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(own), block)), pa.array(np.full(len(own), order, np.int32)), pa.array(own),
-                         pa.array([_planes(distinct[edges[s]:edges[s + 1]]) for s in own], pa.binary()),
-                         pa.array([counts[edges[s]:edges[s + 1]].tobytes() for s in own], pa.binary())],
-                        ["block", "gram_order", "shard", "hashes", "counts"])
+                    counts = np.bincount(place, training, minlength=len(distinct)).astype(np.int64)
+                    yield _requests(block, order, distinct, counts[:, None], shards)
+
+    return _answers(blocks.select("block", "rows").mapInArrow(ask, _REQUESTS), folder)
 
+
+def count_neighbours(blocks: DataFrame, totals: DataFrame, order: int, folder: str) -> DataFrame:
+    """What surrounds every word of every block, over the different word pairs seen in training.
+
+    totals: of ``count_ngrams``, with pairs as the n-grams of ``order``. Each pair is
+    added up by the one block that leads it. Returns and stores rows like those of
+    ``count_ngrams``, with ``NEIGHBOURS`` as the totals of a word.
+    """
+    shards = _shards(blocks)
+
+    def ask(block: pa.Table, answers: pa.Table) -> pa.Table:
+        _, token, before = read_tokens(read_block(block.column("rows")[0].as_py()))
+        words, place = np.unique(token, return_inverse=True)
+        place = place.astype(np.int64)
+        _, first = np.unique(pair_hashes(before, token), return_index=True)
+        seen, leads = block_totals(answers, order), block_leads(answers, order)
+        seen, first = seen[leads], first[leads]
+        context = np.searchsorted(words, before[first])
+        counts = [np.bincount(place[first], minlength=len(words)), np.bincount(context, seen, minlength=len(words)),
+                  *(np.bincount(context, np.minimum(seen, 3) == n, minlength=len(words)) for n in (1, 2, 3))]
+        return pa.Table.from_batches([_requests(
+            block.column("block")[0].as_py(), 1, words, np.stack(counts, 1).astype(np.int64), shards)])
+
+    return _answers(blocks.select("block", "rows").groupBy("block").cogroup(
+        totals.where(F.col("gram_order") == order).select("block", "gram_order", "shard", "totals", "leads").groupBy("block")
+    ).applyInArrow(ask, _REQUESTS), folder)
+
+
+def _shards(blocks: DataFrame) -> int:
+    return max(1, -(-(blocks.agg(F.sum("size")).first()[0] or 0) // SHARD_BYTES))
+
+
+def _requests(block: int, order: int, distinct: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
+    """A block's distinct hashes in rising order and a row of counts for each, as one row per shard."""
+    owner = _shard(distinct, shards)
+    edges = np.searchsorted(owner, np.arange(shards + 1))
+    own = np.flatnonzero(np.diff(edges))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.full(len(own), block)), pa.array(np.full(len(own), order, np.int32)), pa.array(own),
+         pa.array([_planes(distinct[edges[s]:edges[s + 1]]) for s in own], pa.binary()),
+         pa.array([_planes(counts[edges[s]:edges[s + 1]]) for s in own], pa.binary())],
+        ["block", "gram_order", "shard", "hashes", "counts"])
+
+
+def _answers(asked: DataFrame, folder: str) -> DataFrame:
+    """Add up the counts in each shard, and answer every request with the totals of its hashes."""
     def answer(asked: pa.Table) -> pa.Table:
-        counts = [np.frombuffer(x.as_py(), np.int32) for x in asked.column("counts")]
-        _, place = np.unique(np.concatenate([_values(x.as_py(), np.uint64) for x in asked.column("hashes")]), return_inverse=True)
-        totals = np.bincount(place, np.concatenate(counts)).astype(np.int64)
-        answers = np.split(totals[place], np.cumsum([len(x) for x in counts])[:-1])
-        first = np.arange(asked.num_rows) == 0
+        hashes = [_values(x.as_py(), np.uint64) for x in asked.column("hashes")]
+        edges = np.cumsum([len(x) for x in hashes])[:-1]
+        width = len(asked.column("counts")[0].as_py()) // 8 // len(hashes[0])
+        counts = np.concatenate([_values(x.as_py(), np.int64, width) for x in asked.column("counts")]).reshape(-1, width)
+        _, first, place = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+        totals = np.stack([np.bincount(place, column) for column in counts.T], 1).astype(np.int64)
+        leads = np.zeros(len(place), bool)
+        leads[first[totals[:, 0] > 0]] = True
+        top = np.arange(asked.num_rows) == 0
+        rare = np.bincount(np.minimum(totals[:, 0], 5), minlength=6)[1:5].tolist()
         return pa.table([asked.column("block"), asked.column("gram_order"), asked.column("shard"),
-                         pa.array([_planes(x) for x in answers], pa.binary()),
-                         pa.array(first * np.count_nonzero(totals)), pa.array(first * totals.sum())],
-                        ["block", "gram_order", "shard", "totals", "types", "tokens"])
+                         pa.array([_planes(x) for x in np.split(totals[place], edges)], pa.binary()),
+                         pa.array([np.packbits(x).tobytes() for x in np.split(leads, edges)], pa.binary()),
+                         pa.array(top * np.count_nonzero(totals[:, 0])), pa.array(top * totals[:, 0].sum()),
+                         pa.array([rare if x else None for x in top], pa.list_(pa.int64()))],
+                        ["block", "gram_order", "shard", "totals", "leads", "types", "tokens", "rare"])
 
-    asked = blocks.select("block", "rows").mapInArrow(
-        ask, "block long, gram_order int, shard long, hashes binary, counts binary")
-    asked.groupBy("gram_order", "shard").applyInArrow(
-        answer, "block long, gram_order int, shard long, totals binary, types long, tokens long").write.parquet(folder)
-    return blocks.sparkSession.read.parquet(folder)
+    asked.groupBy("gram_order", "shard").applyInArrow(answer, _ANSWERS).write.parquet(folder)
+    return asked.sparkSession.read.parquet(folder)
+
+
+def block_totals(answers: pa.Table, order: int, width: int = 1) -> np.ndarray:
+    """The totals of a block's distinct n-grams of one order, by rising hash; several to an n-gram come one after the other."""
+    own = answers.filter(pc.equal(answers.column("gram_order"), order)).sort_by("shard")
+    return np.concatenate([np.zeros(0, np.int64), *(_values(x, np.int64, width) for x in own.column("totals").to_pylist())])
 
 
-def block_totals(answers: pa.Table, order: int) -> np.ndarray:
-    """The totals of a block's distinct n-grams of one order, by rising hash."""
+def block_leads(answers: pa.Table, order: int) -> np.ndarray:
+    """Which of a block's distinct n-grams of one order it leads."""
     own = answers.filter(pc.equal(answers.column("gram_order"), order)).sort_by("shard")
-    return np.concatenate([np.zeros(0, np.int64), *(_values(x, np.int64) for x in own.column("totals").to_pylist())])
+    return np.concatenate([np.zeros(0, bool), *(
+        np.unpackbits(np.frombuffer(bits, np.uint8), count=len(totals) // 8).astype(bool)
+        for bits, totals in zip(own.column("leads").to_pylist(), own.column("totals").to_pylist(), strict=True))])
 
 
 def _shard(hashes: np.ndarray, shards: int) -> np.ndarray:
@@ -104,8 +183,8 @@ def _shard(hashes: np.ndarray, shards: int) -> np.ndarray:
 
 def _planes(values: np.ndarray) -> bytes:
     """Numbers of 64 bits byte by byte: the first bytes of sorted hashes and of counts repeat and compress well."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes()
+    return np.ascontiguousarray(np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T).tobytes()
 
 
-def _values(planes: bytes, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(kind).ravel()
+def _values(planes: bytes, kind: type, width: int = 1) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8 * width, -1).T).view(kind).ravel()

@@ -203,3 +203,26 @@ def test_unusual_texts_have_high_perplexity(spark):
     assert sum(kept[200 + i] for i in range(40)) >= 36 and not any(kept[300 + i] for i in range(40))
 
 
+def test_every_trusted_word_has_its_own_counts(spark, monkeypatch):
+    monkeypatch.setattr(ngrams, "SHARD_BYTES", 300)  # several shards
+    r = random.Random(8)
+    docs = [(i, " ".join(r.choice("abcdefghij") for _ in range(12)) + f" rare{i}", i % 3 != 0) for i in range(90)]
+    docs += [(100, None, False), (101, "rare1 a unseen rare2", False), (102, "", True)]
+    rows = spark.createDataFrame([(d, t, "en", g) for d, t, g in docs], "doc_id long, text string, lang string, good boolean")
+    learned = {x.doc_id for x in rows.where("good AND pmod(xxhash64(text), 5) != 0").collect()}
+    read = lambda text: [*split(text), "\0end"]
+    pairs = Counter(p for d, t, _ in docs if d in learned for p in zip(["\0end", *read(t)], read(t)))
+    times = Counter(pairs.values())
+    rate = times[1] / (times[1] + 2 * times[2])
+    cut = [0] + [min(most, max(0.05, n - (n + 1) * rate * times[n + 1] / max(1, times[n]))) for n, most in ((1, 0.95), (2, 1.9), (3, 2.9))]
+    novel, followed, freed = Counter(w for _, w in pairs), Counter(), Counter()
+    for (before, _), n in pairs.items():
+        followed[before] += n
+        freed[before] += cut[min(n, 3)]
+    got = {x.doc_id: x.perplexity for x in quality.score_quality(rows, F.col("good")).collect()}
+    for doc_id, text, _ in docs:
+        log = 0
+        for before, word in zip(["\0end", *read(text)], read(text)):
+            n, c = pairs[before, word], followed[before]
+            log += math.log((n - cut[min(n, 3)]) / max(1, c) + (freed[before] / c if c else 1) * (novel[word] + 1) / (len(pairs) + len(novel) + 1))
+        assert math.isclose(got[doc_id], math.exp(-log / len(read(text))), rel_tol=1e-9)
