@@ -1,5 +1,6 @@
 """The text operators against plain restatements of what they compute."""
 
+import itertools
 import math
 import random
 import re
@@ -193,6 +194,21 @@ def test_disguised_words_are_found(spark):
     assert toxicity.score_toxicity(docs, labelled.limit(0)).where("score = 0").count() >= 3
 
 
+def insult_scorer():
+    # Invented words; "grumpf", "blarnok" and "vuss" stand for insults.
+    plain = {"".join(x): 50 for x in itertools.product(["ta", "mi", "so", "len"], repeat=3)}
+    marks = {mark: 0.9 for word in ("grumpf", "blarnok", "vuss") for mark in toxicity.marks_of(word)}
+    return toxicity.ToxicWords(marks, plain | {"grumpf": 50, "blarnok": 50, "vuss": 50}, 0.1, [])
+
+
+def test_insults_are_found_anywhere_between_spaces():
+    words = insult_scorer()
+    for text in ("tamiso-grumpf", "so,blarnok", "<b>vuss</b>", "(vuss)", "!vuss!", "vu$$", "vu$$!", "(bl4rn0k)", "tamiso,bl@rnok", "tamiso(vu55)"):
+        assert words.score(text) == 0.9, text
+    for text in ("tamiso-lenmiso", "(tamiso)", "so,len", "!?", "$100", "2024-01-10"):
+        assert words.score(text) == 0.1, text
+
+
 def test_unusual_texts_have_high_perplexity(spark):
     r = random.Random(6)
     plain = lambda: " ".join(r.choice(["the sea", "a ship", "is calm", "was here", "and then"]) for _ in range(30))
