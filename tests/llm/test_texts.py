@@ -209,6 +209,14 @@ def test_insults_are_found_anywhere_between_spaces():
         assert words.score(text) == 0.1, text
 
 
+def test_insults_are_found_at_any_length():
+    words = insult_scorer()
+    path = "tamiso/lenmiso/" * 20
+    for text in ("bl" + "a" * 90 + "rnok", "b" + "-_" * 40 + "l.a.r.n.o.k", path + "bl@rn0k", path + "vu$$/" + path, "9" * 50 + "bl4rnok"):
+        assert words.score(text) == 0.9, text
+    assert words.score(path + "2024") == 0.1
+
+
 def test_unusual_texts_have_high_perplexity(spark):
     r = random.Random(6)
     plain = lambda: " ".join(r.choice(["the sea", "a ship", "is calm", "was here", "and then"]) for _ in range(30))
