@@ -1,15 +1,13 @@
 """Mixture-controlled packing of documents into token sequences of one length.
 
-Every source is a queue of tokens. Sequences are cut into turns of equal length,
-and each turn takes tokens from the queue that is furthest behind its target
-share (deficit round-robin). What a queue lacks in one sequence carries over to
-the next, across all partitions, so every stretch of sequences has the target
-mixture to within a turn per queue.
-
-The turn at which a queue's n-th unit comes due has a closed form over the
-queues' totals. Tasks therefore place their own documents without replaying the
-schedule: one pass encodes the texts, a small table of totals gives each task
-its place in every queue, and a second pass cuts the documents into pieces.
+Every source is a queue of tokens, cut into turns of equal length. A turn is due when
+its source has to go on to keep its target share, and sequences are filled with the
+turns of all sources in the order in which they are due. So every stretch of
+sequences has the target mixture to within a turn per source.
+
+The turns are sorted over all tasks, without their tokens. One pass encodes the
+texts, a table of totals gives each task its place in every queue, and a second
+pass cuts the documents into pieces and puts them where their turns are.
 """
 
 from __future__ import annotations
@@ -28,8 +26,8 @@ from landfall.session import new_work_dir
 
 SEQUENCE_TOKENS = 2048
 TURN_TOKENS = 256
-#: Sources with less than this share of all tokens wait in one common queue, so there are at most 65.
-SMALLEST_SHARE = 1 / 64
+#: Turns of one source that a row stands for before they are spread over the tasks.
+SPREAD_TURNS = 4096
 
 ENCODED = "row long, run long, source string, before long, tokens long, ids binary"
 PIECES = ("start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, "
@@ -57,17 +55,19 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1,
     encoded.write.option("compression", "zstd").parquet(f"{folder}/encoded")
     encoded = spark.read.parquet(f"{folder}/encoded")
 
-    runs = encoded.groupBy("run", "source").agg(F.sum("tokens").alias("tokens"))
+    runs = encoded.groupBy("run", F.xxhash64("source", F.col("source").isNull()).alias("queue")).agg(
+        F.first("source").alias("source"), F.sum("tokens").alias("tokens"))
     runs.write.parquet(f"{folder}/runs")
     runs = spark.read.parquet(f"{folder}/runs")
-    queues, totals, weights = _queues(runs, mixture or {})
     earlier = Window.partitionBy("queue").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
-    places = runs.withColumn("queue", queues).select(
-        "run", "queue", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("ahead"))
-    places.write.parquet(f"{folder}/places")
-    placed = encoded.join(spark.read.parquet(f"{folder}/places"), "run")
-    return placed.select("doc_id", "source", "before", "ids", "queue", "ahead").mapInArrow(
-        _cutter(totals, weights), f"doc_id {id_type}, {PIECES}")
+    runs.select("run", "queue", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("ahead")).write.parquet(f"{folder}/places")
+    begun = encoded.join(spark.read.parquet(f"{folder}/places"), "run").withColumn("begin", F.col("ahead") + F.col("before"))
+    turns = begun.select("row", "queue", F.explode(F.expr(
+        f"sequence(begin div {TURN_TOKENS}, (begin + tokens - 1) div {TURN_TOKENS})")).alias("turn"))
+    placed = turns.join(_place_turns(runs, mixture or {}, f"{folder}/turns"), ["queue", "turn"]).groupBy("row").agg(
+        F.sort_array(F.collect_list(F.struct("turn", "place"))).alias("turns"))
+    return begun.join(placed, "row").select("doc_id", "source", "begin", "ids", F.col("turns.place").alias("places")).mapInArrow(
+        _cut, f"doc_id {id_type}, {PIECES}")
 
 
 def _encoder(path: str, end_id: int):
@@ -95,94 +95,76 @@ def _encoder(path: str, end_id: int):
     return encode
 
 
-def _queues(runs: DataFrame, mixture: Mapping[str, float]):
-    """Number of each source's queue as a column, and the queues' token totals and weights."""
-    by_source = runs.groupBy("source").agg(F.sum("tokens").alias("tokens"))
-    everything = by_source.agg(F.sum("tokens")).first()[0] or 0
-    named = by_source.where((F.col("tokens") >= everything * SMALLEST_SHARE)
-                            | F.col("source").isin(list(mixture))).orderBy("source").collect()
-    number = F.lit(len(named))
-    for i, queue in enumerate(named):
-        number = F.when(F.col("source").eqNullSafe(F.lit(queue.source)), i).otherwise(number)
-    totals = [queue.tokens for queue in named]
-    totals.append(everything - sum(totals))
-    weights = [-(-total // TURN_TOKENS) for total in totals]
-    if mixture:
-        share = [mixture.get(queue.source, queue.tokens / everything) for queue in named]
-        weights = [round(1e6 * x) for x in [*share, totals[-1] / max(1, everything)]]
-    weights = [max(1, weight) for weight in weights]
-    return number, totals, weights
-
-
-class Schedule:
-    """Where the turns of each queue come in the common order of all turns."""
-
-    def __init__(self, totals: list[int], weights: list[int]):
-        turns = [-(-total // TURN_TOKENS) for total in totals]
-        # Products of turns and weights must stay exact, beyond 64 bits too.
-        kind = np.int64 if 2 * max(turns) * max(1, *weights) < 2**62 else object
-        self._turns, self._weights = np.array(turns, kind), np.array(weights, kind)
-        last = np.array([self.slot(k, np.array([n - 1]))[0] if n else -1 for k, n in enumerate(turns)])
-        self._short = [(slot, n * TURN_TOKENS - total) for slot, n, total in zip(last, turns, totals, strict=True)
-                       if n * TURN_TOKENS > total]
-
-    def slot(self, queue: int, turn: np.ndarray) -> np.ndarray:
-        """How many turns of all queues come before these turns of one queue.
-
-        Turn n of a queue with weight w is due at (n + 1/2) / w.
-        """
-        due = 2 * turn.astype(self._turns.dtype) + 1
-        before = due * 0
-        for other, (turns, weight) in enumerate(zip(self._turns, self._weights, strict=True)):
-            if turns:
-                passed = (due * weight - (other >= queue)) // self._weights[queue]
-                before += np.minimum((passed + 1) // 2, turns)
-        return before.astype(np.int64)
-
-    def place(self, slot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Sequence and offset where these slots begin; the last turn of a queue may be short."""
-        per_sequence = SEQUENCE_TOKENS // TURN_TOKENS
-        sequence, offset = slot // per_sequence, slot % per_sequence * TURN_TOKENS
-        for short, missing in self._short:
-            offset = offset - missing * ((short < slot) & (short // per_sequence == sequence))
-        return sequence, offset
-
-
-def _cutter(totals: list[int], weights: list[int]):
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schedule = Schedule(totals, weights)
-        for batch in slices(batches, "ids"):
-            ids = batch.column("ids")
-            offsets = np.frombuffer(ids.buffers()[1], np.int32)[ids.offset:ids.offset + len(ids) + 1].astype(np.int64)
-            values = np.frombuffer(ids.buffers()[2], np.uint32)
-            first = offsets[:-1] // 4
-            size = np.diff(offsets) // 4
-            begin = batch.column("ahead").to_numpy() + batch.column("before").to_numpy()
-            queue = batch.column("queue").to_numpy()
-            turns = (begin + size - 1) // TURN_TOKENS - begin // TURN_TOKENS + 1
-            row = np.repeat(np.arange(len(size)), turns)
-            turn = begin[row] // TURN_TOKENS + np.arange(len(row)) - np.repeat(np.cumsum(turns) - turns, turns)
-            slot = np.empty(len(row), np.int64)
-            for k in np.unique(queue):
-                own = queue[row] == k
-                slot[own] = schedule.slot(int(k), turn[own])
-            start = np.maximum(turn * TURN_TOKENS - begin[row], 0)
-            end = np.minimum((turn + 1) * TURN_TOKENS - begin[row], size[row])
-            sequence, offset = schedule.place(slot)
-            offset = offset + np.maximum(begin[row] - turn * TURN_TOKENS, 0)
-            # Turns that follow each other within a sequence make one piece of a document.
-            new = np.ones(len(row), bool)
-            new[1:] = (row[1:] != row[:-1]) | (slot[1:] != slot[:-1] + 1) | (sequence[1:] != sequence[:-1])
-            heads = np.flatnonzero(new)
-            tails = np.append(heads[1:], len(row)) - 1
-            row, start, end = row[heads], start[heads], end[tails]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(row)), pa.array(start), pa.array(end - start),
-                 binary_rows(values, first[row] + start, first[row] + end), pa.array(size[row]),
-                 pa.array(sequence[heads]), pa.array(offset[heads]), batch.column("source").take(pa.array(row))],
-                ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset", "source"])
+def _place_turns(runs: DataFrame, mixture: Mapping[str, float], folder: str) -> DataFrame:
+    """Tokens before each turn of each queue, when all turns follow each other as they are due.
 
-    return cut
+    Turn n of a queue with weight w is due at (n + x) / w. Each queue has its own x from 0
+    to 1, or all sources of a single turn would come at once.
+    """
+    spark = runs.sparkSession
+    queues = runs.groupBy("queue").agg(F.first("source").alias("source"), F.sum("tokens").alias("total")).withColumn(
+        "turns", F.ceil(F.col("total") / TURN_TOKENS))
+    everything = queues.agg(F.sum("turns")).first()[0] or 1
+    given = spark.createDataFrame([(k, float(v)) for k, v in mixture.items()], "of string, share double")
+    weight = F.greatest(F.coalesce("share", F.col("turns") / everything), F.lit(1e-12))
+    turns = queues.join(given, F.col("source").eqNullSafe(F.col("of")) & F.lit(bool(mixture)), "left").select(
+        "queue", "total", "turns", weight.alias("weight"), (F.pmod(F.xxhash64("queue"), F.lit(1000)) / 1000).alias("x"),
+        F.explode(F.expr(f"sequence(0L, turns - 1, {SPREAD_TURNS}L)")).alias("first")).repartition("queue", "first").select(
+        "queue", "total", "weight", "x", F.explode(F.expr(f"sequence(first, least(first + {SPREAD_TURNS}, turns) - 1)")).alias("turn"))
+    due = turns.select("queue", "turn", ((F.col("turn") + F.col("x")) / F.col("weight")).alias("due"),
+                       F.least(F.lit(TURN_TOKENS), F.col("total") - F.col("turn") * TURN_TOKENS).alias("size"))
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, before = TaskContext.get().partitionId(), 0
+        for batch in batches:
+            ends = before + np.cumsum(batch.column("size").to_numpy())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("queue"), batch.column("turn"), pa.array(np.full(len(ends), part)),
+                 pa.array(ends - batch.column("size").to_numpy()), pa.array(ends)], ["queue", "turn", "part", "begin", "end"])
+            before = ends[-1] if len(ends) else before
+
+    order = ["due", "queue", "turn"]
+    due.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
+        follow, "queue long, turn long, part long, begin long, end long").write.parquet(folder)
+    turns = spark.read.parquet(folder)
+    parts = turns.groupBy("part").agg(F.max("end").alias("size")).orderBy("part").collect()
+    ahead = np.cumsum([0, *(part.size for part in parts)]).tolist()
+    ahead = spark.createDataFrame([(part.part, n) for part, n in zip(parts, ahead, strict=False)], "part long, ahead long")
+    return turns.join(F.broadcast(ahead), "part").select("queue", "turn", (F.col("ahead") + F.col("begin")).alias("place"))
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut documents where their turns or sequences end."""
+    for batch in slices(batches, "ids"):
+        ids = batch.column("ids")
+        offsets = np.frombuffer(ids.buffers()[1], np.int32)[ids.offset:ids.offset + len(ids) + 1].astype(np.int64)
+        values = np.frombuffer(ids.buffers()[2], np.uint32)
+        first = offsets[:-1] // 4
+        size = np.diff(offsets) // 4
+        begin = batch.column("begin").to_numpy()
+        turns = (begin + size - 1) // TURN_TOKENS - begin // TURN_TOKENS + 1
+        row = np.repeat(np.arange(len(size)), turns)
+        turn = begin[row] // TURN_TOKENS + np.arange(len(row)) - np.repeat(np.cumsum(turns) - turns, turns)
+        start = np.maximum(turn * TURN_TOKENS - begin[row], 0)
+        end = np.minimum((turn + 1) * TURN_TOKENS - begin[row], size[row])
+        place = batch.column("places").flatten().to_numpy() + np.maximum(begin[row] - turn * TURN_TOKENS, 0)
+        # Turns that follow each other make one piece of a document, which ends with its sequence.
+        new = np.ones(len(row), bool)
+        new[1:] = (row[1:] != row[:-1]) | (place[1:] != place[:-1] + (end - start)[:-1])
+        heads = np.flatnonzero(new)
+        row, start, end, place = row[heads], start[heads], end[np.append(heads[1:], len(row)) - 1], place[heads]
+        sequence = place // SEQUENCE_TOKENS
+        pieces = (place + end - start - 1) // SEQUENCE_TOKENS - sequence + 1
+        piece = np.repeat(np.arange(len(row)), pieces)
+        sequence = sequence[piece] + np.arange(len(piece)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+        row, shift = row[piece], (start - place)[piece]  # from a place to the id of the document there
+        start = np.maximum(start[piece], sequence * SEQUENCE_TOKENS + shift)
+        end = np.minimum(end[piece], (sequence + 1) * SEQUENCE_TOKENS + shift)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id").take(pa.array(row)), pa.array(start), pa.array(end - start),
+             binary_rows(values, first[row] + start, first[row] + end), pa.array(size[row]),
+             pa.array(sequence), pa.array(start - shift - sequence * SEQUENCE_TOKENS), batch.column("source").take(pa.array(row))],
+            ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset", "source"])
 
 
 def packed_pieces(spark: SparkSession, sf_dir: str, tokenizer: str | None = None) -> DataFrame:

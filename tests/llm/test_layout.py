@@ -43,6 +43,18 @@ def test_mixture_packing_keeps_every_id(spark):
     assert mixture.pack_documents(docs(spark, []), mixture.default_tokenizer()).count() == 0
 
 
+def test_many_small_sources_are_mixed(spark):
+    rows = [(i, "word " * 1500, f"s{i // 4}") for i in range(400)]  # each source has a hundredth, one after the other
+    pieces = mixture.pack_documents(docs(spark, rows), mixture.default_tokenizer()).collect()
+    length = sum(p.length for p in pieces)
+    early = defaultdict(int)
+    for p in pieces:
+        place = p.sequence_id * mixture.SEQUENCE_TOKENS + p.offset
+        early[p.source] += max(0, min(p.length, length // 2 - place))
+    assert len(early) == 100
+    assert all(abs(n - length / 200) <= 2 * mixture.TURN_TOKENS for n in early.values())
+
+
 def test_best_fit_matrix_restores_documents(spark):
     found = defaultdict(list)
     for r in bestfit.pack_best_fit(docs(spark), mixture.default_tokenizer()).collect():
