@@ -26,6 +26,8 @@ from landfall.llm.words import find_words, mix, shingles, slices
 from landfall.operators.components import connected_components
 from landfall.session import new_work_dir
 
+#: Column that tells stored rows apart, also equal ones.
+STORED_ROW = "_stored_row"
 #: Sets that meet one leader in one task.
 MEETING_SETS = 500
 #: Words of 64 bits in a set's sketch. Its bits tell which of so many parts hold an odd number of elements, so two
@@ -98,8 +100,8 @@ def link_similar(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     docs: doc_id, text and any other columns. Words are runs without ASCII white
     space, A-Z in lower case; a text of fewer words is one shingle; a text without words links
-    with nothing. Returns a struct ``row`` of all columns, n_shingles and component_id, the
-    smallest doc_id that links lead to. Rows that repeat a doc_id are texts of their own;
+    with nothing. Returns a struct ``row`` of all columns, n_shingles, component_id, the
+    smallest doc_id that links lead to, and group, a number for each set of linked texts. Rows that repeat a doc_id are texts of their own;
     an empty table gives no rows.
     """
     spark = docs.sparkSession
@@ -192,9 +194,9 @@ def link_similar(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     key = F.xxhash64("doc_id", text).alias("key")
     names = docs.select("doc_id", key).join(grouped, "key").groupBy("group").agg(F.min("doc_id").alias("name"))
-    grouped.join(names, "group").select("key", "n_shingles", "name").write.parquet(f"{folder}/groups")
+    grouped.join(names, "group").select("key", "n_shingles", "name", "group").write.parquet(f"{folder}/groups")
     return docs.select(F.struct("*").alias("row"), key).join(spark.read.parquet(f"{folder}/groups"), "key").select(
-        "row", "n_shingles", F.coalesce("name", "row.doc_id").alias("component_id"))
+        "row", "n_shingles", F.coalesce("name", "row.doc_id").alias("component_id"), "group")
 
 
 def _meet(keyed: DataFrame, pairs: DataFrame, width: int, percent: int, folder: str) -> DataFrame:
@@ -239,9 +241,20 @@ def _meet(keyed: DataFrame, pairs: DataFrame, width: int, percent: int, folder:
 
 
 def keep_one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without near copies: of each group the one with the smallest doc_id stays."""
-    linked = link_similar(docs, width, percent)
-    return linked.where(F.col("row.doc_id").eqNullSafe(F.col("component_id"))).select("row.*")
+    """The documents without near copies: of each group one row with the smallest doc_id stays.
+
+    Repeated rows and rows without a doc_id are copies like any other. Texts without
+    words are in no group, so all of them stay.
+    """
+    path = f"{new_work_dir(docs.sparkSession, 'copies')}/rows"
+    docs.withColumn(STORED_ROW, F.monotonically_increasing_id()).write.parquet(path)
+    rows = docs.sparkSession.read.parquet(path)
+    linked = link_similar(rows.select("doc_id", "text", STORED_ROW), width, percent).select(
+        F.col("row.doc_id").alias("doc_id"), F.col(f"row.{STORED_ROW}").alias(STORED_ROW), "group",
+        F.when(F.col("n_shingles") == 0, F.col(f"row.{STORED_ROW}")).alias("alone"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", STORED_ROW))
+    kept = linked.groupBy("group", "alone").agg(first.alias("first")).select(f"first.{STORED_ROW}")
+    return rows.join(kept, STORED_ROW).drop(STORED_ROW)
 
 
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

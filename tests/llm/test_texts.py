@@ -164,6 +164,16 @@ def test_similar_groups(spark):
         assert sorted(map(tuple, linked.collect())) == [(d, len(s), name[d]) for d, s in sets.items()]
 
 
+def test_one_row_of_each_group_stays(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(60))
+    docs = [(1, text("a")), (1, text("a")), (1, text("a") + " end"), (2, text("a")), (1, text("b")), (None, text("c")),
+            (None, text("c")), (None, text("c") + " end"), (None, text("d")), (3, text("d")), (4, ""), (4, ""), (None, None)]
+    kept = similarity.keep_one_of_each_group(frame(spark, docs))
+    assert kept.columns == ["doc_id", "text", "n_words"]
+    got = sorted(((x.doc_id, (x.text or "")[:1]) for x in kept.collect()), key=str)
+    assert got == sorted([(1, "a"), (1, "b"), (None, "c"), (3, "d"), (4, ""), (4, ""), (None, "")], key=str)
+
+
 def test_linked_sets_share_a_signature_and_others_do_not():
     draw = np.random.default_rng(6)
     for percent in (80, 90):
