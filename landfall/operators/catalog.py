@@ -19,17 +19,18 @@ LOAD_ERRORS = "load_errors"
 LOAD_FILES = "load_files"
 TABLE_REGISTRY = "table_registry"
 
-# Both logs are partitioned by table name: each table's load writes its own
-# folder, so loads of different tables can run at the same time.
+# Both logs have a partition per table and batch of loads: loads of different
+# tables write apart and can run at the same time.
 LOAD_ERRORS_DDL = (
     "tbl int, query bigint, starttime timestamp_ntz, filename string, "
     "line_number bigint, colname string, err_code int, err_reason string, raw_line string, "
-    "table_name string")
+    "table_name string, load_batch string")
 LOAD_FILES_DDL = (
     "query bigint, starttime timestamp_ntz, file_name string, "
     "landed_at timestamp_ntz, data_lines bigint, accepted bigint, rejected bigint, "
-    "budget int, failed boolean, rows_appended bigint, table_name string")
+    "budget int, failed boolean, rows_appended bigint, table_name string, load_batch string")
 LINEAGE_DDL = "file_name string, line_number bigint"
+LOAD_DDL = "load_id bigint, load_batch string"
 
 
 def create_database(spark: SparkSession, name: str, location: str) -> str:
@@ -38,26 +39,31 @@ def create_database(spark: SparkSession, name: str, location: str) -> str:
 
 
 def create_table(spark: SparkSession, database: str, spec: tb.TableSpec,
-                 with_lineage: bool = True) -> str:
+                 with_lineage: bool = True, buckets: int | None = None) -> str:
     """``CREATE TABLE IF NOT EXISTS`` for one target table.
 
     With ``with_lineage`` the table also keeps the source ``file_name`` and
-    ``line_number`` of each row.
+    ``line_number`` of each row and the load that appended it, and has a partition
+    per batch of loads.  With ``buckets`` its rows are grouped by the distribution key
+    and ordered by the sort key.
     """
-    cols = spec.ddl() + (", " + LINEAGE_DDL if with_lineage else "")
+    cols = spec.ddl() + (f", {LINEAGE_DDL}, {LOAD_DDL}" if with_lineage else "")
+    layout = " PARTITIONED BY (load_batch)" if with_lineage else ""
+    if buckets:
+        layout += (f" CLUSTERED BY ({spec.distribution_key}) SORTED BY ({spec.sort_key}) INTO {buckets} BUCKETS")
     name = f"`{database}`.`{spec.name}`"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet{layout}")
     return name
 
 
 def create_tables(spark: SparkSession, database: str,
                   specs: Iterable[tb.TableSpec] = tb.TICKET_TABLES.values(),
-                  with_lineage: bool = True) -> list[str]:
+                  with_lineage: bool = True, buckets: int | None = None) -> list[str]:
     """Create the target tables, their reject log, file log and registry."""
-    names = [create_table(spark, database, s, with_lineage) for s in specs]
+    names = [create_table(spark, database, s, with_lineage, buckets) for s in specs]
     for log, ddl in ((LOAD_ERRORS, LOAD_ERRORS_DDL), (LOAD_FILES, LOAD_FILES_DDL)):
         spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.{log} ({ddl}) USING parquet "
-                  "PARTITIONED BY (table_name)")
+                  "PARTITIONED BY (table_name, load_batch)")
     register_tables(spark, database, specs)
     return names
 
@@ -95,11 +101,3 @@ def table_location(spark: SparkSession, table: str) -> str:
     row = (spark.sql(f"DESCRIBE TABLE EXTENDED {table}")
            .where(F.col("col_name") == "Location").first())
     return row["data_type"]
-
-
-def append_partition(spark: SparkSession, table: str, column: str, value: str, df: DataFrame) -> None:
-    """Append ``df`` (without the partition column) to one partition of a
-    table, writing only inside that partition's folder."""
-    df.write.mode("append").parquet(f"{table_location(spark, table)}/{column}={value}")
-    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({column} = '{value}')")
-    spark.catalog.refreshTable(table)

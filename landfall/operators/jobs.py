@@ -3,30 +3,37 @@
 One call loads every landed file of one table.  Each file is its own load with
 its own error budget.  The job
 
-1. logs every rejected record to ``load_errors`` (whether or not its file
-   passes),
-2. logs one outcome row per file to ``load_files``,
-3. appends the accepted records of the files within budget to the table.
-
-A file over budget appends nothing.  The parsed records are persisted for the
-three writes and released afterwards; if an executor is lost, Spark rebuilds
-the missing blocks from the source lines.
+1. parses the lines once and stages the records, accepted and rejected apart;
+2. writes the rejects for ``load_errors`` (whether or not their file passes), one
+   outcome row per file for ``load_files``, and the accepted records of the files
+   within budget for the table, all out of readers' sight;
+3. publishes the three, each in one step, and ``load_files`` last.
+
+A file over budget appends nothing.  ``load_files`` is also the ledger of loads: a load id
+that it holds is complete, and running it again changes nothing.  A load that was stopped
+before that can run again under its id and leaves each row and reject once.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import time
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall import tables as tb
 from landfall.operators import catalog as cat
 from landfall.operators import load as ld
+from landfall.operators.publish import publish_folder, write_batch
+from landfall.session import new_work_dir
+
+#: Seconds between looks for input that hasn't landed yet.
+POLL_SECONDS = 1.0
 
 
 @dataclass
@@ -46,73 +53,92 @@ def new_load_id() -> int:
     return int(time.time() * 1_000_000)
 
 
+def load_summary(spark: SparkSession, database: str, table: str, load_id: int,
+                 batch: str | None = None) -> LoadSummary | None:
+    """What a complete load did; None if it never ran or was stopped on the way."""
+    done = spark.table(f"`{database}`.{cat.LOAD_FILES}").where(
+        (F.col("table_name") == table) & (F.col("load_batch") == (batch or str(load_id))) & (F.col("query") == load_id))
+    s = done.agg(F.count(F.lit(1)).alias("files"), F.count_if("failed").alias("failed_files"),
+                 *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("data_lines", "rows_appended", "rejected")]).first()
+    return LoadSummary(table, "loaded", *s) if s.files else None
+
+
 def run_load(spark: SparkSession, lines: DataFrame, spec: tb.TableSpec, database: str,
              load_id: int | None = None, start_time: dt.datetime | None = None,
-             options: tb.LoadOptions | None = None) -> LoadSummary:
-    """Load landed lines into ``database.<table>``; see the module notes."""
+             options: tb.LoadOptions | None = None, batch: str | None = None) -> LoadSummary:
+    """Load landed lines into ``database.<table>``; see the module notes.
+
+    Loads of one ``batch`` share a partition of the table (by default each load has its own).
+    """
     options = options or spec.options
     load_id = load_id if load_id is not None else new_load_id()
+    batch = batch or str(load_id)
+    if done := load_summary(spark, database, spec.name, load_id, batch):
+        return done
     start_time = start_time or dt.datetime.now().replace(tzinfo=None)
-    result = ld.load(lines, spec, options)
-    records = result.records.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        tag = [F.lit(load_id).cast("bigint").alias("query"),
-               F.lit(start_time).cast("timestamp_ntz").alias("starttime")]
-        errors_table = f"`{database}`.{cat.LOAD_ERRORS}"
-        files_table = f"`{database}`.{cat.LOAD_FILES}"
-        cat.append_partition(spark, errors_table, "table_name", spec.name, (
-            records.where(F.col("err_code").isNotNull())
-            .select(F.lit(spec.id).cast("int").alias("tbl"), *tag, F.col("file_name").alias("filename"),
-                    "line_number", "colname", "err_code", "err_reason", "raw_line")))
-
-        stats = ld.file_stats(records, options.max_errors)
-        # Files whose lines are all header or blank still get an outcome row.
-        all_files = (lines.groupBy("file_name").agg(F.max("landed_at").alias("landed_at")))
-        stats = (all_files.join(stats.drop("landed_at"), "file_name", "left")
-                 .select(*tag, "file_name", "landed_at",
-                         F.coalesce("data_lines", F.lit(0)).cast("bigint").alias("data_lines"),
-                         F.coalesce("accepted", F.lit(0)).cast("bigint").alias("accepted"),
-                         F.coalesce("rejected", F.lit(0)).cast("bigint").alias("rejected"),
-                         F.lit(options.max_errors).cast("int").alias("budget"),
-                         F.coalesce("failed", F.lit(False)).alias("failed"),
-                         F.when(F.col("failed"), F.lit(0)).otherwise(
-                             F.coalesce("accepted", F.lit(0))).cast("bigint").alias("rows_appended")))
-        cat.append_partition(spark, files_table, "table_name", spec.name, stats)
-
-        logged = spark.table(files_table).where(
-            (F.col("table_name") == spec.name) & (F.col("query") == load_id))
-        failed = logged.where("failed").select("file_name")
-        rows = ld.drop_files(records.where(F.col("err_code").isNull()), failed)
-        rows.select(*spec.column_names, *ld.LINEAGE).write.insertInto(f"`{database}`.`{spec.name}`")
-
-        s = logged.agg(F.count(F.lit(1)).alias("files"),
-                       F.count_if("failed").alias("failed_files"),
-                       F.sum("data_lines").alias("data_lines"),
-                       F.sum("rows_appended").alias("rows_appended"),
-                       F.sum("rejected").alias("rejects")).first()
-        return LoadSummary(spec.name, "loaded", s.files, s.failed_files or 0, s.data_lines or 0,
-                           s.rows_appended or 0, s.rejects or 0)
-    finally:
-        records.unpersist()
-
-
-def load_tables(spark: SparkSession, inputs: dict[str, DataFrame], database: str,
+    tag = [F.lit(load_id).cast("bigint").alias("query"), F.lit(start_time).cast("timestamp_ntz").alias("starttime")]
+    table, errors, outcomes = (f"`{database}`.`{name}`" for name in (spec.name, cat.LOAD_ERRORS, cat.LOAD_FILES))
+
+    staged = new_work_dir(spark, f"load-{spec.name}")
+    rejected = F.col("err_code").isNotNull()
+    parsed = ld.load(lines, spec, options).records.select(
+        *spec.column_names, *ld.LINEAGE, F.lit(load_id).cast("bigint").alias("load_id"), "err_code", "colname",
+        "err_reason", F.when(rejected, F.col("raw_line")).alias("raw_line"), rejected.alias("rejected"))
+    parsed.write.partitionBy("rejected").parquet(f"{staged}/records")
+    records = spark.read.schema(parsed.schema).parquet(f"{staged}/records")
+
+    # Files whose lines are all header or blank still get an outcome row.
+    ld.file_outcomes(lines, records, options.max_errors).write.parquet(f"{staged}/files")
+    files = spark.read.parquet(f"{staged}/files")
+    rejects = records.where("rejected").select(
+        F.lit(spec.id).cast("int").alias("tbl"), *tag, F.col("file_name").alias("filename"), "line_number", "colname",
+        "err_code", "err_reason", "raw_line")
+    rows = records.where("NOT rejected").join(files.where("failed").select("file_name"), "file_name", "left_anti")
+
+    logged = {"table_name": spec.name, "load_batch": batch}
+    written = [(errors, logged, write_batch(spark, errors, logged, rejects, load_id, "query")),
+               (table, {"load_batch": batch}, write_batch(spark, table, {"load_batch": batch}, rows, load_id, "load_id")),
+               (outcomes, logged, write_batch(spark, outcomes, logged, files.select(*tag, "*"), load_id, "query"))]
+    for target in written:
+        publish_folder(spark, *target)
+    return load_summary(spark, database, spec.name, load_id, batch) or LoadSummary(spec.name, "no input", 0, 0, 0, 0, 0)
+
+
+def wait_for_input(read: Callable[[], DataFrame], seconds: float) -> DataFrame | None:
+    """The input that ``read`` finds once its first line has landed; None if there is none after ``seconds``."""
+    deadline = time.monotonic() + seconds
+    while True:
+        try:
+            lines = read()
+            if lines.take(1):
+                return lines
+        except AnalysisException as error:
+            # The folder isn't there yet, or no file in it is complete.
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
+        if time.monotonic() >= deadline:
+            return None
+        time.sleep(POLL_SECONDS)
+
+
+def load_tables(spark: SparkSession, inputs: dict[str, Callable[[], DataFrame]], database: str,
                 load_id: int | None = None, start_time: dt.datetime | None = None,
-                parallel: bool = True) -> list[LoadSummary]:
+                parallel: bool = True, wait_seconds: float = 0) -> list[LoadSummary]:
     """Load several tables independently; one table's failure does not stop
-    the others.  Tables without landed input are reported as ``no input``.
+    the others.  ``inputs`` holds a function per table that reads its landed lines.
 
-    Loads run as concurrent Spark jobs from driver threads, so small tables do
-    not wait behind large ones.
+    Each table's load starts when its first file has landed; a table that has no input
+    after ``wait_seconds`` is reported as ``no input``.  Loads run as concurrent Spark jobs
+    from driver threads, so neither large tables nor missing ones hold up the others.
     """
     load_id = load_id if load_id is not None else new_load_id()
     start_time = start_time or dt.datetime.now().replace(tzinfo=None)
     cat.create_tables(spark, database, [tb.spec(t) for t in inputs])
 
     def one(name: str) -> LoadSummary:
-        lines = inputs[name]
         try:
-            if not lines.take(1):
+            lines = wait_for_input(inputs[name], wait_seconds)
+            if lines is None:
                 return LoadSummary(name, "no input", 0, 0, 0, 0, 0)
             return run_load(spark, lines, tb.spec(name), database, load_id, start_time)
         except Exception as exc:  # reported per table; the other loads go on

@@ -158,6 +158,18 @@ def file_stats(records: DataFrame, max_errors: int) -> DataFrame:
                     (F.col("rejected") > max_errors).alias("failed")))
 
 
+def file_outcomes(lines: DataFrame, records: DataFrame, max_errors: int) -> DataFrame:
+    """Outcome of every landed file, those without a data line included."""
+    files = lines.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
+    counts = records.groupBy("file_name").agg(F.count(F.lit(1)).alias("data_lines"), F.count("err_code").alias("rejected"))
+    data_lines, rejected = (F.coalesce(c, F.lit(0)).cast("bigint") for c in ("data_lines", "rejected"))
+    failed, accepted = rejected > max_errors, data_lines - rejected
+    return files.join(counts, "file_name", "left").select(
+        "file_name", "landed_at", data_lines.alias("data_lines"), accepted.alias("accepted"), rejected.alias("rejected"),
+        F.lit(max_errors).cast("int").alias("budget"), failed.alias("failed"),
+        F.when(failed, F.lit(0)).otherwise(accepted).cast("bigint").alias("rows_appended"))
+
+
 def drop_files(rows: DataFrame, files: DataFrame) -> DataFrame:
     """Remove the rows of the listed files; the list is stored first, so that Spark knows its size."""
     return rows.join(stored(files.select("file_name").distinct()), "file_name", "left_anti")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from landfall import tables as tb
 from landfall.operators import catalog as cat
 from landfall.operators import jobs
 from landfall.operators import load as ld
+from landfall.operators.publish import publish_folder, write_batch
 from landfall.plans.common import TABLE_ORDER, fresh_database, union_all, with_table_name
 from landfall.sources.landed import load_landed, read_landed
 
@@ -22,7 +24,7 @@ def load_table(spark: SparkSession, base: str, table: str, database: str | None
     spec = tb.spec(table)
     cat.create_tables(spark, database, [spec])
     jobs.run_load(spark, read_landed(spark, base, table), spec, database)
-    return spark.table(f"`{database}`.`{table}`")
+    return spark.table(f"`{database}`.`{table}`").select(*spec.column_names, *ld.LINEAGE)
 
 
 def load_users(spark: SparkSession, base: str) -> DataFrame:
@@ -53,11 +55,12 @@ def load_sales(spark: SparkSession, base: str) -> DataFrame:
     return load_table(spark, base, "sales")
 
 
-def load_all(spark: SparkSession, base: str, database: str | None = None) -> tuple[str, list[jobs.LoadSummary]]:
-    """Load every landed file of the seven tables into a database."""
+def load_all(spark: SparkSession, base: str, database: str | None = None,
+             wait_seconds: float = 0) -> tuple[str, list[jobs.LoadSummary]]:
+    """Load every landed file of the seven tables into a database, each table once it has input."""
     database = database or fresh_database(spark, "load")
-    inputs = {t: read_landed(spark, base, t) for t in TABLE_ORDER}
-    return database, jobs.load_tables(spark, inputs, database)
+    inputs = {t: functools.partial(read_landed, spark, base, t) for t in TABLE_ORDER}
+    return database, jobs.load_tables(spark, inputs, database, wait_seconds=wait_seconds)
 
 
 def load_all_or_raise(spark: SparkSession, base: str, database: str | None = None) -> str:
@@ -69,12 +72,13 @@ def load_all_or_raise(spark: SparkSession, base: str, database: str | None = Non
     return database
 
 
-def load_ticket_tables(spark: SparkSession, base: str) -> DataFrame:
+def load_ticket_tables(spark: SparkSession, base: str, wait_seconds: float = 30) -> DataFrame:
     """Per table: files, failed files, data lines, rows appended and rejects.
 
+    A table without input is waited for, while the others load; all are 0 if none lands in time.
     A table whose load failed as a whole has NULL in all of them; its cause is logged as an error.
     """
-    _, summaries = load_all(spark, base)
+    _, summaries = load_all(spark, base, wait_seconds=wait_seconds)
     for s in summaries:
         if s.status == "failed":
             logging.getLogger(__name__).error("the load of %s failed: %s", s.table_name, s.error)
@@ -147,7 +151,9 @@ def reload_refused_files(spark: SparkSession, base: str, database: str | None =
             (F.col("table_name") == table) & F.col("failed")).select("file_name").distinct()
         missing = refused.join(spark.table(name).select("file_name"), "file_name", "left_anti")
         lines = read_landed(spark, base, table).join(missing, "file_name", "left_semi")
-        ld.load(lines, spec).accepted.select(*spec.column_names, *ld.LINEAGE).write.insertInto(name)
+        load_id, batch = jobs.new_load_id(), {"load_batch": "recovered"}
+        rows = ld.load(lines, spec).accepted.withColumn("load_id", F.lit(load_id))
+        publish_folder(spark, name, batch, write_batch(spark, name, batch, rows, load_id, "load_id"))
         recovered.append(with_table_name(spark.table(name).join(refused, "file_name", "left_semi").select(
             "file_name", "line_number", F.col(spec.column_names[0]).cast("bigint").alias("record_id")), table))
     return union_all(recovered)
@@ -162,4 +168,4 @@ def load_text_folder(spark: SparkSession, folder: str, table: str, database: str
     spec = tb.spec(table)
     cat.create_tables(spark, database, [spec])
     jobs.run_load(spark, read_text_lines(spark, folder), spec, database)
-    return spark.table(f"`{database}`.`{table}`")
+    return spark.table(f"`{database}`.`{table}`").select(*spec.column_names, *ld.LINEAGE)

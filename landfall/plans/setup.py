@@ -38,7 +38,6 @@ def setup_sample_data(spark: SparkSession, base: str, landing: str | None = None
     landing = landing or new_work_dir(spark, "landing")
     database = database or fresh_database(spark, "setup")
     cat.create_tables(spark, database, with_lineage=False)
-    cat.create_tables(spark, database, with_lineage=False)
     outcomes = f"`{database}`.archive_outcomes"
     arc.extract(read_archives(spark, base), landing).write.saveAsTable(outcomes)
     return spark.table(outcomes)
