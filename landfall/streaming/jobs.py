@@ -7,12 +7,16 @@ result.  Called again after more files land, it picks up only the new files.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall import tables as tb
 from landfall.operators import load as ld
+from landfall.plans.common import union_all, with_table_name
 from landfall.streaming.arrival import REJECT_SCHEMA, ArrivalLoader, RunningAggregate, make_folder
+from landfall.streaming.growing import GrowingFileLoader
 
 SALES_COLUMNS = tb.SALES.column_names
 
@@ -100,3 +104,20 @@ def stream_reject_counts(spark: SparkSession, landing: str, root: str) -> DataFr
     _run(agg.start())
     return (agg.current().groupBy("table_name", "err_code")
             .agg(F.sum("rejects").cast("bigint").alias("rejects"), F.count(F.lit(1)).alias("files")))
+
+
+def load_growing_files(spark: SparkSession, landing: str, root: str, complete: bool = True) -> DataFrame:
+    """Load the files of all seven tables from whatever pieces of them have landed.
+
+    With ``complete`` no more lines are expected, so every file is held against its budget
+    now; otherwise only files that an earlier call completed are in the result. Returns
+    table_name, file_name, line_number and record_id (the table's first column).
+    """
+    loaders = [GrowingFileLoader(spark, f"{landing.rstrip('/')}/{t}", t, f"{root.rstrip('/')}/{t}") for t in tb.TICKET_TABLES]
+    _run(*[loader.start_staging() for loader in loaders])
+    if complete:
+        with ThreadPoolExecutor(max_workers=len(loaders)) as pool:
+            list(pool.map(GrowingFileLoader.finish, loaders))
+    return union_all([with_table_name(loader.rows().select(
+        "file_name", "line_number", F.col(loader.spec.column_names[0]).cast("bigint").alias("record_id")), loader.spec.name)
+        for loader in loaders])
