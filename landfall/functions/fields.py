@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from landfall import tables as tb
 
 QUOTE = '"'
+#: Stands for a delimiter while a line is split: a character that text hardly ever holds.
+_MARK = "\x1f"
 
 
 def drop_trailing_cr(line: Column) -> Column:
@@ -45,12 +47,18 @@ def _split_patterns(delimiter: str) -> tuple[str, str]:
 def split_fields(line: Column, delimiter: str) -> Column:
     """Array of raw field tokens: split on the delimiter outside quotes.
 
-    Lines without any quote take the cheap plain split. Meaningful only when
-    the line holds an even number of quotes.
+    Lines without any quote take the cheap plain split. In others the delimiters
+    outside quotes, which are those in every other part between quotes, are replaced by
+    a mark first: that takes time in proportion to the line, however long. Only a line
+    that holds the mark itself needs a search from each delimiter to the line's end.
+    Meaningful only when the line holds an even number of quotes.
     """
     plain, quoted = _split_patterns(delimiter)
-    return F.when(F.instr(line, QUOTE) == 0, F.split(line, plain, -1)).otherwise(
-        F.split(line, quoted, -1))
+    parts = F.transform(F.split(line, QUOTE, -1), lambda part, i: F.when(
+        i % 2 == 0, F.replace(part, F.lit(delimiter), F.lit(_MARK))).otherwise(part))
+    return (F.when(F.instr(line, QUOTE) == 0, F.split(line, plain, -1))
+            .when(F.instr(line, _MARK) == 0, F.split(F.array_join(parts, QUOTE), _MARK, -1))
+            .otherwise(F.split(line, quoted, -1)))
 
 
 def field_count(line: Column, delimiter: str) -> Column:
@@ -64,7 +72,10 @@ def unquote(token: Column) -> Column:
     An empty token is NULL.  Otherwise each quoted span loses its enclosing
     quotes and ``""`` inside it becomes ``"``; text without quotes is unchanged.
     """
-    stripped = F.regexp_replace(token, '"((?:[^"]++|"")*+)"', "$1")
+    inner = token.substr(F.lit(2), F.length(token) - 2)
+    one_span = token.startswith(QUOTE) & token.endswith(QUOTE) & (F.length(token) > 1) & (
+        F.instr(F.replace(inner, F.lit('""'), F.lit("")), QUOTE) == 0)
+    stripped = F.when(one_span, inner).otherwise(F.regexp_replace(token, '"((?:[^"]++|"")*+)"', "$1"))
     return F.when(token != "", F.replace(stripped, F.lit('""'), F.lit(QUOTE)))
 
 
@@ -132,6 +143,8 @@ def parse_value(text: Column, column: tb.ColumnSpec, time_format: str = "iso") -
         return parse_int(text, "int")
     if kind == tb.SMALLINT:
         return parse_int(text, "smallint")
+    if kind == tb.BIGINT:
+        return parse_int(text, "bigint")
     if kind == tb.DECIMAL:
         return parse_decimal(text)
     if kind == tb.BOOLEAN:

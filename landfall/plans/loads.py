@@ -169,3 +169,14 @@ def load_text_folder(spark: SparkSession, folder: str, table: str, database: str
     cat.create_tables(spark, database, [spec])
     jobs.run_load(spark, read_text_lines(spark, folder), spec, database)
     return spark.table(f"`{database}`.`{table}`").select(*spec.column_names, *ld.LINEAGE)
+
+
+def load_quoted_line_breaks(spark: SparkSession, folder: str, spec: tb.TableSpec = tb.DOCUMENTS) -> DataFrame:
+    """Load text files whose quoted fields may hold line breaks, each file under its own budget.
+
+    Files of any size are read in parallel. Returns the table's columns with each record's
+    ``file_name`` and ``line_number``, the physical line on which it begins.
+    """
+    from landfall.sources.quoted import read_quoted_records
+
+    return ld.load(read_quoted_records(spark, folder), spec).appended(with_landed_at=False)

@@ -16,7 +16,7 @@ line, as the loader expects.  ``landed_at`` is the file's modification time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.operators.dims import lookup
@@ -40,14 +40,18 @@ def number_lines(raw: DataFrame, base: str) -> DataFrame:
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_start", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     rows = lookup(raw, blocks.select("_path", "_block", "_first", "_start"), ["_path", "_block"], "inner")
-    prefix = F.regexp_replace(F.col("_path"), "^file:", "")
-    rel = F.regexp_replace(prefix, "^" + _quote(_strip_scheme(base.rstrip("/"))) + "/", "")
-    return rows.select(rel.alias("file_name"),
+    return rows.select(relative_name(base).alias("file_name"),
                        (F.col("_start") + F.col("_id") - F.col("_first") + 1).alias("line_number"),
                        "line",
                        F.col("_mtime").cast("timestamp_ntz").alias("landed_at"))
 
 
+def relative_name(base: str) -> Column:
+    """A scanned file's path relative to ``base``."""
+    prefix = F.regexp_replace(F.col("_path"), "^file:(//)?(?=/)", "")
+    return F.regexp_replace(prefix, "^" + _quote(_strip_scheme(base.rstrip("/"))) + "/", "")
+
+
 def read_text_lines(spark: SparkSession, path: str, base: str | None = None,
                     name_filter: str = "*") -> DataFrame:
     """Landed lines (``file_name``, ``line_number``, ``line``, ``landed_at``)
@@ -60,7 +64,7 @@ def read_text_lines(spark: SparkSession, path: str, base: str | None = None,
 
 
 def _strip_scheme(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+    return path.removeprefix("file://").removeprefix("file:")
 
 
 def _quote(text: str) -> str:

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 # Kinds of typed columns understood by the loader.
 INT = "int"
 SMALLINT = "smallint"
+BIGINT = "bigint"
 DECIMAL = "decimal(8,2)"
 BOOLEAN = "boolean"
 DATE = "date"
@@ -43,6 +44,7 @@ class ColumnSpec:
         return {
             INT: T.IntegerType(),
             SMALLINT: T.ShortType(),
+            BIGINT: T.LongType(),
             DECIMAL: T.DecimalType(8, 2),
             BOOLEAN: T.BooleanType(),
             DATE: T.DateType(),
@@ -207,6 +209,16 @@ SALES = TableSpec(
     "listid", "dateid", LoadOptions("\t", 1, False, 100, "mdy"),
 )
 
+#: Texts delivered as delimited files, whose quoted fields hold line breaks. Text of any length fits.
+DOCUMENTS = TableSpec(
+    8, "documents",
+    (
+        _c("doc_id", BIGINT, True), _c("lang", VARCHAR, width=2**31 - 1),
+        _c("source", VARCHAR, width=2**31 - 1), _c("text", VARCHAR, width=2**31 - 1),
+    ),
+    "doc_id", "doc_id", LoadOptions("|", 1, False, 0),
+)
+
 TICKET_TABLES: dict[str, TableSpec] = {
     t.name: t for t in (USERS, VENUE, CATEGORY, DATE_TABLE, EVENT, LISTING, SALES)
 }
