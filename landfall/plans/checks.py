@@ -7,9 +7,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall import tables as tb
 from landfall.operators.dims import lookup, stored
 from landfall.plans import inputs
-from landfall.plans.common import TABLE_ORDER, union_all
+from landfall.plans.common import TABLE_ORDER, union_all, with_table_name
 from landfall.plans.loads import load_all_or_raise
 from landfall.plans.sales import sales_dedup
 from landfall.sources.landed import loaded, loaded_many, reading_database, uses_tables
@@ -283,3 +284,23 @@ LOADED_TABLE_SQL.update({
     "dateid_consistency_check": DATEID_CONSISTENCY_SQL,
     "orphan_key_report": ORPHAN_KEY_SQL,
 })
+
+
+def conflicting_records(spark: SparkSession, base: str) -> DataFrame:
+    """Ids that name different records of a loaded ticket table, and the columns in which these differ.
+
+    The id is the table's first column. Equal records count once, so a file loaded twice
+    changes nothing. Whether a column differs follows from its least and greatest value
+    and its nulls, which Spark combines before it shuffles, however many records an id has.
+    """
+    tables = loaded_many(spark, base, TABLE_ORDER, with_landed_at=False)
+    frames = []
+    for table in TABLE_ORDER:
+        spec = tb.spec(table)
+        id_, *others = spec.column_names
+        differs = [(F.min(c) != F.max(c)) | ((F.count(c) > 0) & (F.count(c) < F.count(F.lit(1)))) for c in others]
+        names = F.array_compact(F.array(*[F.when(d, F.lit(c)) for c, d in zip(others, differs, strict=True)]))
+        records = tables[table].select(*spec.column_names).distinct().groupBy(F.col(id_).cast("bigint").alias("record_id"))
+        frames.append(with_table_name(records.agg(F.count(F.lit(1)).alias("records"), names.alias("differing_columns"))
+                                      .where("records > 1"), table))
+    return union_all(frames)

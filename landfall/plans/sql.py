@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.operators.profile import duplicate_key_profile
@@ -13,11 +16,18 @@ from landfall.sources.landed import loaded
 EVENT_REVENUE_SQL = "SELECT eventid, sum(qtysold) AS tickets, sum(pricepaid) AS revenue FROM sales GROUP BY eventid"
 
 
-def register_loaded_views(spark: SparkSession, base: str) -> list[str]:
-    """Temporary views ``users`` .. ``sales`` over the rows the loads append."""
-    for t in TABLE_ORDER:
+def tables_read(spark: SparkSession, statement: str) -> list[str]:
+    """The ticket tables that a statement names without a database, as Spark's parser finds them."""
+    plan = spark._jsparkSession.sessionState().sqlParser().parsePlan(statement).toJSON()
+    named = {name.lower() for name in re.findall(r'"multipartIdentifier":"\[([^],]+)]"', plan)}
+    return [t for t in TABLE_ORDER if t in named]
+
+
+def register_loaded_views(spark: SparkSession, base: str, tables: Iterable[str] = TABLE_ORDER) -> list[str]:
+    """Temporary views of the given tables over the rows their loads append."""
+    for t in tables:
         loaded(spark, base, t, with_landed_at=False).createOrReplaceTempView(t)
-    return TABLE_ORDER
+    return list(tables)
 
 
 def run_sql(spark: SparkSession, statement: str, args: dict | None = None, store: bool = False):
@@ -34,8 +44,8 @@ def run_sql(spark: SparkSession, statement: str, args: dict | None = None, store
 
 def run_sql_statement(spark: SparkSession, base: str, statement: str = EVENT_REVENUE_SQL) -> DataFrame:
     """Run a caller's statement over the loaded tables, store the result and
-    hand back the stored rows fetched by their id."""
-    register_loaded_views(spark, base)
+    hand back the stored rows fetched by their id.  Only tables that it names are prepared."""
+    register_loaded_views(spark, base, tables_read(spark, statement))
     result_id = run_sql(spark, statement, store=True)
     return fetch_result(spark, result_id)
 

@@ -60,7 +60,7 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     fs.mkdirs(p)
 
 
-def read_or_empty(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+def read_or_empty(spark: SparkSession, folder: str, schema: T.StructType | str) -> DataFrame:
     """The Parquet files under ``folder``, or no rows when nothing was written yet."""
     if not exists(spark, folder):
         return spark.createDataFrame([], schema)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from landfall import tables as tb
-from landfall.plans import landing, loads, sales, users
+from landfall.plans import checks, landing, loads, sales, users
 from landfall.sources.landed import read_landed
 from line_rules import check_line, load_rows, split_fields
 
@@ -235,3 +235,16 @@ def test_load_summary_and_reject_log_agree(spark, data_dir):
     lazy = loads.rejects(spark, folder)
     cols = ["table_name", "file_name", "line_number", "err_code", "colname", "err_reason", "raw_line"]
     assert sorted(map(tuple, log.select(*cols).collect())) == sorted(map(tuple, lazy.select(*cols).collect()))
+
+
+def test_conflicting_records_by_hand(spark, data_dir):
+    folder, expected = f"{data_dir}/sf0.01", []
+    for name, spec in tb.TICKET_TABLES.items():
+        by_id = {}
+        for row in loads.load_table(spark, folder, name).select(*spec.column_names).distinct().collect():
+            by_id.setdefault(row[0], []).append(row)
+        for id_, rows in by_id.items():
+            if len(rows) > 1:
+                expected.append((name, id_, len(rows), [c for i, c in enumerate(spec.column_names) if len({r[i] for r in rows}) > 1]))
+    assert {t for t, *_ in expected} >= {"venue", "sales"}
+    assert sorted(map(tuple, checks.conflicting_records(spark, folder).collect())) == sorted(expected)
