@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from landfall.llm.words import Words, find_words
+from landfall.llm.words import Words, find_words, keep_one
 
 #: Distinct words whose ids a Python worker remembers before it starts afresh (about 80 MB).
 REMEMBERED_WORDS = 2_000_000
 
 
-@lru_cache(maxsize=1)
 def word_tokenizer(path: str, end_id: int) -> WordTokenizer:
     """The worker's tokenizer; later tasks of the same worker go on with its words."""
-    return WordTokenizer(path, end_id)
+    return keep_one(("tokenizer", path, end_id), lambda: WordTokenizer(path, end_id))
 
 
 class WordTokenizer:

@@ -8,7 +8,7 @@ and never are gaps.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +28,17 @@ _CODES = np.random.default_rng(20240229).integers(1, 2**63, 256).astype(np.uint6
 _STEP = 1 << 20
 
 
+_KEPT: dict[tuple, object] = {}
+
+
+def keep_one[T](key: tuple, build: Callable[[], T]) -> T:
+    """What a Python worker keeps for its next tasks: one thing, which gives way to that of the next stage."""
+    if key not in _KEPT:
+        _KEPT.clear()
+        _KEPT[key] = build()
+    return _KEPT[key]
+
+
 @dataclass
 class Words:
     """The words of a batch, in reading order."""
