@@ -39,6 +39,24 @@ def is_unsafe(name: str) -> bool:
     return name.startswith(("/", "\\")) or ".." in parts
 
 
+def member_path(name: str) -> tuple[str, ...]:
+    """The folders and file that a member name leads to: ``a//b`` and ``a/./b`` are ``a/b``."""
+    return tuple(part for part in name.split("/") if part not in ("", "."))
+
+
+def clashing_names(names: list[str]) -> set[str]:
+    """Members that can't all be written: some share a path, or one is a file where another needs a folder."""
+    at: dict[tuple[str, ...], list[str]] = {}
+    for name in names:
+        at.setdefault(member_path(name), []).append(name)
+    clashing = {name for same in at.values() if len(same) > 1 for name in same}
+    for path, own in at.items():
+        for above in (path[:n] for n in range(1, len(path))):
+            if above in at:
+                clashing.update(own, at[above])
+    return clashing
+
+
 def _list_batches(batches):
     import io
     import zipfile
@@ -101,11 +119,12 @@ def _extract_batches(landing: str):
                     name = member_name(info)
                     if not name.endswith("/"):
                         groups.setdefault(name, []).append(info)
+                clashing = clashing_names([name for name in groups if not is_unsafe(name)])
                 for name, group in groups.items():
-                    if is_unsafe(name):
+                    if is_unsafe(name) or not member_path(name):
                         rows.append((archive, name, None, UNSAFE_NAME))
                         continue
-                    if len(group) > 1:
+                    if len(group) > 1 or name in clashing:
                         rows.append((archive, name, None, DUPLICATE_NAME))
                         continue
                     try:
@@ -113,7 +132,7 @@ def _extract_batches(landing: str):
                     except (zipfile.BadZipFile, OSError, ValueError, EOFError, RuntimeError, zlib.error):
                         rows.append((archive, name, None, UNREADABLE))
                         continue
-                    target = os.path.join(root, *name.split("/"))
+                    target = os.path.join(root, *member_path(name))
                     os.makedirs(os.path.dirname(target), exist_ok=True)
                     # Write aside, then rename: a retried task or a new delivery
                     # replaces the member whole and never leaves a partial file.
@@ -130,6 +149,9 @@ def _extract_batches(landing: str):
 def extract(archives: DataFrame, landing: str) -> DataFrame:
     """Unpack every member to ``<landing>/<archive without .zip>/<member>``.
 
+    Members of one archive that clash, by the same path or by a file where another needs
+    a folder, are refused as duplicates and none of them is written.
+
     Lazy: the files are written when the result is computed, so callers should
     materialise it once (for example by writing it as a table).
     """

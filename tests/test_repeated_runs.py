@@ -56,6 +56,16 @@ def test_a_corrupt_member_is_unreadable_and_others_are_written(spark, tmp_path):
     assert {r.member: r.status for r in rows} == {"bad.txt": arc.UNREADABLE, "good.txt": arc.WRITTEN}
 
 
+def test_clashing_members_are_refused_and_others_are_written(spark, tmp_path):
+    members = {"a//b.txt": "1", "a/b.txt": "2", "x": "3", "x/y/z.txt": "4", "./c.txt": "5", ".": "6", "x2/y.txt": "7"}
+    rows = arc.extract(_zip(spark, members), str(tmp_path)).collect()
+    assert {r.member: r.status for r in rows} == {
+        **dict.fromkeys(["a//b.txt", "a/b.txt", "x", "x/y/z.txt"], arc.DUPLICATE_NAME),
+        ".": arc.UNSAFE_NAME, "./c.txt": arc.WRITTEN, "x2/y.txt": arc.WRITTEN}
+    written = {str(p.relative_to(tmp_path / "x")): p.read_text() for p in tmp_path.rglob("*") if p.is_file()}
+    assert written == {"c.txt": "5", "x2/y.txt": "7"}
+
+
 def test_a_failed_load_is_seen_and_the_others_go_on(spark, data_dir, monkeypatch):
     load = jobs.run_load
 
