@@ -150,19 +150,24 @@ def link_similar(docs: DataFrame, width: int, percent: int) -> DataFrame:
         shared, "list long, key long").write.parquet(f"{folder}/lists")
     lists = spark.read.parquet(f"{folder}/lists")
 
-    leaders = lists.groupBy("list").agg(F.min("key").alias("leader"))
-    pairs = lists.join(leaders, "list").where("key != leader").select("leader", "key").distinct()
+    # The fewer words a copy has of its own, the more lists it shares, so the set that meets most others leads its lists.
+    lengths = lists.groupBy("list").agg(F.count("*").alias("length"))
+    lists.join(lengths, "list").groupBy("key").agg(F.sum("length").alias("met")).write.parquet(f"{folder}/met")
+    met = spark.read.parquet(f"{folder}/met")
+    leaders = lists.join(met, "key").groupBy("list").agg(F.max(F.struct("met", "key")).alias("first")).select(
+        "list", F.col("first.key").alias("leader"), F.col("first.met").alias("leader_met"))
+    pairs = lists.join(leaders, "list").where("key != leader").select("leader", "key", "leader_met").distinct()
     # Linked sets differ in few elements, and sketches and sizes never differ in more than the sets do.
     differing = " + ".join(f"bit_count({c} ^ other_{c})" for c in SKETCH)
     close = F.expr(f"{100 + percent} * greatest({differing}, abs(n_shingles - other_n_shingles)) <= "
                    f"{100 - percent} * (n_shingles + other_n_shingles)")
     of_leaders = sets.select(F.col("key").alias("leader"), *(F.col(c).alias(f"other_{c}") for c in sets.columns if c != "key"))
-    pairs = pairs.join(sets, "key").join(of_leaders, "leader").where(close).select("leader", "key")
+    pairs = pairs.join(sets, "key").join(of_leaders, "leader").where(close).select("leader", "key", "leader_met")
     pairs.write.parquet(f"{folder}/candidates")
     pairs = spark.read.parquet(f"{folder}/candidates")
-    # Each set is sent once, to its smallest leader, and again only to leaders that this leaves in other groups.
-    nearest = _meet(keyed, pairs.groupBy("key").agg(F.min("leader").alias("leader")).select("leader", "key"), width, percent,
-                    f"{folder}/nearest")
+    # Each set is sent once, to the leader that meets most sets, and again only to leaders that this leaves in other groups.
+    nearest = _meet(keyed, pairs.groupBy("key").agg(F.max(F.struct("leader_met", "leader")).alias("first")).select(
+        "first.leader", "key"), width, percent, f"{folder}/nearest")
     groups = connected_components(nearest)
     for end in ("leader", "key"):
         pairs = pairs.join(groups.select(F.col("vertex").alias(end), F.col("label").alias(f"{end}_group")), end, "left")
