@@ -6,7 +6,7 @@ import pytest
 
 from compare import assert_same
 from landfall import tables as tb
-from landfall.plans import checks, sales, users
+from landfall.plans import checks, market, sales, users
 from landfall.sources.landed import read_landed
 from line_rules import load_rows
 
@@ -39,8 +39,10 @@ JOBS = {
     "dateid_consistency_check": checks.dateid_consistency_check,
     "orphan_key_report": checks.orphan_key_report,
     "user_preference_counts": users.user_preference_counts,
+    "sale_price_vs_offers": market.sale_price_vs_offers,
+    "events_bought_together": market.events_bought_together,
 }
-SQL = {**sales.LOADED_TABLE_SQL, **checks.LOADED_TABLE_SQL, **users.LOADED_TABLE_SQL}
+SQL = {**sales.LOADED_TABLE_SQL, **checks.LOADED_TABLE_SQL, **users.LOADED_TABLE_SQL, **market.LOADED_TABLE_SQL}
 
 
 @pytest.fixture(scope="module")
