@@ -5,6 +5,7 @@ import math
 import random
 import re
 import string
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -227,6 +228,20 @@ def test_insults_are_found_at_any_length():
     assert words.score(path + "2024") == 0.1
 
 
+def test_insults_spelled_apart_are_found_in_any_script_and_length():
+    # Invented words that stand for insults.
+    insults = ["vuk", "grumpf", "blarnok", "gr\u00f6mpf", "\u0431\u043b\u0430\u0440\u043d", "tamisolenblarnok"]
+    marks = {word + " ": 0.9 for word in insults}
+    words = toxicity.ToxicWords(marks, dict.fromkeys(insults, 50), 0.1, [])
+    bad = [*(" ".join(word) for word in insults), "so G R U M P F  so", "a b g r u m p f c", "g r u m p f\nx", "b l 4 r n o k"]
+    good = ["v u", "a v u k b", "g r u m p", "1 2 3 4 5", "g", "", None, "vu k"]
+    scores = words.highest(pa.array([*bad, *good, "g r u", "m p f"]))  # the last two are texts of their own
+    assert (scores[:len(bad)] == 0.9).all() and (scores[len(bad):] <= 0.1).all()
+    started = time.process_time()
+    assert words.highest(pa.array(["1 7 " * 100_000 + "a b " * 100_000])).max() <= 0.1
+    assert time.process_time() - started < 60
+
+
 def test_unusual_texts_have_high_perplexity(spark):
     r = random.Random(6)
     plain = lambda: " ".join(r.choice(["the sea", "a ship", "is calm", "was here", "and then"]) for _ in range(30))
