@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from landfall import tables as tb
 from landfall.operators import catalog as cat
 from landfall.operators import load as ld
-from landfall.operators.publish import publish_folder, write_batch
+from landfall.operators.publish import publish_folder, write_batch, write_batches
 from landfall.session import new_work_dir
 
 #: Seconds between looks for input that hasn't landed yet.
@@ -58,31 +58,41 @@ def load_summary(spark: SparkSession, database: str, table: str, load_id: int,
     """What a complete load did; None if it never ran or was stopped on the way."""
     done = spark.table(f"`{database}`.{cat.LOAD_FILES}").where(
         (F.col("table_name") == table) & (F.col("load_batch") == (batch or str(load_id))) & (F.col("query") == load_id))
-    s = done.agg(F.count(F.lit(1)).alias("files"), F.count_if("failed").alias("failed_files"),
-                 *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("data_lines", "rows_appended", "rejected")]).first()
+    return _summary(done, table)
+
+
+def _summary(files: DataFrame, table: str) -> LoadSummary | None:
+    s = files.agg(F.count(F.lit(1)).alias("files"), F.count_if("failed").alias("failed_files"),
+                  *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("data_lines", "rows_appended", "rejected")]).first()
     return LoadSummary(table, "loaded", *s) if s.files else None
 
 
 def run_load(spark: SparkSession, lines: DataFrame, spec: tb.TableSpec, database: str,
              load_id: int | None = None, start_time: dt.datetime | None = None,
-             options: tb.LoadOptions | None = None, batch: str | None = None) -> LoadSummary:
+             options: tb.LoadOptions | None = None, batch: str | None = None, runs: DataFrame | None = None) -> LoadSummary:
     """Load landed lines into ``database.<table>``; see the module notes.
 
     Loads of one ``batch`` share a partition of the table (by default each load has its own).
+    ``runs`` names the load_id and load_batch of every file_name instead: many loads are then parsed and
+    written in one pass, and published batch by batch.
     """
     options = options or spec.options
     load_id = load_id if load_id is not None else new_load_id()
     batch = batch or str(load_id)
-    if done := load_summary(spark, database, spec.name, load_id, batch):
+    if runs is None and (done := load_summary(spark, database, spec.name, load_id, batch)):
         return done
     start_time = start_time or dt.datetime.now().replace(tzinfo=None)
-    tag = [F.lit(load_id).cast("bigint").alias("query"), F.lit(start_time).cast("timestamp_ntz").alias("starttime")]
     table, errors, outcomes = (f"`{database}`.`{name}`" for name in (spec.name, cat.LOAD_ERRORS, cat.LOAD_FILES))
 
+    def of_load(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("starttime", F.lit(start_time).cast("timestamp_ntz"))
+        rows = rows.join(runs, "file_name") if runs is not None else rows.withColumn("load_id", F.lit(load_id).cast("bigint"))
+        return rows.withColumn("query", F.col("load_id"))
+
     staged = new_work_dir(spark, f"load-{spec.name}")
     rejected = F.col("err_code").isNotNull()
     parsed = ld.load(lines, spec, options).records.select(
-        *spec.column_names, *ld.LINEAGE, F.lit(load_id).cast("bigint").alias("load_id"), "err_code", "colname",
+        *spec.column_names, *ld.LINEAGE, "err_code", "colname",
         "err_reason", F.when(rejected, F.col("raw_line")).alias("raw_line"), rejected.alias("rejected"))
     parsed.write.partitionBy("rejected").parquet(f"{staged}/records")
     records = spark.read.schema(parsed.schema).parquet(f"{staged}/records")
@@ -90,18 +100,22 @@ def run_load(spark: SparkSession, lines: DataFrame, spec: tb.TableSpec, database
     # Files whose lines are all header or blank still get an outcome row.
     ld.file_outcomes(lines, records, options.max_errors).write.parquet(f"{staged}/files")
     files = spark.read.parquet(f"{staged}/files")
-    rejects = records.where("rejected").select(
-        F.lit(spec.id).cast("int").alias("tbl"), *tag, F.col("file_name").alias("filename"), "line_number", "colname",
-        "err_code", "err_reason", "raw_line")
-    rows = records.where("NOT rejected").join(files.where("failed").select("file_name"), "file_name", "left_anti")
-
-    logged = {"table_name": spec.name, "load_batch": batch}
-    written = [(errors, logged, write_batch(spark, errors, logged, rejects, load_id, "query")),
-               (table, {"load_batch": batch}, write_batch(spark, table, {"load_batch": batch}, rows, load_id, "load_id")),
-               (outcomes, logged, write_batch(spark, outcomes, logged, files.select(*tag, "*"), load_id, "query"))]
+    rejects = of_load(records.where("rejected")).withColumns({"tbl": F.lit(spec.id).cast("int"), "filename": F.col("file_name")})
+    rows = of_load(records.where("NOT rejected").join(files.where("failed").select("file_name"), "file_name", "left_anti"))
+
+    logged = {"table_name": spec.name}
+    targets = [(errors, logged, rejects, "query"), (table, {}, rows, "load_id"), (outcomes, logged, of_load(files), "query")]
+    if runs is None:
+        own = {"load_batch": batch}
+        written = [(name, partition | own, write_batch(spark, name, partition | own, content, load_id, id_column))
+                   for name, partition, content, id_column in targets]
+    else:
+        folders = [write_batches(spark, name, partition, content, runs, id_column) for name, partition, content, id_column in targets]
+        written = [(name, partition | {"load_batch": one}, found[one]) for one in sorted(folders[-1])
+                   for (name, partition, *_), found in zip(targets, folders, strict=True) if one in found]
     for target in written:
         publish_folder(spark, *target)
-    return load_summary(spark, database, spec.name, load_id, batch) or LoadSummary(spec.name, "no input", 0, 0, 0, 0, 0)
+    return _summary(files, spec.name) or LoadSummary(spec.name, "no input", 0, 0, 0, 0, 0)
 
 
 def wait_for_input(read: Callable[[], DataFrame], seconds: float) -> DataFrame | None:

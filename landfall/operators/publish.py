@@ -54,6 +54,29 @@ def write_batch(spark: SparkSession, table: str, partition: dict[str, str], rows
     return folder
 
 
+def write_batches(spark: SparkSession, table: str, partition: dict[str, str], rows: DataFrame, runs: DataFrame,
+                  id_column: str) -> dict[str, str]:
+    """Write the rows of many loads in one pass, as ``write_batch`` does for one, and return the folder of each batch.
+
+    rows also hold their ``load_batch``. runs: load_id and load_batch of the loads. A batch without rows gets no folder.
+    """
+    batches = [r.load_batch for r in runs.select("load_batch").distinct().collect()]
+    others = partition_rows(spark, table, partition).where(F.col("load_batch").isin(batches)).join(
+        runs.select(F.col("load_id").alias(id_column)).distinct(), id_column, "left_anti")
+    rows = rows.select(others.columns).unionByName(others)
+    folder = f"{table_location(spark, table)}/{'/'.join([*(f'{c}={v}' for c, v in partition.items()), uuid.uuid4().hex])}"
+    writer = f"{table.rsplit('.', 1)[0]}.`writing_{uuid.uuid4().hex}`"
+    if layout := bucket_layout(spark, table):
+        buckets, keys, order = layout
+        writing = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*order)
+    else:
+        writing = rows.hint("rebalance", "load_batch").write
+    writing.partitionBy("load_batch").option("path", folder).saveAsTable(writer)
+    written = [r.partition for r in spark.sql(f"SHOW PARTITIONS {writer}").collect()]
+    spark.sql(f"DROP TABLE {writer}")  # an external table: its files stay
+    return {name.split("=", 1)[1]: f"{folder}/{name}" for name in written}
+
+
 def bucket_layout(spark: SparkSession, table: str) -> tuple[int, list[str], list[str]] | None:
     """Number of buckets, bucket columns and sort columns of a table; None if it has no buckets."""
     found = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}

@@ -11,28 +11,37 @@ from landfall import tables as tb
 from landfall.operators import catalog as cat
 from landfall.operators import jobs
 from landfall.operators.dims import stored
-from landfall.plans.common import TABLE_ORDER, fresh_database
+from landfall.plans.common import TABLE_ORDER, fresh_database, union_all, with_table_name
 from landfall.sources.landed import read_landed
 
+#: Landed text of the largest table that makes one bucket.
+BUCKET_BYTES = 16 << 20
+
+
+def usual_buckets(spark: SparkSession, base: str) -> int:
+    """Buckets for what has landed so far, at most as many as the session's shuffle partitions: a small table gets few files."""
+    sizes = union_all([with_table_name(read_landed(spark, base, table).select("line"), table) for table in TABLE_ORDER])
+    largest = sizes.groupBy("table_name").agg(F.sum(F.octet_length("line")).alias("size")).agg(F.max("size")).first()[0] or 0
+    return min(1 + largest // BUCKET_BYTES, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
 
 def refresh_table(spark: SparkSession, base: str, table: str, database: str) -> None:
-    """Load every landed file that the ledger doesn't hold yet, one run per day of landing, oldest first.
+    """Load every landed file that the ledger doesn't hold yet, as one run per day of landing.
 
-    The runs of a month share a partition, which each run rewrites, bucketed and sorted, and
-    swaps in one step. A run that was stopped leaves no trace and runs again under its number.
+    All new files are parsed and written in one pass, however many days they span. The runs of a month
+    share a partition, bucketed and sorted, which is rewritten once and swapped in one step, oldest
+    month first. A run that was stopped leaves no trace and runs again under its number.
     """
     lines = read_landed(spark, base, table)
     ledger = spark.table(f"`{database}`.{cat.LOAD_FILES}").where(F.col("table_name") == table)
-    new = stored(lines.groupBy("file_name").agg(F.to_date(F.max("landed_at")).alias("day")).join(
-        ledger.select("file_name"), "file_name", "left_anti"))
-    earlier = {r.day: r.runs for r in ledger.groupBy(F.to_date("landed_at").alias("day")).agg(
-        F.countDistinct("query").alias("runs")).collect()}
-    for (day,) in new.select("day").distinct().orderBy("day").collect():
-        files = new.where(F.col("day") == day).select("file_name")
-        own = lines.where(F.to_date("landed_at") == day).join(files, "file_name", "left_semi")
-        # Files that land after their day's run are a further run of that day.
-        number = int(f"{day:%Y%m%d}") * 1000 + earlier.get(day, 0)
-        jobs.run_load(spark, own, tb.spec(table), database, load_id=number, batch=f"{day:%Y-%m}")
+    # Files that land after their day's run are a further run of that day.
+    earlier = ledger.groupBy(F.to_date("landed_at").alias("day")).agg(F.countDistinct("query").alias("runs"))
+    number = F.date_format("day", "yyyyMMdd").cast("bigint") * 1000 + F.coalesce("runs", F.lit(0))
+    runs = stored(lines.groupBy("file_name").agg(F.to_date(F.max("landed_at")).alias("day")).join(
+        ledger.select("file_name"), "file_name", "left_anti").join(earlier, "day", "left").select(
+        "file_name", number.alias("load_id"), F.date_format("day", "yyyy-MM").alias("load_batch")))
+    if runs.take(1):
+        jobs.run_load(spark, lines.join(runs, "file_name", "left_semi"), tb.spec(table), database, runs=runs)
 
 
 def daily_warehouse_refresh(spark: SparkSession, base: str, database: str | None = None,
@@ -40,12 +49,12 @@ def daily_warehouse_refresh(spark: SparkSession, base: str, database: str | None
     """Bring the ticket tables up to date, and report what each day's run did and the rows then in the table.
 
     Running it again loads only what has landed since. The tables are grouped by their
-    distribution key into ``buckets`` (by default the session's shuffle partitions) and
-    ordered by their sort key. Tables are refreshed side by side; if one fails, the
+    distribution key into ``buckets`` (by default as many as suit the size of what has landed
+    when the tables are created) and ordered by their sort key. Tables are refreshed side by side; if one fails, the
     others go on, and the job then fails with the causes.
     """
     database = database or fresh_database(spark, "refresh")
-    cat.create_tables(spark, database, buckets=buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
+    cat.create_tables(spark, database, buckets=buckets or usual_buckets(spark, base))
 
     def one(table: str) -> str | None:
         try:

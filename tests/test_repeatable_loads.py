@@ -123,3 +123,25 @@ def test_daily_refresh_equals_one_load_of_everything(spark, data_dir, monkeypatc
     for table, r in whole.items():
         assert spark.table(f"`{database}`.`{table}`").count() == r.rows_appended
         assert sum(x[5] for x in report if x[0] == table) == r.rejects
+
+
+def test_days_that_landed_together_are_loaded_in_one_pass(spark, tmp_path, monkeypatch):
+    database, load, calls = fresh_database(spark, "days"), jobs.run_load, []
+    monkeypatch.setattr(jobs, "run_load", lambda *args, **kwargs: calls.append(1) or load(*args, **kwargs))
+    cat.create_tables(spark, database, [tb.LISTING], buckets=2)
+    files = {f"{day}.txt": (DAY + dt.timedelta(day), _listing(day * 10, 3)) for day in (0, 1, 40)}
+    files["bad.txt"] = (DAY + dt.timedelta(80), ["header"] + ["x"] * 6)
+    for late in ({}, {"late.txt": (DAY, _listing(900, 2))}, {}):  # the last time there is nothing new
+        files |= late
+        lines_frame(spark, files).write.mode("overwrite").parquet(f"{tmp_path}/landed_listing.parquet")
+        spark.catalog.refreshByPath(str(tmp_path))
+        refresh.refresh_table(spark, str(tmp_path), "listing", database)
+    assert len(calls) == 2
+    rows, errors, logged = _content(spark, database)
+    assert rows == sorted([(f"{day}.txt", n) for day in (0, 1, 40) for n in (2, 3, 4)] + [("late.txt", 2), ("late.txt", 3)])
+    assert errors == [("bad.txt", n) for n in range(2, 8)]
+    assert logged == [("0.txt", 3, 0), ("1.txt", 3, 0), ("40.txt", 3, 0), ("bad.txt", 0, 6), ("late.txt", 2, 0)]
+    runs = {(r.file_name, r.query) for r in spark.table(f"`{database}`.{cat.LOAD_FILES}").collect()}
+    assert runs == {("0.txt", 20240101000), ("late.txt", 20240101001), ("1.txt", 20240102000), ("40.txt", 20240210000),
+                    ("bad.txt", 20240321000)}
+    assert len(spark.table(f"`{database}`.listing").inputFiles()) <= 4
