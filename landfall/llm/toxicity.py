@@ -1,6 +1,6 @@
 """Toxicity of texts, seen through leetspeak, spacing and repetition.
 
-A sample of labelled texts teaches which words and word beginnings mark toxic
+The labelled texts teach which words and word beginnings mark toxic
 texts, and how letters follow each other. Every run of letters is scored as written.
 Words with foreign signs, drawn-out letters or letters set apart are decoded too:
 every sign opens a few readings or is skipped, and the Viterbi paths through this
@@ -26,8 +26,12 @@ from pyspark.sql import functions as F
 from landfall.llm.words import find_words, keep_one, slices
 from landfall.session import new_work_dir
 
-#: Labelled texts that are learned from at most, drawn evenly by hash.
-LEARNED_ROWS = 20_000
+#: Share of the labelled texts that a mark or word occurs in at least; it bounds the vocabulary, however many texts there are.
+LEAST_SHARE = 1 / 20_000
+#: Marks that a task counts before it passes them on.
+COUNTED_MARKS = 200_000
+#: Bits that tell which documents may have a label.
+LABEL_BITS = 1 << 26
 #: Letters of the word beginnings that count as marks beside the whole word.
 BEGINNINGS = (4, 5, 6)
 #: Texts of average toxicity that a mark's own texts are weighed against.
@@ -217,18 +221,25 @@ def learn(labelled: DataFrame) -> tuple[dict[str, float], dict[str, int], float,
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[str, list[int]] = {}
-        for batch in batches:
+
+        def counted() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array(list(found), pa.string()), pa.array([x[0] for x in found.values()], pa.int64()),
+                 pa.array([x[1] for x in found.values()], pa.int64())], ["mark", "clean", "toxic"])
+
+        for batch in slices(batches, "text"):
+            if len(found) > COUNTED_MARKS:
+                yield counted()
+                found.clear()
             for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist(), strict=True):
                 words = set(re.findall(r"[^\W\d_]+", text.lower()))
                 for mark in {m for word in words for m in marks_of(word)}:
                     found.setdefault(mark, [0, 0])[toxic] += 1
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(found), pa.string()), pa.array([x[0] for x in found.values()], pa.int64()),
-             pa.array([x[1] for x in found.values()], pa.int64())], ["mark", "clean", "toxic"])
+        yield counted()
 
     marks = rows.select("text", F.col("toxic").cast("int")).mapInArrow(
         count, "mark string, clean long, toxic long").groupBy("mark").agg(
-        F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+        F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where(F.col("clean") + F.col("toxic") >= LEAST_SHARE * size)
     share = (F.col("toxic") + PRIOR_TEXTS * toxic) / (F.col("toxic") + F.col("clean") + PRIOR_TEXTS)
     kept = marks.withColumn("share", share).where(
         (F.col("share") >= 1.5 * toxic) | (F.col("mark").endswith(" ") & (F.col("clean") + F.col("toxic") >= 20))).collect()
@@ -265,7 +276,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     ``score``. Null, empty and wordless texts get half the average rate. Without
     labelled texts all scores are 0.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(learn(labelled))  # bounded by LEARNED_ROWS
+    sent = docs.sparkSession.sparkContext.broadcast(learn(labelled))  # bounded by LEAST_SHARE
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _toxic_words(sent)
@@ -278,14 +289,21 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, learned: Column) -> DataFrame:
-    """At most about ``LEARNED_ROWS`` different labelled texts that may be learned from, stored for several passes."""
+    """All different labelled texts that may be learned from, stored for several passes.
+
+    Labels are first noted as bits by hash of doc_id, so that nearly all texts without one are left out before the join.
+    """
     spark = docs.sparkSession
     labels = labels.where("toxic IS NOT NULL").select("doc_id", "toxic")
-    share = LEARNED_ROWS / max(1, labels.count())
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1e6 * share
-    texts = docs.where(learned & drawn & F.col("text").isNotNull()).select("doc_id", "text")
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(LABEL_BITS))
+    bits = labels.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    texts = docs.where(learned & F.col("text").isNotNull()).select(
+        "doc_id", "text", F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("bit"))
+    noted = F.expr("shiftright(CAST(conv(hex(substring(bits, CAST(bit DIV 8 AS INT) + 1, 1)), 16, 10) AS INT), CAST(bit % 8 AS INT)) % 2 = 1")
+    texts = texts.join(F.broadcast(bits), "bucket").where(noted).select("doc_id", "text")
     path = f"{new_work_dir(spark, 'toxicity')}/labelled"
-    texts.join(labels.where(drawn), "doc_id").select("text", "toxic").dropDuplicates(["text"]).write.parquet(path)
+    texts.join(labels, "doc_id").select("text", "toxic").dropDuplicates(["text"]).write.parquet(path)
     return spark.read.parquet(path)
 
 
