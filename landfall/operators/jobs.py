@@ -85,10 +85,12 @@ def run_load(spark: SparkSession, lines: DataFrame, spec: tb.TableSpec, database
     table, errors, outcomes = (f"`{database}`.`{name}`" for name in (spec.name, cat.LOAD_ERRORS, cat.LOAD_FILES))
 
     def of_load(rows: DataFrame) -> DataFrame:
-        rows = rows.withColumn("starttime", F.lit(start_time).cast("timestamp_ntz"))
         rows = rows.join(runs, "file_name") if runs is not None else rows.withColumn("load_id", F.lit(load_id).cast("bigint"))
         return rows.withColumn("query", F.col("load_id"))
 
+    def logged_at(rows: DataFrame) -> DataFrame:  # only for the logs: event has a starttime of its own
+        return of_load(rows).withColumn("starttime", F.lit(start_time).cast("timestamp_ntz"))
+
     staged = new_work_dir(spark, f"load-{spec.name}")
     rejected = F.col("err_code").isNotNull()
     parsed = ld.load(lines, spec, options).records.select(
@@ -100,11 +102,11 @@ def run_load(spark: SparkSession, lines: DataFrame, spec: tb.TableSpec, database
     # Files whose lines are all header or blank still get an outcome row.
     ld.file_outcomes(lines, records, options.max_errors).write.parquet(f"{staged}/files")
     files = spark.read.parquet(f"{staged}/files")
-    rejects = of_load(records.where("rejected")).withColumns({"tbl": F.lit(spec.id).cast("int"), "filename": F.col("file_name")})
+    rejects = logged_at(records.where("rejected")).withColumns({"tbl": F.lit(spec.id).cast("int"), "filename": F.col("file_name")})
     rows = of_load(records.where("NOT rejected").join(files.where("failed").select("file_name"), "file_name", "left_anti"))
 
     logged = {"table_name": spec.name}
-    targets = [(errors, logged, rejects, "query"), (table, {}, rows, "load_id"), (outcomes, logged, of_load(files), "query")]
+    targets = [(errors, logged, rejects, "query"), (table, {}, rows, "load_id"), (outcomes, logged, logged_at(files), "query")]
     if runs is None:
         own = {"load_batch": batch}
         written = [(name, partition | own, write_batch(spark, name, partition | own, content, load_id, id_column))
