@@ -8,13 +8,13 @@ inverted lists of these parts are scanned. Unrelated sets agree on empty parts,
 lists those only if it fills no more parts than elements may differ. For each class of sizes the way that
 makes fewer entries, counting what it takes to check a candidate, is taken.
 
-Lists aren't expanded into pairs: members first meet the leader of their list, and
-only members that this leaves in different groups meet each other.
+Equal texts are one set. Lists aren't expanded into pairs: members first meet the leader of
+their list, and only members that this leaves in different groups meet each other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm.ngrams import SHARD_BYTES
-from landfall.llm.words import find_words, mix, shingles, slices
+from landfall.llm.words import find_words, forget_kept, mix, shingles, slices
 from landfall.operators.components import connected_components
+from landfall.operators.sparse import split_by_keys
 from landfall.session import new_work_dir
 
 #: Column that tells stored rows apart, also equal ones.
@@ -107,14 +108,19 @@ def link_similar(docs: DataFrame, width: int, percent: int) -> DataFrame:
     spark = docs.sparkSession
     folder = new_work_dir(spark, "similarity")
     text = F.coalesce(docs["text"].cast("string"), F.lit(""))
-    keyed = docs.select(F.xxhash64("doc_id", text).alias("key"), text.alias("text"))
+    keyed = docs.select(F.xxhash64(text).alias("key"), text.alias("text"))
     shards = max(1, -(-(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_kept()
         for batch in slices(batches, "text", 8 << 20):
-            rows, signatures = _signatures(*_sets(batch.column("text"), width), percent)
+            found = []
+            for part in slices(iter([batch]), "text"):
+                rows, signatures = _signatures(*_sets(part.column("text"), width), percent)
+                found.append((signatures, part.column("key").to_numpy()[rows]))
+            signatures, keys = (np.concatenate(x) for x in zip(*found, strict=True))
             order = np.argsort(signatures)
-            signatures, keys = signatures[order], batch.column("key").to_numpy()[rows[order]]
+            signatures, keys = signatures[order], keys[order]
             shard = ((signatures >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
             edges = np.searchsorted(shard, np.arange(shards + 1))
             own = np.flatnonzero(np.diff(edges))
@@ -129,11 +135,13 @@ def link_similar(docs: DataFrame, width: int, percent: int) -> DataFrame:
         same = signatures[1:] == signatures[:-1]
         new = np.concatenate([[True], ~same | (keys[1:] != keys[:-1])])
         signatures, keys = signatures[new], keys[new]
-        same = np.concatenate([[False], signatures[1:] == signatures[:-1], [False]])
-        several = same[1:] | same[:-1]
-        return pa.table([signatures[several], keys[several]], ["list", "key"])
+        _, place, lengths = np.unique(signatures, return_inverse=True, return_counts=True)
+        lengths = lengths[place]
+        several = lengths > 1
+        return pa.table([signatures[several], keys[several], lengths[several]], ["list", "key", "length"])
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_kept()
         for batch in slices(batches, "text"):
             row, hashes, sizes = _sets(batch.column("text"), width)
             bits = 64 * len(SKETCH)
@@ -147,12 +155,11 @@ def link_similar(docs: DataFrame, width: int, percent: int) -> DataFrame:
         ["key"]).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
     keyed.mapInArrow(sign, "shard long, signatures binary, keys binary").groupBy("shard").applyInArrow(
-        shared, "list long, key long").write.parquet(f"{folder}/lists")
+        shared, "list long, key long, length long").write.parquet(f"{folder}/lists")
     lists = spark.read.parquet(f"{folder}/lists")
 
     # The fewer words a copy has of its own, the more lists it shares, so the set that meets most others leads its lists.
-    lengths = lists.groupBy("list").agg(F.count("*").alias("length"))
-    lists.join(lengths, "list").groupBy("key").agg(F.sum("length").alias("met")).write.parquet(f"{folder}/met")
+    lists.groupBy("key").agg(F.sum("length").alias("met")).write.parquet(f"{folder}/met")
     met = spark.read.parquet(f"{folder}/met")
     leaders = lists.join(met, "key").groupBy("list").agg(F.max(F.struct("met", "key")).alias("first")).select(
         "list", F.col("first.key").alias("leader"), F.col("first.met").alias("leader_met"))
@@ -175,7 +182,8 @@ def link_similar(docs: DataFrame, width: int, percent: int) -> DataFrame:
         spark.read.parquet(f"{folder}/nearest/pairs"), ["leader", "key"], "left_anti")
     links = _meet(keyed, pairs, width, percent, f"{folder}/first")
     groups = connected_components(links.unionByName(nearest))
-    placed = lists.join(groups.withColumnsRenamed({"vertex": "key", "label": "group"}), "key", "left").select(
+    # In a list of two, the only pair has met.
+    placed = lists.where("length > 2").join(groups.withColumnsRenamed({"vertex": "key", "label": "group"}), "key", "left").select(
         "list", "key", F.coalesce("group", "key").alias("group"))
     split = placed.groupBy("list").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a != b").select("list")
     placed.join(split, "list").join(sets, "key").write.parquet(f"{folder}/split")
@@ -197,18 +205,56 @@ def link_similar(docs: DataFrame, width: int, percent: int) -> DataFrame:
         F.col("vertex").alias("group"), F.col("label").alias("merged"))
     grouped = grouped.join(merged, "group", "left").select("key", "n_shingles", F.coalesce("merged", "group").alias("group"))
 
-    key = F.xxhash64("doc_id", text).alias("key")
-    names = docs.select("doc_id", key).join(grouped, "key").groupBy("group").agg(F.min("doc_id").alias("name"))
+    key = F.xxhash64(text).alias("key")
+    names = docs.select("doc_id", key).groupBy("key").agg(F.min("doc_id").alias("first")).join(grouped, "key").groupBy(
+        "group").agg(F.min("first").alias("name"))
     grouped.join(names, "group").select("key", "n_shingles", "name", "group").write.parquet(f"{folder}/groups")
+    name = F.when(F.col("n_shingles") > 0, F.col("name"))
     return docs.select(F.struct("*").alias("row"), key).join(spark.read.parquet(f"{folder}/groups"), "key").select(
-        "row", "n_shingles", F.coalesce("name", "row.doc_id").alias("component_id"), "group")
+        "row", "n_shingles", F.coalesce(name, "row.doc_id").alias("component_id"), "group")
+
+
+def _outline(hashes: np.ndarray) -> bytes:
+    """Size of a set, and about four bits an element that tell which parts hold an odd number of elements."""
+    bits = max(64, 1 << (4 * len(hashes)).bit_length())
+    odd = np.bincount((hashes >> np.uint64(20)).astype(np.int64) & (bits - 1), minlength=bits).astype(np.uint8) & 1
+    return len(hashes).to_bytes(8, "little") + np.packbits(odd).tobytes()
+
+
+def _may_link(one: bytes, other: bytes, percent: int) -> bool:
+    """Whether outlines allow a link: they never differ in more bits than their sets in elements."""
+    sizes = [int.from_bytes(x[:8], "little") for x in (one, other)]
+    bits = [np.frombuffer(x, np.uint8, offset=8) for x in (one, other)]
+    least = min(map(len, bits))
+    # Half as many parts are pairs of parts.
+    one, other = (np.bitwise_xor.reduce(x.reshape(-1, least), 0) for x in bits)
+    differing = max(int(np.bitwise_count(one ^ other).sum()), abs(sizes[0] - sizes[1]))
+    return (100 + percent) * differing <= (100 - percent) * sum(sizes)
+
+
+def _do_link(one: bytes, other: bytes, percent: int) -> bool:
+    """Whether two sets of sorted hashes are similar enough."""
+    one, other = np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)
+    at = np.searchsorted(one, other)
+    common = np.count_nonzero(one[np.minimum(at, len(one) - 1)] == other)
+    return 100 * common >= percent * (len(one) + len(other) - common)
 
 
 def _meet(keyed: DataFrame, pairs: DataFrame, width: int, percent: int, folder: str) -> DataFrame:
-    """The pairs of leader and key whose sets are similar enough, as src and dst."""
-    spark = keyed.sparkSession
+    """The pairs of leader and key whose sets are similar enough, as src and dst.
+
+    Outlines meet first, as they are far smaller than the sets and rule out most pairs.
+    """
     pairs.write.parquet(f"{folder}/pairs")
-    pairs = spark.read.parquet(f"{folder}/pairs")
+    pairs = keyed.sparkSession.read.parquet(f"{folder}/pairs")
+    likely = _compare(keyed, pairs, width, _outline, lambda one, other: _may_link(one, other, percent), f"{folder}/likely")
+    return _compare(keyed, likely.select(F.col("src").alias("leader"), F.col("dst").alias("key")), width, np.ndarray.tobytes,
+                    lambda one, other: _do_link(one, other, percent), f"{folder}/links")
+
+
+def _compare(keyed: DataFrame, pairs: DataFrame, width: int, pack: Callable[[np.ndarray], bytes],
+             linked: Callable[[bytes, bytes], bool], folder: str) -> DataFrame:
+    """The pairs of leader and key whose packed sets pass ``linked``, as src and dst."""
     tables = pairs.groupBy("leader").agg(F.ceil(F.count("*") / MEETING_SETS).alias("tables"))
     seated = pairs.join(tables, "leader").select("key", "leader", F.pmod(F.xxhash64("key"), "tables").alias("table"))
     seated = seated.unionByName(tables.select(F.col("leader").alias("key"), "leader",
@@ -220,29 +266,24 @@ def _meet(keyed: DataFrame, pairs: DataFrame, width: int, percent: int, folder:
             _, hashes, sizes = _sets(batch.column("text"), width)
             ends = np.cumsum(sizes)
             for i, key in enumerate(batch.column("key").to_pylist()):
-                leaders, packed = batch.column("leaders")[i].values, hashes[ends[i] - sizes[i]:ends[i]].tobytes()
+                leaders, packed = batch.column("leaders")[i].values, pack(hashes[ends[i] - sizes[i]:ends[i]])
                 for first in range(0, len(leaders), 64):
                     some = leaders.slice(first, 64)
                     yield pa.RecordBatch.from_arrays(
                         [some, batch.column("tables")[i].values.slice(first, 64), pa.array([key] * len(some), pa.int64()),
-                         pa.array([packed] * len(some), pa.binary())], ["leader", "table", "key", "hashes"])
+                         pa.array([packed] * len(some), pa.binary())], ["leader", "table", "key", "packed"])
 
     def compare(table: pa.Table) -> pa.Table:
         leader = table.column("leader")[0].as_py()
-        sets = {k: np.frombuffer(h, np.uint64) for k, h in zip(
-            table.column("key").to_pylist(), table.column("hashes").to_pylist(), strict=True)}
+        sets = dict(zip(table.column("key").to_pylist(), table.column("packed").to_pylist(), strict=True))
         own = sets.pop(leader)
-        linked = []
-        for key, other in sets.items():
-            at = np.searchsorted(own, other)
-            common = np.count_nonzero(own[np.minimum(at, len(own) - 1)] == other)
-            if 100 * common >= percent * (len(own) + len(other) - common):
-                linked.append(key)
-        return pa.table([pa.array([leader] * len(linked), pa.int64()), pa.array(linked, pa.int64())], ["src", "dst"])
+        found = [key for key, other in sets.items() if linked(own, other)]
+        return pa.table([pa.array([leader] * len(found), pa.int64()), pa.array(found, pa.int64())], ["src", "dst"])
 
-    keyed.join(seats, "key").mapInArrow(bring, "leader long, table long, key long, hashes binary").groupBy(
-        "leader", "table").applyInArrow(compare, "src long, dst long").write.parquet(f"{folder}/links")
-    return spark.read.parquet(f"{folder}/links")
+    seen = split_by_keys(keyed, seated, "key")[0].groupBy("key").agg(F.first("text").alias("text"))
+    seen.join(seats, "key").mapInArrow(bring, "leader long, table long, key long, packed binary").groupBy(
+        "leader", "table").applyInArrow(compare, "src long, dst long").write.parquet(folder)
+    return keyed.sparkSession.read.parquet(folder)
 
 
 def keep_one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -254,12 +295,16 @@ def keep_one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -
     path = f"{new_work_dir(docs.sparkSession, 'copies')}/rows"
     docs.withColumn(STORED_ROW, F.monotonically_increasing_id()).write.parquet(path)
     rows = docs.sparkSession.read.parquet(path)
-    linked = link_similar(rows.select("doc_id", "text", STORED_ROW), width, percent).select(
+    link_similar(rows.select("doc_id", "text", STORED_ROW), width, percent).select(
         F.col("row.doc_id").alias("doc_id"), F.col(f"row.{STORED_ROW}").alias(STORED_ROW), "group",
-        F.when(F.col("n_shingles") == 0, F.col(f"row.{STORED_ROW}")).alias("alone"))
+        F.when(F.col("n_shingles") == 0, F.col(f"row.{STORED_ROW}")).alias("alone")).write.parquet(f"{path}-linked")
+    linked = docs.sparkSession.read.parquet(f"{path}-linked")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", STORED_ROW))
     kept = linked.groupBy("group", "alone").agg(first.alias("first")).select(f"first.{STORED_ROW}")
-    return rows.join(kept, STORED_ROW).drop(STORED_ROW)
+    linked.select(STORED_ROW).join(kept, STORED_ROW, "left_anti").write.parquet(f"{path}-copies")
+    copies = docs.sparkSession.read.parquet(f"{path}-copies")
+    perhaps, others = split_by_keys(rows, copies, STORED_ROW)
+    return perhaps.join(copies, STORED_ROW, "left_anti").unionByName(others).drop(STORED_ROW)
 
 
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -191,6 +191,21 @@ def test_linked_sets_share_a_signature_and_others_do_not():
                 assert size < 100 or not one & far
 
 
+def test_outlines_keep_linked_sets_and_rule_out_others_of_any_size():
+    draw = np.random.default_rng(8)
+    for percent in (80, 90):
+        for size in (1, 9, 70, 900, 20_000):
+            one = draw.integers(1, 2**63, size).astype(np.uint64)
+            apart = size * (100 - percent) // (100 + percent)
+            near = np.concatenate([one[apart:], draw.integers(1, 2**63, apart).astype(np.uint64)])
+            part = one[:-(-size * percent // 100)]
+            far = np.concatenate([one[size // 2:], draw.integers(1, 2**63, size // 2).astype(np.uint64)])
+            for other in (near, part):
+                assert similarity._do_link(np.sort(one).tobytes(), np.sort(other).tobytes(), percent)
+                assert similarity._may_link(similarity._outline(one), similarity._outline(other), percent)
+            assert size < 70 or not similarity._may_link(similarity._outline(one), similarity._outline(far), percent)
+
+
 def test_disguised_words_are_found(spark):
     # Invented texts; "grumpf" and "blarnok" stand for insults.
     r = random.Random(4)
