@@ -206,6 +206,16 @@ def test_outlines_keep_linked_sets_and_rule_out_others_of_any_size():
             assert size < 70 or not similarity._may_link(similarity._outline(one), similarity._outline(far), percent)
 
 
+def test_only_training_texts_lead_ngrams(spark, tmp_path):
+    docs = spark.createDataFrame([(i, f"a b c d{i}", i >= 6) for i in range(8)], "doc_id long, text string, trusted boolean")
+    blocks = ngrams.write_blocks(docs.repartitionByRange(8, "doc_id"), f"{tmp_path}/blocks")
+    totals = ngrams.count_ngrams(blocks, quality._grams, f"{tmp_path}/totals")
+    training = {r.block for r in blocks.collect() if ngrams.read_block(r.rows).column("trusted")[0].as_py()}
+    led = {r.block: r.led for r in totals.groupBy("block").agg(F.sum("led").alias("led")).where("led > 0").collect()}
+    assert led.keys() <= training
+    assert sum(led.values()) == 7  # three shared pairs, and two that each text has alone
+
+
 def test_disguised_words_are_found(spark):
     # Invented texts; "grumpf" and "blarnok" stand for insults.
     r = random.Random(4)
