@@ -30,7 +30,7 @@ from landfall.session import new_work_dir
 LEAST_SHARE = 1 / 20_000
 #: Marks that a task counts before it passes them on.
 COUNTED_MARKS = 200_000
-#: Bits that tell which documents may have a label.
+#: Places at which labels are noted as bits; they are sent to every task.
 LABEL_BITS = 1 << 26
 #: Letters of the word beginnings that count as marks beside the whole word.
 BEGINNINGS = (4, 5, 6)
@@ -291,20 +291,35 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 def labelled_texts(docs: DataFrame, labels: DataFrame, learned: Column) -> DataFrame:
     """All different labelled texts that may be learned from, stored for several passes.
 
-    Labels are first noted as bits by hash of doc_id, so that nearly all texts without one are left out before the join.
+    One document is chosen for each text by hashes alone. Its label is noted as a bit at a place that its hash gives, and
+    the documents look it up there, so texts don't move. Only those that share a place are joined with their labels.
     """
     spark = docs.sparkSession
-    labels = labels.where("toxic IS NOT NULL").select("doc_id", "toxic")
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(LABEL_BITS))
-    bits = labels.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-    texts = docs.where(learned & F.col("text").isNotNull()).select(
-        "doc_id", "text", F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("bit"))
-    noted = F.expr("shiftright(CAST(conv(hex(substring(bits, CAST(bit DIV 8 AS INT) + 1, 1)), 16, 10) AS INT), CAST(bit % 8 AS INT)) % 2 = 1")
-    texts = texts.join(F.broadcast(bits), "bucket").where(noted).select("doc_id", "text")
-    path = f"{new_work_dir(spark, 'toxicity')}/labelled"
-    texts.join(labels, "doc_id").select("text", "toxic").dropDuplicates(["text"]).write.parquet(path)
-    return spark.read.parquet(path)
+    folder = new_work_dir(spark, "toxicity")
+    texts = docs.where(learned & F.col("text").isNotNull()).select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
+    texts.select("doc_id", "key", F.xxhash64("text").alias("same"), F.length("text").alias("size")).write.parquet(f"{folder}/keys")
+    keys = spark.read.parquet(f"{folder}/keys")
+    chosen = keys.join(labels.where("toxic IS NOT NULL").select("doc_id", "toxic"), "doc_id").groupBy("same", "size").agg(
+        F.min(F.struct("key", "toxic")).alias("first")).select("first.*")
+    chosen.write.parquet(f"{folder}/chosen")
+    chosen = spark.read.parquet(f"{folder}/chosen")
+
+    place = F.pmod("key", F.lit(LABEL_BITS))
+    places = keys.select(place.alias("place"), F.lit(1).alias("texts"), F.lit(None).alias("toxic")).unionByName(
+        chosen.select(place.alias("place"), F.lit(0).alias("texts"), "toxic")).groupBy("place").agg(
+        F.sum("texts").alias("texts"), F.max("toxic").alias("toxic")).where("toxic IS NOT NULL")
+    bit, shared = F.bitmap_bit_position("place"), F.col("texts") > 1
+    bits = places.groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.when(shared | (F.col("toxic") == 0), bit)).alias("clean"),
+        F.bitmap_construct_agg(F.when(shared | (F.col("toxic") != 0), bit)).alias("toxic"))
+    noted = "shiftright(CAST(conv(hex(substring({}, CAST(bit DIV 8 AS INT) + 1, 1)), 16, 10) AS INT), CAST(bit % 8 AS INT)) % 2"
+    found = texts.withColumns({"bucket": F.bitmap_bucket_number(place), "bit": F.bitmap_bit_position(place)}).join(
+        F.broadcast(bits), "bucket").select("text", "key", F.expr(noted.format("clean")).alias("clean"), F.expr(noted.format("toxic")).alias("toxic"))
+    alone = found.where("clean + toxic = 1").select("text", F.col("toxic").cast("int"))
+    others = found.where("clean + toxic = 2").select("text", "key").join(chosen, "key").select(
+        "text", F.col("toxic").cast("int")).dropDuplicates(["text"])
+    alone.unionByName(others).write.parquet(f"{folder}/labelled")
+    return spark.read.parquet(f"{folder}/labelled")
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Learning of toxic words. All texts are made up for the tests."""
 
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from landfall.llm import toxicity
 
@@ -13,6 +14,25 @@ def test_every_labelled_text_is_learned_from(spark):
     assert tuple(found) == (25_000, 25_000, 12_500)
 
 
+def test_labelled_texts_do_not_move_to_their_labels(spark, tmp_path, monkeypatch):
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.format_string("text %d", F.col("id") % 2000).alias("text"))
+    docs = docs.unionByName(docs.where("doc_id < 10"))
+    labels = spark.range(0, 3000, 2).select(F.col("id").alias("doc_id"), (F.col("id") % 1000 < 500).cast("int").alias("toxic"))
+    expected = {(f"text {i}", int(i % 1000 < 500)) for i in range(0, 2000, 2)}
+    joined, join = [], DataFrame.join
+
+    def noted(left, right, on=None, how=None):
+        if on in ("doc_id", "key") and "text" in left.columns:
+            joined.append(left.count())
+        return join(left, right, on, how)
+
+    monkeypatch.setattr(DataFrame, "join", noted)
+    for bits, most in ((1 << 26, 50), (1 << 15, 3010)):  # with few places, many texts share one
+        monkeypatch.setattr(toxicity, "LABEL_BITS", bits)
+        assert sorted(map(tuple, toxicity.labelled_texts(docs, labels, F.lit(True)).collect())) == sorted(expected)
+        assert joined and joined.pop() <= most
+
+
 def test_a_task_passes_its_counts_on_without_losing_any(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "slices", lambda batches, text: (b.slice(i, 1) for b in batches for i in range(b.num_rows)))
     rows = spark.createDataFrame([(f"plain words number{'abcdefgh'[i % 8]}", 0) for i in range(60)] + [("vile words", 1)] * 30,
