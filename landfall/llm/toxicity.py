@@ -278,14 +278,15 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """
     sent = docs.sparkSession.sparkContext.broadcast(learn(labelled))  # bounded by LEAST_SHARE
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         words = _toxic_words(sent)
-        for batch in slices(batches, "text"):
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(words.batch(batch.column("text")))],
-                                             ["row", "score"])
+        for texts in batches:
+            parts = slices(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), "text")
+            yield pa.array(np.concatenate([np.zeros(0), *(words.batch(part.column("text")) for part in parts)]))
 
-    rows = docs.select(F.struct("*").alias("row"), docs["text"].cast("string").alias("text"))
-    return rows.mapInArrow(score, rows.select("row", F.lit(0.0).alias("score")).schema)
+    # Only the texts go to Python, and only their scores come back.
+    return docs.select(F.struct("*").alias("row"), score.asNondeterministic()(docs["text"].cast("string")).alias("score"))
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, learned: Column) -> DataFrame:

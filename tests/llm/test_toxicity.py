@@ -41,3 +41,11 @@ def test_a_task_passes_its_counts_on_without_losing_any(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "COUNTED_MARKS", 3)
     assert toxicity.learn(rows) == whole
     assert whole[0]["vile "] > 0.7 and whole[1]["words"] == 90
+
+
+def test_columns_beside_the_text_stay_out_of_python(spark):
+    # Python can't take intervals of months, so they only come through if they are not sent there.
+    docs = spark.range(5).selectExpr("id AS doc_id", "if(id = 3, NULL, 'plain words') AS text", "make_ym_interval(1, CAST(id AS INT)) AS age")
+    labelled = spark.createDataFrame([("plain words", 0), ("vile words", 1)], "text string, toxic int")
+    scored = toxicity.score_toxicity(docs, labelled).where("score >= 0").select("row.doc_id", F.col("row.age").cast("string").alias("age"))
+    assert {r.doc_id: r.age for r in scored.collect()} == {i: f"INTERVAL '1-{i}' YEAR TO MONTH" for i in range(5)}
