@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from landfall.operators.dims import stored
 from landfall.plans import inputs
 from landfall.plans.sales import LATEST_LISTING_SQL, SALES_DEDUP_SQL, sales_dedup
 from landfall.session import new_work_dir
@@ -12,6 +16,10 @@ from landfall.sources.landed import uses_tables
 
 #: Buyers of the most events, whose purchases are compared as bits instead of pair by pair.
 BUSIEST_BUYERS = 4
+#: Sales and offers that meet in one task.
+TOGETHER = 200_000
+#: A second after all others.
+FOREVER = 1 << 60
 
 
 def _second(column: str):
@@ -22,16 +30,9 @@ def _second(column: str):
 def sale_price_vs_offers(spark: SparkSession, base: str) -> DataFrame:
     """Each sale with the number of listings then open for its event, their least ticket price, and what it cost more.
 
-    A listing is open from its listtime until earlier sales have used up its tickets. Time is
-    halved again and again into spans. A listing stands in the few largest spans that make up its
-    open time, and a sale looks up the one span of each length that holds it, so sales never
-    meet the listings one by one, and a popular event's spans hold one count and price each.
+    A listing is open from its listtime until earlier sales have used up its tickets.
     """
     sales = sales_dedup(spark, base).where(F.col("saletime").isNotNull()).withColumn("second", _second("saletime"))
-    ends = sales.agg(F.min("second").alias("first"), F.max("second").alias("last")).first()
-    first, last = (ends.first or 0, ends.last or 0)
-    levels = (last - first + 1).bit_length()
-
     listings = inputs.latest_listings(spark, base).where("listtime IS NOT NULL AND priceperticket IS NOT NULL").select(
         "listid", "eventid", "numtickets", "priceperticket", _second("listtime").alias("listed"))
     # After every sale a listing has so many tickets sold until the next sale; before the first it has none sold.
@@ -41,27 +42,83 @@ def sale_price_vs_offers(spark: SparkSession, base: str) -> DataFrame:
     states = moves.select("listid", F.col("second").alias("after"), F.lead("second").over(by_time).alias("until"),
                           F.sum("sold").over(by_time).alias("sold"))
     opened = states.join(listings, "listid").where("sold < numtickets").select(
-        "eventid", "priceperticket", (F.greatest("listed", F.col("after") + 1, F.lit(first)) - first).alias("low"),
-        (F.coalesce("until", F.lit(last)) - first + 1).alias("high")).where("low < high")
-    spans = opened.select("eventid", "priceperticket", "low", "high", F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("level")).select(
-        "eventid", "priceperticket", "level", F.expr("shiftright(low + shiftleft(1L, level) - 1, level)").alias("low"),
-        F.expr("shiftright(high, level)").alias("high")).where("low < high").select(
-        "eventid", "priceperticket", "level", F.explode(F.expr(
-            "filter(array(if(low % 2 = 1, low, NULL), if(high % 2 = 1, high - 1, NULL)), x -> x IS NOT NULL)")).alias("span"))
-    offers = spans.groupBy("eventid", "level", "span").agg(
-        F.count("*").alias("listings"), F.min("priceperticket").alias("price"))
-
-    moments = sales.select("eventid", "second").distinct().select(
-        "eventid", "second", F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("level")).withColumn(
-        "span", F.expr(f"shiftright(second - {first}L, level)"))
-    found = moments.join(offers, ["eventid", "level", "span"]).groupBy("eventid", "second").agg(
-        F.sum("listings").alias("open_listings"), F.min("price").alias("cheapest_price"))
+        "eventid", F.expr("CAST(priceperticket * 100 AS BIGINT)").alias("cents"),
+        F.greatest("listed", F.col("after") + 1).alias("low"),
+        F.coalesce(F.col("until") + 1, F.lit(FOREVER)).alias("high")).where("low < high")
+    found = open_offers(sales.select("eventid", "second"), opened).withColumn(
+        "cheapest_price", (F.col("cents") * F.expr("0.01")).cast(listings.schema["priceperticket"].dataType))
     return sales.join(found, ["eventid", "second"], "left").select(
         "salesid", "eventid", F.coalesce("open_listings", F.lit(0).cast("long")).alias("open_listings"), "cheapest_price",
         (F.col("pricepaid") - F.col("qtysold") * F.col("cheapest_price")).cast("decimal(18,2)").alias("overpaid"),
         "file_name", "line_number")
 
 
+def open_offers(moments: DataFrame, offers: DataFrame, together: int = TOGETHER) -> DataFrame:
+    """How many offers are open at each moment of an event, and the least of their prices.
+
+    moments: eventid and second. offers: eventid, cents, and the seconds from ``low`` to before ``high`` in
+    which they are open. About ``together`` rows meet in one task. Returns eventid, second, open_listings
+    and cents of the moments with an open offer, each once.
+    """
+    moments, offers = _gather(moments, stored(offers), together)
+    return moments.groupBy("gathered").cogroup(offers.groupBy("gathered")).applyInArrow(
+        _open_at, "eventid int, second long, open_listings long, cents long")
+
+
+def _gather(moments: DataFrame, offers: DataFrame, together: int) -> tuple[DataFrame, DataFrame]:
+    """Moments and offers with the number of the group in which they meet.
+
+    Most events lie whole in one group. The time of an event with more than ``together`` rows is
+    cut into pieces; its offers stand in each piece that they reach into, and those open all
+    through a piece count there as one.
+    """
+    points = moments.unionByName(offers.select("eventid", F.col("low").alias("second")))
+    events = stored(points.groupBy("eventid").count())
+    rows, most = events.agg(F.sum("count"), F.max("count")).first()
+    groups, pieces = (max(least, -(-(n or 0) // together)) for n, least in ((rows, 1), (most, 2)))
+    cuts = F.broadcast(stored(points.join(F.broadcast(events.where(F.col("count") > together)), "eventid", "left_semi").groupBy(
+        "eventid").agg(F.percentile_approx("second", [n / pieces for n in range(1, pieces)]).alias("cuts"))))
+    none = F.array().cast("array<bigint>")
+
+    def piece(second):
+        return F.size(F.filter(F.coalesce("cuts", none), lambda cut: cut <= second))
+
+    group = F.pmod(F.xxhash64("eventid", "piece"), F.lit(groups)).alias("gathered")
+    moments = moments.join(cuts, "eventid", "left").withColumn("piece", piece(F.col("second"))).select("eventid", "second", group)
+    offers = offers.join(cuts, "eventid", "left").withColumn(
+        "piece", F.explode(F.sequence(piece(F.col("low")), piece(F.col("high") - 1)))).select(
+        "eventid", "piece", "cents", F.greatest("low", F.get("cuts", F.col("piece") - 1)).alias("low"),
+        F.least("high", F.get("cuts", "piece")).alias("high"))
+    return moments, offers.groupBy("eventid", "piece", "low", "high").agg(
+        F.count("*").alias("listings"), F.min("cents").alias("cents")).select("eventid", "low", "high", "listings", "cents", group)
+
+
+def _open_at(moments: pa.Table, offers: pa.Table) -> pa.Table:
+    """Count and least price of the offers open at each moment, for all events of a group at once."""
+    event, second = (moments.column(c).to_numpy() for c in ("eventid", "second"))
+    offers = offers.filter(pc.is_in(offers.column("eventid"), pc.unique(moments.column("eventid"))))
+    of, low, high, listings, cents = (offers.column(c).to_numpy() for c in ("eventid", "low", "high", "listings", "cents"))
+    # Events one after the other, each with its moments in order: an offer is open at a run of places.
+    events = np.unique(event)
+    start, width = second.min(initial=FOREVER), np.int64(1 << 40)
+    at = np.unique(np.searchsorted(events, event) * width + second - start)
+    first, last = (np.searchsorted(at, np.searchsorted(events, of) * width + np.clip(x, start, start + width) - start) for x in (low, high))
+    reached = first < last
+    first, last, listings, cents = (x[reached] for x in (first, last, listings, cents))
+    count = np.cumsum(np.bincount(first, listings, len(at) + 1) - np.bincount(last, listings, len(at) + 1))[:-1].astype(np.int64)
+    # Two runs of a power of two cover the run of an offer; long runs hand their price on to their halves.
+    power = np.frexp(last - first)[1] - 1
+    least = np.full(len(at), FOREVER)
+    for n in range(power.max(initial=-1), -1, -1):
+        half, own = 1 << n, power == n
+        least[half:] = np.minimum(least[half:], least[:-half])
+        np.minimum.at(least, first[own], cents[own])
+        np.minimum.at(least, last[own] - half, cents[own])
+    some = count > 0
+    return pa.table([pa.array(events[at[some] // width], pa.int32()), at[some] % width + start, count[some], least[some]],
+                    ["eventid", "second", "open_listings", "cents"])
+
+
 def events_bought_together(spark: SparkSession, base: str, most: int = 10) -> DataFrame:
     """For each event, the ``most`` other events that share the largest part of their buyers with it.
 
